@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldops.operators import dashboard, dispatch, search, timeseries, views
+from fieldops.operators import changelog, commands, dashboard, dispatch, imports, quality, search, timeseries, views
+from fieldops.plans import batches, refresh
+from fieldops.schemas import DAILY_METRICS, DECODED_EVENT, GEO_VIEW, TECHNICIAN_LOAD
+from fieldops.session import new_run_dir
+from fieldops.sources.store import TableStore
 from fieldops.sources.tables import Tables
+from fieldops.streaming import changelog as streaming
 
 
 # -- stored views ------------------------------------------------------------------------------
@@ -272,3 +277,177 @@ def interventions_with_technician(spark: SparkSession, base_dir: str) -> DataFra
 def worklist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next status and labels of every job for a technician."""
     return search.worklist(Tables(spark, base_dir).interventions)
+
+
+# -- record rules ------------------------------------------------------------------------------
+
+def validate_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed field rules of every job create/update command."""
+    return quality.validate_interventions(Tables(spark, base_dir).job_commands)
+
+
+def validate_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed field rules of every user create/update command."""
+    return quality.validate_users(Tables(spark, base_dir).user_commands)
+
+
+def normalize_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job command fields normalised as stored."""
+    return quality.normalize_interventions(Tables(spark, base_dir).job_commands)
+
+
+def normalize_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User command fields normalised as stored."""
+    return quality.normalize_users(Tables(spark, base_dir).user_commands)
+
+
+def integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key, value and reference rule violation of jobs and users."""
+    t = Tables(spark, base_dir)
+    return quality.integrity_audit(t.interventions, t.users)
+
+
+# -- command batches ---------------------------------------------------------------------------
+
+def _store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, name))
+
+
+def authorize_commands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Role decision for every job and status command."""
+    t = Tables(spark, base_dir)
+    return commands.authorize_commands(t.job_commands, t.status_commands, t.users, t.interventions)
+
+
+def apply_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the status command batch and store the updated jobs and the rejections."""
+    t = Tables(spark, base_dir)
+    result = commands.apply_status_changes(t.interventions, t.status_commands, t.users)
+    return batches.publish(result, _store(spark, "status-changes"))
+
+
+def update_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the job edit commands and store the updated jobs and the rejections."""
+    t = Tables(spark, base_dir)
+    result = commands.update_interventions(t.interventions, t.job_commands, t.users)
+    return batches.publish(result, _store(spark, "job-updates"))
+
+
+def delete_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the job delete commands, cascading to the stored map points."""
+    t = Tables(spark, base_dir)
+    jobs_df = t.interventions
+    result = commands.delete_interventions(jobs_df, t.job_commands, t.users, views.geo_view(jobs_df))
+    return batches.publish(result, _store(spark, "job-deletes"))
+
+
+def create_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the user creation commands and store the grown users table."""
+    t = Tables(spark, base_dir)
+    return batches.publish(commands.create_users(t.users, t.user_commands), _store(spark, "user-creates"))
+
+
+def update_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the user edit commands and store the updated users table."""
+    t = Tables(spark, base_dir)
+    return batches.publish(commands.update_users(t.users, t.user_commands), _store(spark, "user-updates"))
+
+
+def delete_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the user delete commands, unassigning their jobs, load rows and map points."""
+    t = Tables(spark, base_dir)
+    jobs_df = t.interventions
+    result = commands.delete_users(t.users, t.user_commands, jobs_df, views.technician_load(jobs_df),
+                                   views.geo_view(jobs_df))
+    return batches.publish(result, _store(spark, "user-deletes"))
+
+
+def import_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the job import file and store the new jobs table."""
+    t = Tables(spark, base_dir)
+    table, rejected = imports.import_interventions(t.interventions, t.job_imports, t.users)
+    return batches.publish_import("interventions", table, rejected, _store(spark, "job-import"))
+
+
+def import_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the user import file (updating matches) and store the new users table."""
+    t = Tables(spark, base_dir)
+    table, rejected = imports.import_users(t.users, t.user_imports)
+    return batches.publish_import("users", table, rejected, _store(spark, "user-import"))
+
+
+def retain_newest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the 100 newest jobs, cascading deletions to the stored map points."""
+    t = Tables(spark, base_dir)
+    jobs_df = t.interventions
+    return batches.apply_retention(jobs_df, _store(spark, "retention"), 100, views.geo_view(jobs_df))["kept"]
+
+
+# -- refresh -----------------------------------------------------------------------------------
+
+def refresh_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the three stored views; returns the refreshed daily metrics."""
+    return refresh.refresh_analytics(Tables(spark, base_dir).interventions, _store(spark, "refresh"))
+
+
+def backfill_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compute and upsert the views for the imported references."""
+    t = Tables(spark, base_dir)
+    return refresh.backfill_analytics(t.interventions, t.job_imports, _store(spark, "backfill"))
+
+
+# -- change log --------------------------------------------------------------------------------
+
+def cdc_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current jobs rebuilt from the whole change log, deletes applied."""
+    return changelog.cdc_latest_state(Tables(spark, base_dir).intervention_changes)
+
+
+def reconcile_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs where the replayed change log and the jobs table disagree."""
+    t = Tables(spark, base_dir)
+    return changelog.reconcile_change_log(t.interventions, t.intervention_changes)
+
+
+def stream_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change events behind the 5-second watermark, and whether they are still applied."""
+    return changelog.late_events(Tables(spark, base_dir).intervention_changes)
+
+
+def _change_log_path(base_dir: str) -> str:
+    return f"{base_dir.rstrip('/')}/intervention_changes.parquet"
+
+
+def _run_stream(spark: SparkSession, base_dir: str, name: str, analytics: bool) -> TableStore:
+    root = new_run_dir(spark, name)
+    start = streaming.start_analytics_views if analytics else streaming.start_latest_state
+    streaming.run_to_end(start(spark, _change_log_path(base_dir), root, available_now=True))
+    return TableStore(spark, f"{root}/store")
+
+
+def stream_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest image per job kept by the change-log stream (deletes ignored)."""
+    return _run_stream(spark, base_dir, "stream-state", False).read("current", streaming.CURRENT_SCHEMA)
+
+
+def stream_analytics_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily metrics kept current by the change-log stream."""
+    return _run_stream(spark, base_dir, "stream-views", True).read("daily_metrics", DAILY_METRICS)
+
+
+def stream_technician_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Technician load kept current by the change-log stream."""
+    return _run_stream(spark, base_dir, "stream-load", True).read("technician_load", TECHNICIAN_LOAD)
+
+
+def stream_geo_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map points kept current by the change-log stream."""
+    return _run_stream(spark, base_dir, "stream-geo", True).read("geo_view", GEO_VIEW)
+
+
+def ingest_change_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw broker records decoded by a stream into typed change events."""
+    root = new_run_dir(spark, "ingest")
+    source = f"{base_dir.rstrip('/')}/change_messages.parquet"
+    streaming.run_to_end(streaming.start_message_ingest(spark, source, root, available_now=True))
+    return spark.read.schema(DECODED_EVENT).parquet(f"{root}/decoded").drop("batch")

@@ -126,6 +126,11 @@ GEO_VIEW = StructType([
     _f("planned_at", TimestampType()), _f("updated_at", TimestampType()),
 ])
 
+# Change events decoded from broker records, keyed by their broker position.
+DECODED_EVENT = StructType([
+    _f("topic", StringType()), _f("partition", IntegerType()), _f("offset", LongType()),
+] + _job_fields(DoubleType()) + [_f("op", StringType()), _f("source_ts_ms", TimestampType())])
+
 TABLES = {
     "interventions": INTERVENTIONS,
     "users": USERS,

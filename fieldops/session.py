@@ -77,7 +77,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; durable jobs need a shared folder")
     return root.rstrip("/")

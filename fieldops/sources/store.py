@@ -1,25 +1,27 @@
 """Versioned Parquet tables: the sinks behind the stored views and the updated tables.
 
-Each write goes to a new version folder and becomes visible only once Spark has committed it
-(its ``_SUCCESS`` marker exists), so a reader never sees half a table and a job never
+Each write goes to a new version folder and becomes visible only once a commit marker for it
+is written after the data job succeeded, so a reader never sees half a table and a job never
 overwrites a path that its own plan reads. Upsert, range replacement and overwrite are plain
 DataFrame compositions written as a new version.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-_VERSION = re.compile(r"/v(\d+)/_SUCCESS$")
+_COMMIT = StructType([StructField("version", LongType(), False)])
 
 
 class TableStore:
-    """A folder of named tables, each a sequence of committed versions ``name/vNNNNNNNNN``."""
+    """A folder of named tables, each a sequence of committed versions ``name/vNNNNNNNNN``.
+
+    A version becomes visible when its commit marker ``name/commits/vNNNNNNNNN`` (one row
+    holding the version number) is written, which happens only after its data job succeeded.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -28,30 +30,23 @@ class TableStore:
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:09d}"
 
+    def _marker(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/commits/v{version:09d}"
+
     def versions(self, name: str) -> list[int]:
         """Committed versions of a table, oldest first (empty when it was never written)."""
         try:
-            markers = (
-                self.spark.read.format("binaryFile")
-                .load(f"{self.root}/{name}/v*/_SUCCESS")
-                .select("path")
-                .collect()
-            )
+            rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/{name}/commits/v*").collect()
         except AnalysisException:
             return []
-        found = []
-        for row in markers:
-            m = _VERSION.search(row.path)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return sorted({r.version for r in rows})
 
     def latest_version(self, name: str) -> int | None:
         v = self.versions(name)
         return v[-1] if v else None
 
     def read(self, name: str, schema: StructType | None = None, version: int | None = None) -> DataFrame | None:
-        """The newest committed version (or the given one); None when there is none."""
+        """The newest committed version (or the given one); an empty frame or None when absent."""
         if version is None:
             version = self.latest_version(name)
         if version is None:
@@ -64,7 +59,7 @@ class TableStore:
         return reader.parquet(self.path(name, version))
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version (or exactly ``version``, replacing it) and return it.
+        """Write ``df`` as a new version (or exactly ``version``, replacing it) and commit it.
 
         Rewriting a given version makes replays of the same step idempotent.
         """
@@ -72,6 +67,8 @@ class TableStore:
             last = self.latest_version(name)
             version = 0 if last is None else last + 1
         df.write.mode("overwrite").parquet(self.path(name, version))
+        self.spark.createDataFrame([(version,)], _COMMIT).coalesce(1).write.mode("overwrite").parquet(
+            self._marker(name, version))
         return version
 
 
