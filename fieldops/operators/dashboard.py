@@ -275,3 +275,127 @@ def open_counts(users: DataFrame, jobs: DataFrame) -> DataFrame:
 def role_counts(users: DataFrame) -> DataFrame:
     """Users per stored role value."""
     return users.groupBy("role").agg(F.count(F.lit(1)).alias("user_count"))
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+PLANNED_DAY = "CAST(planned_at AT TIME ZONE 'UTC' AS DATE)"
+REPORTING_DAY = "CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE)"
+
+STATUS_TRENDS_SQL = f"""
+SELECT {PLANNED_DAY} AS metric_date, status, count(*) AS total_count
+FROM interventions WHERE {PLANNED_DAY} BETWEEN DATE '2024-02-16' AND DATE '2024-02-29'
+GROUP BY ALL ORDER BY metric_date, status
+"""
+
+TECHNICIAN_STATUS_TRENDS_SQL = f"""
+SELECT technician_id, {REPORTING_DAY} AS metric_date, status, count(*) AS total_count
+FROM interventions
+WHERE technician_id IS NOT NULL AND {REPORTING_DAY} BETWEEN DATE '2024-02-16' AND DATE '2024-02-29'
+GROUP BY ALL
+"""
+
+DAILY_TOTALS_SQL = f"""
+SELECT {PLANNED_DAY} AS metric_date, count(*) AS total_count
+FROM interventions WHERE {PLANNED_DAY} BETWEEN DATE '2024-02-09' AND DATE '2024-02-29'
+GROUP BY ALL
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH m AS ({{metrics}}),
+cal AS (SELECT CAST(d AS DATE) AS metric_date
+        FROM range(DATE '2024-02-16', DATE '2024-03-01', INTERVAL 1 DAY) t(d)),
+p AS (
+  SELECT metric_date,
+         sum(total_count) FILTER (WHERE status = 'SCHEDULED') AS s,
+         sum(total_count) FILTER (WHERE status = 'IN_PROGRESS') AS i,
+         sum(total_count) FILTER (WHERE status = 'COMPLETED') AS c,
+         sum(total_count) FILTER (WHERE status = 'VALIDATED') AS v,
+         max(avg_completion_seconds) FILTER (WHERE status = 'COMPLETED') AS mean_c,
+         max(validation_ratio) FILTER (WHERE status = 'VALIDATED') AS ratio,
+         max(last_refreshed_at) AS refreshed
+  FROM m GROUP BY metric_date
+)
+SELECT cal.metric_date, coalesce(s, 0) AS scheduled, coalesce(i, 0) AS in_progress,
+       coalesce(c, 0) AS completed, coalesce(v, 0) AS validated,
+       coalesce(s, 0) + coalesce(i, 0) + coalesce(c, 0) + coalesce(v, 0) AS total,
+       mean_c AS avg_completion_seconds, ratio AS validation_ratio, refreshed AS last_refreshed_at
+FROM cal LEFT JOIN p USING (metric_date)
+"""
+
+STATUS_DISTRIBUTION_SQL = """
+WITH s AS ({summary})
+SELECT metric_date, st AS status, cnt AS count, total AS day_total,
+       CAST(avg_completion_seconds AS DOUBLE) / 60.0 AS avg_completion_minutes
+FROM s, LATERAL (VALUES ('SCHEDULED', scheduled), ('IN_PROGRESS', in_progress),
+                        ('COMPLETED', completed), ('VALIDATED', validated)) v(st, cnt)
+"""
+
+RECENT_DAILY_TOTALS_SQL = f"""
+SELECT * FROM (
+  SELECT {PLANNED_DAY} AS metric_date, count(*) AS total_count FROM interventions
+  WHERE planned_at < TIMESTAMPTZ '2024-03-01 00:00:00+00' GROUP BY ALL ORDER BY metric_date DESC LIMIT 14
+) ORDER BY metric_date
+"""
+
+STATUS_PIVOT_SQL = f"""
+WITH j AS (
+  SELECT {PLANNED_DAY} AS metric_date, upper(trim(status)) AS st FROM interventions
+  WHERE planned_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+), k AS (
+  SELECT metric_date, count(*) FILTER (WHERE st = 'SCHEDULED') AS scheduled,
+         count(*) FILTER (WHERE st = 'IN_PROGRESS') AS in_progress,
+         count(*) FILTER (WHERE st = 'COMPLETED') AS completed,
+         count(*) FILTER (WHERE st = 'VALIDATED') AS validated
+  FROM j WHERE st IN ('SCHEDULED', 'IN_PROGRESS', 'COMPLETED', 'VALIDATED') GROUP BY metric_date
+)
+SELECT * FROM (SELECT * FROM k ORDER BY metric_date DESC LIMIT 14) ORDER BY metric_date
+"""
+
+MAP_MARKERS_SQL = """
+SELECT id AS intervention_id, CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude,
+       status, technician_id, planned_at, coalesce(updated_at, TIMESTAMPTZ '2024-02-29 23:59:59+00') AS updated_at
+FROM interventions WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+ORDER BY updated_at DESC, intervention_id DESC LIMIT 500
+"""
+
+MASK_COORDINATES_SQL = """
+SELECT id AS intervention_id, floor(CAST(latitude AS DOUBLE) * 100 + 0.5) / 100 AS latitude,
+       floor(CAST(longitude AS DOUBLE) * 100 + 0.5) / 100 AS longitude
+FROM interventions WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+MAP_BOUNDS_SQL = """
+SELECT status, min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude, count(*) AS located_count
+FROM interventions WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY status
+"""
+
+TECHNICIAN_LOAD_REPORT_SQL = """
+WITH l AS ({load})
+SELECT l.technician_id, u.full_name, u.email, l.open_count, l.completed_today, l.avg_completion_seconds,
+       l.last_refreshed_at
+FROM l JOIN users u ON u.id = l.technician_id
+ORDER BY l.open_count DESC, u.full_name, l.technician_id
+"""
+
+TOP_TECHNICIANS_SQL = """
+WITH r AS ({report})
+SELECT CAST(row_number() OVER (ORDER BY open_count DESC, full_name, technician_id) AS INTEGER) AS rank,
+       technician_id, coalesce(full_name, email) AS label, open_count, completed_today
+FROM r ORDER BY rank LIMIT 8
+"""
+
+OPEN_COUNTS_SQL = """
+SELECT u.id AS technician_id, count(j.id) AS open_count
+FROM users u LEFT JOIN interventions j
+  ON j.technician_id = u.id AND j.status IN ('SCHEDULED', 'IN_PROGRESS')
+WHERE u.role = 'TECH' GROUP BY u.id
+"""
+
+ROLE_COUNTS_SQL = "SELECT role, count(*) AS user_count FROM users GROUP BY role"
+
+DAILY_SUMMARY_SQL = DAILY_SUMMARY_SQL.replace("{metrics}", views.DAILY_METRICS_SQL)
+STATUS_DISTRIBUTION_SQL = STATUS_DISTRIBUTION_SQL.replace("{summary}", DAILY_SUMMARY_SQL)
+TECHNICIAN_LOAD_REPORT_SQL = TECHNICIAN_LOAD_REPORT_SQL.replace("{load}", views.TECHNICIAN_LOAD_SQL)
+TOP_TECHNICIANS_SQL = TOP_TECHNICIANS_SQL.replace("{report}", TECHNICIAN_LOAD_REPORT_SQL)

@@ -329,3 +329,152 @@ def technician_insights(jobs: DataFrame, users: DataFrame, start=None, end=None)
         validation_assessment(rate).alias("validation_assessment"),
         sla_assessment(mean).alias("sla_assessment"),
     )
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+_DAY = "CAST(planned_at AT TIME ZONE 'UTC' AS DATE)"
+_TREND = ("CASE WHEN p = 0 THEN (CASE WHEN t > 0 THEN 100.0 ELSE 0.0 END) "
+          "ELSE CAST(t - p AS DOUBLE) / p * 100.0 END")
+_DIRECTION = "CASE WHEN tr > 2.5 THEN 'UP' WHEN tr < -2.5 THEN 'DOWN' ELSE 'FLAT' END"
+
+
+def _calendar_sql(start: str, end_exclusive: str) -> str:
+    return (f"SELECT CAST(d AS DATE) AS metric_date FROM range(DATE '{start}', DATE '{end_exclusive}', "
+            f"INTERVAL 1 DAY) t(d)")
+
+
+FILL_CALENDAR_SQL = f"""
+WITH cal AS ({_calendar_sql('2024-02-09', '2024-03-01')}),
+n AS (SELECT {_DAY} AS metric_date, count(*) AS c FROM interventions GROUP BY ALL)
+SELECT metric_date, coalesce(c, 0) AS total_count FROM cal LEFT JOIN n USING (metric_date)
+"""
+
+DAY_OVER_DAY_SQL = f"""
+WITH cal AS ({_calendar_sql('2024-02-16', '2024-03-01')}),
+n AS (SELECT {_DAY} AS metric_date, count(*) AS c FROM interventions GROUP BY ALL),
+x AS (
+  SELECT cal.metric_date, coalesce(a.c, 0) AS t, coalesce(b.c, 0) AS p
+  FROM cal LEFT JOIN n a ON a.metric_date = cal.metric_date
+           LEFT JOIN n b ON b.metric_date = cal.metric_date - 1
+), y AS (SELECT *, {_TREND} AS tr FROM x)
+SELECT metric_date, t AS total, p AS previous_total, floor(tr * 10 + 0.5) / 10 AS trend_percent,
+       {_DIRECTION} AS direction
+FROM y
+"""
+
+DAILY_INSIGHTS_SQL = f"""
+WITH cal AS ({_calendar_sql('2024-02-16', '2024-03-01')}),
+n AS (SELECT {_DAY} AS metric_date, count(*) AS c FROM interventions GROUP BY ALL),
+m AS ({{metrics}}),
+k AS (
+  SELECT metric_date,
+         max(validation_ratio) FILTER (WHERE status = 'VALIDATED') AS ratio,
+         max(avg_completion_seconds) FILTER (WHERE status = 'COMPLETED') AS mean_c
+  FROM m GROUP BY metric_date
+), x AS (
+  SELECT cal.metric_date, coalesce(a.c, 0) AS t, coalesce(b.c, 0) AS p,
+         least(100.0, greatest(0.0, coalesce(CAST(k.ratio AS DOUBLE), 0.0))) AS rate, k.mean_c
+  FROM cal LEFT JOIN n a ON a.metric_date = cal.metric_date
+           LEFT JOIN n b ON b.metric_date = cal.metric_date - 1
+           LEFT JOIN k ON k.metric_date = cal.metric_date
+), y AS (SELECT *, {_TREND} AS tr FROM x)
+SELECT metric_date, {_DIRECTION} AS direction, floor(tr * 10 + 0.5) / 10 AS trend_percent,
+       floor(rate * 10 + 0.5) / 10 AS validation_rate,
+       CASE WHEN rate >= 85 THEN 'Très bon niveau de validation'
+            WHEN rate >= 70 THEN 'Validation à surveiller' ELSE 'Validation faible' END AS validation_assessment,
+       CASE WHEN mean_c IS NULL OR mean_c <= 0 THEN 'Pas assez de données pour le SLA'
+            WHEN mean_c <= 14400 THEN 'SLA respectée' WHEN mean_c <= 16560 THEN 'SLA proche du seuil'
+            ELSE 'SLA en risque' END AS sla_assessment
+FROM y
+"""
+
+SLA_BAND_DAYS_SQL = f"""
+WITH cal AS ({_calendar_sql('2024-01-01', '2024-03-01')}),
+j AS (SELECT {_DAY} AS metric_date, CAST(epoch_us(completed_at) - epoch_us(started_at) AS HUGEINT) AS us
+      FROM interventions WHERE status = 'COMPLETED'),
+k AS (SELECT metric_date, {{mean}} AS mean_c FROM j GROUP BY metric_date),
+x AS (SELECT cal.metric_date, k.mean_c FROM cal LEFT JOIN k USING (metric_date))
+SELECT CASE WHEN mean_c IS NULL OR mean_c <= 0 THEN 'Pas assez de données pour le SLA'
+            WHEN mean_c <= 14400 THEN 'SLA respectée' WHEN mean_c <= 16560 THEN 'SLA proche du seuil'
+            ELSE 'SLA en risque' END AS sla_assessment, count(*) AS day_count
+FROM x GROUP BY 1
+"""
+
+# Level after 21 days of smoothing with alpha 1/2, written as its closed-form weighted sum.
+_LEVEL = "sum(x * CASE WHEN o = 0 THEN pow(0.5, 20) ELSE pow(0.5, 21 - o) END)"
+
+SMOOTHED_LEVEL_SQL = f"""
+WITH ends AS ({_calendar_sql('2024-02-16', '2024-03-01')}),
+n AS (SELECT {_DAY} AS day, count(*) AS c FROM interventions GROUP BY ALL),
+g AS (SELECT e.metric_date AS end_date, o, coalesce(n.c, 0) AS x
+      FROM ends e CROSS JOIN range(0, 21) r(o) LEFT JOIN n ON n.day = e.metric_date - CAST(20 - o AS INTEGER))
+SELECT end_date, {_LEVEL} AS level, max(x) FILTER (WHERE o = 20) AS last_observed,
+       floor(sum(x) / 21.0 * 10 + 0.5) / 10 AS baseline
+FROM g GROUP BY end_date
+"""
+
+FORECAST_SQL = f"""
+WITH s AS ({{level}}),
+k AS (SELECT * FROM s WHERE end_date = DATE '2024-02-29')
+SELECT CAST(end_date + CAST(h AS INTEGER) AS DATE) AS forecast_date,
+       CAST(greatest(0, floor(0.5 * last_observed + 0.5 * level + 0.5)) AS BIGINT) AS predicted_count,
+       level, last_observed, baseline, 0.5 AS alpha, 'simple-exponential-smoothing' AS method,
+       TIMESTAMP '2024-02-29 23:59:59' AS generated_at
+FROM k CROSS JOIN range(1, 8) r(h)
+"""
+
+TECHNICIAN_FORECASTS_SQL = """
+WITH t AS (SELECT id AS technician_id FROM users WHERE role = 'TECH'),
+n AS (SELECT technician_id, CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE) AS day,
+             count(*) AS c
+      FROM interventions WHERE technician_id IS NOT NULL GROUP BY ALL),
+g AS (SELECT t.technician_id, o, coalesce(n.c, 0) AS x
+      FROM t CROSS JOIN range(0, 21) r(o)
+      LEFT JOIN n ON n.technician_id = t.technician_id AND n.day = DATE '2024-02-29' - CAST(20 - o AS INTEGER)),
+s AS (SELECT technician_id, {level} AS level, max(x) FILTER (WHERE o = 20) AS last_observed,
+             floor(sum(x) / 21.0 * 10 + 0.5) / 10 AS baseline FROM g GROUP BY technician_id)
+SELECT technician_id, CAST(DATE '2024-02-29' + CAST(h AS INTEGER) AS DATE) AS forecast_date,
+       CAST(greatest(0, floor(0.5 * last_observed + 0.5 * level + 0.5)) AS BIGINT) AS predicted_count,
+       level, last_observed, baseline
+FROM s CROSS JOIN range(1, 8) r(h)
+""".replace("{level}", _LEVEL)
+
+TECHNICIAN_INSIGHTS_SQL = f"""
+WITH t AS (SELECT id AS technician_id FROM users WHERE role = 'TECH'),
+cal AS ({_calendar_sql('2024-02-16', '2024-03-01')}),
+j AS (SELECT technician_id, CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE) AS d,
+             status, epoch_us(completed_at) - epoch_us(started_at) AS us
+      FROM interventions WHERE technician_id IS NOT NULL),
+n AS (SELECT technician_id, d, count(*) AS c, count(*) FILTER (WHERE status = 'VALIDATED') AS v,
+             count(*) FILTER (WHERE status = 'COMPLETED') AS cc,
+             avg(us) FILTER (WHERE status = 'COMPLETED') / 1000000.0 AS mean_c
+      FROM j GROUP BY ALL),
+x AS (
+  SELECT t.technician_id, cal.metric_date, coalesce(a.c, 0) AS t, coalesce(b.c, 0) AS p,
+         least(100.0, greatest(0.0, CASE WHEN a.v > 0 THEN 100.0 * a.v / (a.v + a.cc) ELSE 0.0 END)) AS rate,
+         a.mean_c
+  FROM t CROSS JOIN cal
+  LEFT JOIN n a ON a.technician_id = t.technician_id AND a.d = cal.metric_date
+  LEFT JOIN n b ON b.technician_id = t.technician_id AND b.d = cal.metric_date - 1
+), y AS (SELECT *, {_TREND} AS tr FROM x)
+SELECT technician_id, metric_date, t AS total, p AS previous_total, {_DIRECTION} AS direction,
+       floor(tr * 10 + 0.5) / 10 AS trend_percent, floor(rate * 10 + 0.5) / 10 AS validation_rate,
+       CASE WHEN rate >= 85 THEN 'Très bon niveau de validation'
+            WHEN rate >= 70 THEN 'Validation à surveiller' ELSE 'Validation faible' END AS validation_assessment,
+       CASE WHEN mean_c IS NULL OR mean_c <= 0 THEN 'Pas assez de données pour le SLA'
+            WHEN mean_c <= 14400 THEN 'SLA respectée' WHEN mean_c <= 16560 THEN 'SLA proche du seuil'
+            ELSE 'SLA en risque' END AS sla_assessment
+FROM y
+"""
+
+
+def _with_refs():
+    from fieldops.operators import views
+    g = globals()
+    g["DAILY_INSIGHTS_SQL"] = DAILY_INSIGHTS_SQL.replace("{metrics}", views.DAILY_METRICS_SQL)
+    g["SLA_BAND_DAYS_SQL"] = SLA_BAND_DAYS_SQL.replace("{mean}", views.sql_mean_2dp("sum(us)", "count(us)"))
+    g["FORECAST_SQL"] = FORECAST_SQL.replace("{level}", SMOOTHED_LEVEL_SQL)
+
+
+_with_refs()

@@ -183,3 +183,90 @@ def technician_daily_metrics(jobs: DataFrame) -> DataFrame:
         "validation_ratio",
         F.max("_last").over(day).alias("last_refreshed_at"),
     )
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+def sql_mean_2dp(total: str, n: str) -> str:
+    """DuckDB text: mean total/n (microseconds) in seconds, halves away from zero, 2 decimals."""
+    d = f"(10000 * CAST({n} AS HUGEINT))"
+    q = f"((2 * abs({total}) + {d}) // (2 * {d}))"
+    return (f"CASE WHEN {n} > 0 THEN CAST((CASE WHEN {total} < 0 THEN -{q} ELSE {q} END) * 0.01 "
+            f"AS DECIMAL(12,2)) END")
+
+
+def sql_ratio_2dp(part: str, whole: str) -> str:
+    """DuckDB text: 100 * part / whole, halves away from zero, 2 decimals."""
+    q = f"((20000 * CAST({part} AS HUGEINT) + {whole}) // (2 * CAST({whole} AS HUGEINT)))"
+    return f"CASE WHEN {whole} > 0 THEN CAST({q} * 0.01 AS DECIMAL(5,2)) END"
+
+
+UTC_DAY = "CAST({c} AT TIME ZONE 'UTC' AS DATE)"
+MICROS = "(epoch_us(completed_at) - epoch_us(started_at))"
+
+DAILY_METRICS_SQL = f"""
+WITH j AS (
+  SELECT CAST(planned_at AT TIME ZONE 'UTC' AS DATE) AS metric_date, status,
+         CAST({MICROS} AS HUGEINT) AS us
+  FROM interventions
+  WHERE planned_at >= TIMESTAMPTZ '2024-02-16 00:00:00+00' AND planned_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+), g AS (
+  SELECT metric_date, status, count(*) AS total_count, sum(us) AS s, count(us) AS n
+  FROM j GROUP BY metric_date, status
+), d AS (
+  SELECT metric_date,
+         coalesce(sum(total_count) FILTER (WHERE status = 'VALIDATED'), 0) AS v,
+         coalesce(sum(total_count) FILTER (WHERE status = 'COMPLETED'), 0) AS c
+  FROM g GROUP BY metric_date
+)
+SELECT g.metric_date, g.status, g.total_count,
+       {sql_mean_2dp('g.s', 'g.n')} AS avg_completion_seconds,
+       CASE WHEN g.status = 'VALIDATED' THEN {sql_ratio_2dp('d.v', '(d.v + d.c)')} END AS validation_ratio,
+       TIMESTAMP '2024-02-29 23:59:59' AS last_refreshed_at
+FROM g JOIN d USING (metric_date)
+"""
+
+TECHNICIAN_LOAD_SQL = f"""
+SELECT technician_id,
+       count(*) FILTER (WHERE status IN ('SCHEDULED', 'IN_PROGRESS')) AS open_count,
+       count(*) FILTER (WHERE status IN ('COMPLETED', 'VALIDATED')
+                        AND CAST(completed_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-02-29') AS completed_today,
+       {sql_mean_2dp('sum(CAST(' + MICROS + ' AS HUGEINT))', 'count(' + MICROS + ')')} AS avg_completion_seconds,
+       TIMESTAMP '2024-02-29 23:59:59' AS last_refreshed_at
+FROM interventions WHERE technician_id IS NOT NULL GROUP BY technician_id
+"""
+
+GEO_VIEW_SQL = """
+SELECT id AS intervention_id, latitude, longitude, status, technician_id, planned_at,
+       coalesce(updated_at, TIMESTAMPTZ '2024-02-29 23:59:59+00') AS updated_at
+FROM interventions WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+ACTIVITY_DATES_SQL = f"""
+SELECT id,
+       CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE) AS reporting_date,
+       greatest(validated_at, completed_at, updated_at, started_at, created_at) AS last_activity,
+       {MICROS} / 1000000.0 AS completion_seconds
+FROM interventions
+"""
+
+TECHNICIAN_DAILY_METRICS_SQL = f"""
+WITH j AS (
+  SELECT technician_id, CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE) AS metric_date,
+         status, {MICROS} AS us,
+         greatest(validated_at, completed_at, updated_at, started_at, created_at) AS last_activity
+  FROM interventions WHERE technician_id IS NOT NULL
+), g AS (
+  SELECT technician_id, metric_date, status, count(*) AS total_count, avg(us) / 1000000.0 AS mean_s
+  FROM j GROUP BY ALL
+), d AS (
+  SELECT technician_id, metric_date, max(last_activity) AS last_activity,
+         count(*) FILTER (WHERE status = 'VALIDATED') AS v,
+         count(*) FILTER (WHERE status = 'COMPLETED') AS c
+  FROM j GROUP BY ALL
+)
+SELECT g.technician_id, g.metric_date, g.status, g.total_count, g.mean_s AS avg_completion_seconds,
+       CASE WHEN g.status = 'VALIDATED' THEN 100.0 * d.v / (d.v + d.c) END AS validation_ratio,
+       d.last_activity AS last_refreshed_at
+FROM g JOIN d USING (technician_id, metric_date)
+"""
