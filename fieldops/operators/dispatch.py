@@ -318,3 +318,102 @@ __all__ = [
     "skill_matches", "score_candidates", "recommend_technicians", "recommendation_report", "auto_assign",
     "least_loaded_technician", "is_open",
 ]
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+_STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
+_TEXT_SQL = "lower(coalesce(title, '') || ' ' || coalesce(description, ''))"
+
+REQUEST_KEYWORDS_SQL = f"""
+SELECT request_id,
+       list_filter(regexp_split_to_array({_TEXT_SQL}, '[^a-z0-9]+'),
+                   lambda w: length(w) >= 3 AND NOT list_contains([{_STOP_SQL}], w)) AS keywords
+FROM recommendation_requests
+"""
+
+LAST_KNOWN_LOCATION_SQL = """
+SELECT technician_id, id AS intervention_id, latitude, longitude, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY technician_id ORDER BY updated_at DESC, id DESC) AS rn
+  FROM interventions WHERE technician_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+) WHERE rn = 1
+"""
+
+RECENT_HISTORY_SQL = """
+SELECT technician_id, CAST(rn AS INTEGER) AS rank, id AS intervention_id, title, description, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY technician_id ORDER BY updated_at DESC, id DESC) AS rn
+  FROM interventions WHERE technician_id IS NOT NULL AND status IN ('COMPLETED', 'VALIDATED')
+) WHERE rn <= 20
+"""
+
+_FEATURES_SQL = f"""
+techs AS (SELECT id AS technician_id, full_name, email FROM users WHERE role = 'TECH'),
+opens AS (SELECT technician_id, count(*) AS n FROM interventions
+          WHERE status IN ('SCHEDULED', 'IN_PROGRESS') GROUP BY technician_id),
+loc AS ({LAST_KNOWN_LOCATION_SQL}),
+hist AS (SELECT technician_id, {_TEXT_SQL} AS txt FROM ({RECENT_HISTORY_SQL})),
+req AS (SELECT request_id, latitude AS rlat, longitude AS rlon,
+               list_distinct(list_filter(regexp_split_to_array({_TEXT_SQL}, '[^a-z0-9]+'),
+                   lambda w: length(w) >= 3 AND NOT list_contains([{_STOP_SQL}], w))) AS kw
+        FROM recommendation_requests),
+pairs AS (
+  SELECT r.request_id, t.technician_id, t.full_name, t.email, coalesce(o.n, 0) AS open_count,
+         r.rlat, r.rlon, r.kw, CAST(l.latitude AS DOUBLE) AS tlat, CAST(l.longitude AS DOUBLE) AS tlon
+  FROM req r CROSS JOIN techs t
+  LEFT JOIN opens o ON o.technician_id = t.technician_id
+  LEFT JOIN loc l ON l.technician_id = t.technician_id
+),
+dist AS (
+  SELECT *, floor(2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a)) * 100 + 0.5) / 100 AS km FROM (
+    SELECT *, sin(radians(tlat - rlat) / 2) * sin(radians(tlat - rlat) / 2)
+              + cos(radians(rlat)) * cos(radians(tlat)) * sin(radians(tlon - rlon) / 2) * sin(radians(tlon - rlon) / 2) AS a
+    FROM pairs)
+),
+matches AS (
+  SELECT p.request_id, p.technician_id,
+         count(h.txt) FILTER (WHERE len(list_filter(p.kw, lambda k: contains(h.txt, k))) > 0) AS m
+  FROM pairs p LEFT JOIN hist h ON h.technician_id = p.technician_id
+  GROUP BY p.request_id, p.technician_id
+),
+feat AS (
+  SELECT d.*, m.m AS skill_matches, (d.rlat IS NOT NULL AND d.rlon IS NOT NULL) AS has_loc, len(d.kw) > 0 AS has_tok
+  FROM dist d JOIN matches m USING (request_id, technician_id)
+),
+mx AS (
+  SELECT *, max(open_count) OVER w AS max_open, max(km) FILTER (WHERE km > 0) OVER w AS max_km,
+         max(skill_matches) OVER w AS max_m
+  FROM feat WINDOW w AS (PARTITION BY request_id)
+),
+sc AS (
+  SELECT *,
+    CASE WHEN max_open = 0 THEN 1.0 ELSE 1.0 - least(1.0, open_count / max_open) END AS ws,
+    CASE WHEN NOT has_loc OR km IS NULL THEN 0.5 WHEN max_km IS NULL THEN 0.6 ELSE 1.0 - least(1.0, km / max_km) END AS ds,
+    CASE WHEN NOT has_tok OR max_m = 0 THEN 0.5 ELSE least(1.0, skill_matches / max_m) END AS ss,
+    CASE WHEN has_loc THEN 0.4 ELSE 0.25 END AS dw, CASE WHEN has_tok THEN 0.25 ELSE 0.2 END AS sw
+  FROM mx
+),
+scored AS (
+  SELECT *, floor((ds * dw + ws * (1.0 - dw - sw) + ss * sw) * 1000 + 0.5) / 1000 AS overall
+  FROM sc
+)
+"""
+
+CANDIDATE_PAIRS_SQL = f"WITH {_FEATURES_SQL} SELECT request_id, technician_id, full_name, email, open_count FROM pairs"
+
+CANDIDATE_DISTANCES_SQL = f"WITH {_FEATURES_SQL} SELECT request_id, technician_id, km AS distance_km FROM dist"
+
+SKILL_MATCHES_SQL = f"WITH {_FEATURES_SQL} SELECT request_id, technician_id, m AS skill_matches FROM matches"
+
+SCORE_CANDIDATES_SQL = f"""WITH {_FEATURES_SQL}
+SELECT request_id, technician_id, overall AS overall_score, floor(ws * 1000 + 0.5) / 1000 AS workload_score,
+       floor(ds * 1000 + 0.5) / 1000 AS distance_score, floor(ss * 1000 + 0.5) / 1000 AS skill_score
+FROM scored
+"""
+
+RECOMMEND_TECHNICIANS_SQL = f"""WITH {_FEATURES_SQL}
+SELECT request_id, CAST(rk AS INTEGER) AS rank, technician_id, overall AS overall_score,
+       floor(ws * 1000 + 0.5) / 1000 AS workload_score, floor(ds * 1000 + 0.5) / 1000 AS distance_score,
+       floor(ss * 1000 + 0.5) / 1000 AS skill_score, km AS distance_km, open_count, skill_matches
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY overall DESC, technician_id) AS rk FROM scored)
+WHERE rk <= 4
+"""
