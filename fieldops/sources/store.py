@@ -26,6 +26,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, set[int]] = {}
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:09d}"
@@ -33,13 +34,19 @@ class TableStore:
     def _marker(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/commits/v{version:09d}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first (empty when it was never written)."""
-        try:
-            rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/{name}/commits/v*").collect()
-        except AnalysisException:
-            return []
-        return sorted({r.version for r in rows})
+    def versions(self, name: str, refresh: bool = False) -> list[int]:
+        """Committed versions of a table, oldest first (empty when it was never written).
+
+        The folder is listed once per table; later commits made through this store are
+        remembered, so a long-running job does not list the folder before every step.
+        """
+        if refresh or name not in self._known:
+            try:
+                rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/{name}/commits/v*").collect()
+                self._known[name] = {r.version for r in rows}
+            except AnalysisException:
+                self._known[name] = set()
+        return sorted(self._known[name])
 
     def latest_version(self, name: str) -> int | None:
         v = self.versions(name)
@@ -69,6 +76,7 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name, version))
         self.spark.createDataFrame([(version,)], _COMMIT).coalesce(1).write.mode("overwrite").parquet(
             self._marker(name, version))
+        self._known.setdefault(name, set()).add(version)
         return version
 
 

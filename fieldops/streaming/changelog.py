@@ -10,9 +10,9 @@
   exactly those groups from the new current table and replaces them; emptied groups vanish.
 * ``start_message_ingest``: decodes raw broker records into change events and quarantine.
 
-Every batch writes version ``batch_id + 1`` of each stored table from version ``batch_id``, so
-a batch replayed after a failure rewrites the same versions with the same content: resuming
-from the checkpoint never double counts. A watermark of 5 seconds on source time is declared
+Every batch writes version ``batch_id + 1`` of each stored table from the newest version at or
+below ``batch_id``, so a batch replayed after a failure rewrites the same versions with the
+same content: resuming from the checkpoint never double counts. A watermark of 5 seconds on source time is declared
 for progress reporting only; no operator evicts on it, so late images are still applied and
 an older image simply loses to a newer one.
 """
@@ -71,9 +71,14 @@ def newest_state_stream(events: DataFrame, as_of=None) -> DataFrame:
 
 
 def _previous(store: TableStore, name: str, schema, batch_id: int) -> DataFrame:
-    """Version ``batch_id`` of a stored table (the state before this batch), or empty."""
-    if batch_id in store.versions(name):
-        return store.read(name, schema, version=batch_id)
+    """The table as it was before batch ``batch_id``: its newest version <= batch_id, or empty.
+
+    Batch b writes version b + 1, so a replay of b reads the same input and rewrites the same
+    output; batches without rows write nothing.
+    """
+    earlier = [v for v in store.versions(name) if v <= batch_id]
+    if earlier:
+        return store.read(name, schema, version=earlier[-1])
     return store.spark.createDataFrame([], schema)
 
 
@@ -138,7 +143,8 @@ def _upsert_current(store: TableStore, changed: DataFrame, batch_id: int) -> tup
 
 def latest_state_handler(store: TableStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert_current(store, batch, batch_id)
+        if not batch.isEmpty():
+            _upsert_current(store, batch, batch_id)
     return handle
 
 
@@ -147,6 +153,9 @@ def analytics_handler(store: TableStore, as_of=None):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
+        if changed.isEmpty():
+            changed.unpersist()
+            return
         old, current = _upsert_current(store, changed, batch_id)
         old = old.persist()
         days = old.select(stream_day().alias("metric_date")).unionByName(
