@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.operators import changelog, commands, dashboard, dispatch, imports, quality, search, timeseries, views
-from fieldops.plans import batches, refresh
+from fieldops.plans import batches, refresh, snapshot
 from fieldops.schemas import DAILY_METRICS, DECODED_EVENT, GEO_VIEW, TECHNICIAN_LOAD
 from fieldops.session import new_run_dir
 from fieldops.sources.store import TableStore
@@ -451,3 +451,26 @@ def ingest_change_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     source = f"{base_dir.rstrip('/')}/change_messages.parquet"
     streaming.run_to_end(streaming.start_message_ingest(spark, source, root, available_now=True))
     return spark.read.schema(DECODED_EVENT).parquet(f"{root}/decoded").drop("batch")
+
+
+# -- whole-batch and whole-dashboard jobs ------------------------------------------------------
+
+def create_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the job creation commands and store the grown jobs table."""
+    t = Tables(spark, base_dir)
+    result = commands.create_interventions(t.interventions, t.job_commands, t.users)
+    return batches.publish(result, _store(spark, "job-creates"))
+
+
+def command_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply all job and status commands as one batch; store the jobs table and rejections."""
+    t = Tables(spark, base_dir)
+    return batches.command_batch(t.interventions, t.job_commands, t.status_commands, t.users,
+                                 _store(spark, "command-batch"))
+
+
+def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reference day's dashboard for every caller named by the command tables."""
+    t = Tables(spark, base_dir)
+    callers = t.job_commands.select("actor_email").unionByName(t.status_commands.select("actor_email"))
+    return snapshot.dashboard_snapshot(t.interventions, t.users, callers)
