@@ -107,3 +107,68 @@ def late_events(events: DataFrame, as_of=None, delay_seconds: int = WATERMARK_SE
     return late.join(current, "id", "left").select(
         "seq", "id", "source_ts_ms", "watermark", "behind_ms",
         F.coalesce(F.col("seq") == F.col("_cur_seq"), F.lit(False)).alias("current"))
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+_EVENT_TS = ("coalesce(source_ts_ms, updated_at, completed_at, started_at, created_at, "
+             "TIMESTAMPTZ '2024-02-29 23:59:59+00')")
+_NEWEST = f"""
+SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_EVENT_TS} DESC, source_ts_ms DESC NULLS LAST,
+                                                  seq DESC) AS rn, {_EVENT_TS} AS event_ts
+FROM intervention_changes
+"""
+# The same ranking over non-delete events only (deletes ignored, as the stream does).
+_NEWEST_LIVE = _NEWEST.replace("FROM intervention_changes", "FROM intervention_changes WHERE coalesce(op, '') <> 'd'")
+_EVENT_COLS = ("id, reference, title, description, status, assignment_mode, planned_at, started_at, completed_at, "
+               "validated_at, technician_id, latitude, longitude, created_at, updated_at, source_ts_ms, event_ts")
+
+CDC_LATEST_STATE_SQL = f"""
+SELECT {_EVENT_COLS} FROM ({_NEWEST}) WHERE rn = 1 AND coalesce(op, '') <> 'd'
+"""
+
+STREAM_LATEST_STATE_SQL = f"""
+SELECT {_EVENT_COLS} FROM ({_NEWEST_LIVE}) WHERE rn = 1
+"""
+
+STREAM_LATE_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (seq) seq, id, source_ts_ms FROM intervention_changes ORDER BY seq),
+w AS (SELECT *, max(source_ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM d),
+cur AS ({current})
+SELECT w.seq, w.id, w.source_ts_ms, w.seen - INTERVAL 5 SECOND AS watermark,
+       (epoch_us(w.seen) - epoch_us(w.source_ts_ms)) // 1000 AS behind_ms,
+       coalesce(cur.seq = w.seq, false) AS current
+FROM w LEFT JOIN cur ON cur.id = w.id
+WHERE w.source_ts_ms IS NOT NULL AND w.source_ts_ms < w.seen - INTERVAL 5 SECOND
+"""
+STREAM_LATE_EVENTS_SQL = STREAM_LATE_EVENTS_SQL.replace("{current}", f"SELECT id, seq FROM ({_NEWEST_LIVE}) WHERE rn = 1")
+
+RECONCILE_CHANGE_LOG_SQL = f"""
+WITH l AS (SELECT * FROM ({_NEWEST}) WHERE rn = 1),
+j AS (SELECT * FROM interventions),
+b AS (
+  SELECT coalesce(j.id, l.id) AS id, j.id IS NOT NULL AS in_table, l.id IS NOT NULL AS in_log,
+         coalesce(l.op = 'd', false) AS deleted,
+         list_sort(list_filter([
+           CASE WHEN j.status IS DISTINCT FROM l.status THEN 'status' END,
+           CASE WHEN j.technician_id IS DISTINCT FROM l.technician_id THEN 'technician_id' END,
+           CASE WHEN date_trunc('millisecond', j.planned_at) IS DISTINCT FROM date_trunc('millisecond', l.planned_at) THEN 'planned_at' END,
+           CASE WHEN date_trunc('millisecond', j.started_at) IS DISTINCT FROM date_trunc('millisecond', l.started_at) THEN 'started_at' END,
+           CASE WHEN date_trunc('millisecond', j.completed_at) IS DISTINCT FROM date_trunc('millisecond', l.completed_at) THEN 'completed_at' END,
+           CASE WHEN date_trunc('millisecond', j.validated_at) IS DISTINCT FROM date_trunc('millisecond', l.validated_at) THEN 'validated_at' END,
+           CASE WHEN j.latitude IS DISTINCT FROM CAST(l.latitude AS DECIMAL(9,6)) THEN 'latitude' END,
+           CASE WHEN j.longitude IS DISTINCT FROM CAST(l.longitude AS DECIMAL(9,6)) THEN 'longitude' END
+         ], lambda x: x IS NOT NULL)) AS cols
+  FROM j FULL OUTER JOIN l ON j.id = l.id
+)
+SELECT id,
+       CASE WHEN NOT in_table AND in_log AND NOT deleted THEN 'missing_in_table'
+            WHEN in_table AND in_log AND deleted THEN 'deleted_in_log'
+            WHEN in_table AND NOT in_log THEN 'missing_in_log'
+            ELSE 'differs' END AS kind,
+       CASE WHEN in_table AND in_log AND NOT deleted THEN cols ELSE [] END AS columns
+FROM b
+WHERE (NOT in_table AND in_log AND NOT deleted) OR (in_table AND in_log AND deleted) OR (in_table AND NOT in_log)
+   OR (in_table AND in_log AND NOT deleted AND len(cols) > 0)
+"""

@@ -142,3 +142,56 @@ def worklist(jobs: DataFrame, role: str = "TECH") -> DataFrame:
     mode = F.when(F.col("assignment_mode") == "AUTO", MODE_LABELS["AUTO"]).otherwise(MODE_LABELS["MANUAL"])
     return jobs.select("id", nxt.alias("next_status"), can.alias("can_advance"), label.alias("status_label"),
                        mode.alias("mode_label"))
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+SEARCH_INTERVENTIONS_SQL = """
+SELECT id, reference, title, description, status, assignment_mode, planned_at, started_at, completed_at,
+       validated_at, technician_id, latitude, longitude, created_at, updated_at
+FROM interventions
+"""
+
+SEARCH_USERS_SQL = "SELECT id, email, full_name, role, created_at FROM users"
+
+LOOKUP_BY_KEY_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM status_commands WHERE id IS NOT NULL),
+emails AS (SELECT DISTINCT lower(actor_email) AS k FROM status_commands WHERE actor_email IS NOT NULL),
+owners AS (SELECT lower(email) AS k, min(id) AS id FROM users GROUP BY 1)
+SELECT 'job_id' AS kind, CAST(ids.id AS VARCHAR) AS key, j.id IS NOT NULL AS found, j.id AS id
+FROM ids LEFT JOIN interventions j ON j.id = ids.id
+UNION ALL
+SELECT 'email', emails.k, owners.id IS NOT NULL, owners.id FROM emails LEFT JOIN owners USING (k)
+"""
+
+SCOPE_BY_ROLE_SQL = """
+WITH callers AS (SELECT actor_email FROM job_commands UNION SELECT actor_email FROM status_commands),
+owners AS (SELECT lower(email) AS k, arg_min(role, id) AS role, min(id) AS id FROM users GROUP BY 1)
+SELECT c.actor_email, o.role, CASE WHEN o.role = 'TECH' THEN o.id END AS scope_technician_id,
+       (CASE WHEN o.role = 'TECH' THEN o.id END) IS NULL AS sees_all
+FROM callers c LEFT JOIN owners o ON o.k = lower(c.actor_email)
+"""
+
+PAGINATE_SQL = """
+WITH o AS (SELECT id, reference, status, planned_at, row_number() OVER (ORDER BY planned_at, id) AS position
+           FROM interventions)
+SELECT position, id, reference, status, planned_at, (SELECT count(*) FROM interventions) AS total_rows,
+       CAST(ceil((SELECT count(*) FROM interventions) / 20.0) AS BIGINT) AS total_pages
+FROM o WHERE position BETWEEN 1 AND 20
+"""
+
+INTERVENTIONS_WITH_TECHNICIAN_SQL = """
+SELECT j.*, CASE WHEN u.id IS NOT NULL THEN {'id': u.id, 'full_name': u.full_name, 'email': u.email} END AS technician
+FROM interventions j LEFT JOIN users u ON u.id = j.technician_id
+"""
+
+WORKLIST_SQL = """
+SELECT id,
+       CASE status WHEN 'SCHEDULED' THEN 'IN_PROGRESS' WHEN 'IN_PROGRESS' THEN 'COMPLETED'
+                   WHEN 'COMPLETED' THEN 'VALIDATED' END AS next_status,
+       status IN ('SCHEDULED', 'IN_PROGRESS') AS can_advance,
+       CASE status WHEN 'SCHEDULED' THEN 'Planifiée' WHEN 'IN_PROGRESS' THEN 'En cours'
+                   WHEN 'COMPLETED' THEN 'Terminée' ELSE 'Validée' END AS status_label,
+       CASE WHEN assignment_mode = 'AUTO' THEN 'Auto' ELSE 'Manuelle' END AS mode_label
+FROM interventions
+"""
