@@ -14,6 +14,15 @@ from fieldops.schemas import DONE_STATUSES, OPEN_STATUSES
 # Characters removed by the job form's trim: every code point up to U+0020.
 JAVA_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
+# White space for user fields: Unicode White_Space plus Java's U+001C-U+001F separators, as code
+# points (tab to carriage return, U+001C-U+0020, next line, no-break space, the Unicode space,
+# line and paragraph separators). Spark (Java regex) and the reference SQL (RE2) share it.
+_WS = (r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}")
+WHITE_SPACE_CLASS = f"[{_WS}]"
+BLANK_PATTERN = f"^[{_WS}\\x{{00}}-\\x{{20}}]*$"
+STRIP_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\\z"
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -108,8 +117,8 @@ def java_trim(c: str | Column) -> Column:
 
 
 def unicode_strip(c: str | Column) -> Column:
-    """Remove Unicode white space (Java's definition) from both ends."""
-    return F.regexp_replace(col(c), r"^\p{javaWhitespace}+|\p{javaWhitespace}+\z", "")
+    """Remove Unicode white space from both ends (see ``WHITE_SPACE_CLASS``)."""
+    return F.regexp_replace(col(c), STRIP_PATTERN, "")
 
 
 def is_blank(c: str | Column) -> Column:
@@ -119,7 +128,7 @@ def is_blank(c: str | Column) -> Column:
 
 def is_blank_unicode(c: str | Column) -> Column:
     """Null, empty, or only white space (Unicode or control characters up to U+0020)."""
-    return F.coalesce(col(c).rlike(r"^[\p{javaWhitespace}\x00-\x20]*$"), F.lit(True))
+    return F.coalesce(col(c).rlike(BLANK_PATTERN), F.lit(True))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
