@@ -17,7 +17,9 @@ from fieldops.operators.quality import stored_coordinate
 from fieldops.schemas import JOB_COLUMNS
 from fieldops.session import to_instant, ts
 
-LARGE_TOP_N = 100_000  # beyond this many kept rows, retention filters on a global rank
+# Up to this many kept rows a top-n (each task keeps n, one task merges them) is cheapest;
+# beyond it retention filters on a distributed global rank instead.
+LARGE_TOP_N = 10_000
 
 
 def _split_repeated(rows: DataFrame, key: str, reason: str) -> tuple[DataFrame, DataFrame]:
