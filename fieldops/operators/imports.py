@@ -108,3 +108,12 @@ def retain_newest(jobs: DataFrame, n: int = 100) -> tuple[DataFrame, DataFrame]:
         kept = global_rank(jobs, order, "_k").where(F.col("_k") <= n).drop("_k")
     deleted = jobs.select("id").join(kept.select("id"), "id", "left_anti")
     return kept.select(*JOB_COLUMNS), deleted
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+RETAIN_NEWEST_SQL = """
+SELECT id, reference, title, description, status, assignment_mode, planned_at, started_at, completed_at,
+       validated_at, technician_id, latitude, longitude, created_at, updated_at
+FROM interventions ORDER BY created_at DESC, id DESC LIMIT 100
+"""

@@ -107,3 +107,21 @@ def backfill_analytics(jobs: DataFrame, references: DataFrame, store: TableStore
     store.write("geo_view", upsert(store.read("geo_view", GEO_VIEW), views.geo_view(listed, as_of),
                                    ["intervention_id"]))
     return metrics
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+BACKFILL_ANALYTICS_SQL = f"""
+WITH l AS (SELECT * FROM interventions WHERE reference IN (SELECT reference FROM job_imports)),
+j AS (SELECT CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE) AS metric_date, status,
+             CAST(epoch_us(completed_at) - epoch_us(started_at) AS HUGEINT) AS us, updated_at FROM l),
+g AS (SELECT metric_date, status, count(*) AS total_count, sum(us) AS s, count(us) AS n,
+             max(updated_at) AS last_refreshed_at FROM j GROUP BY ALL),
+d AS (SELECT metric_date, coalesce(sum(total_count) FILTER (WHERE status = 'VALIDATED'), 0) AS v,
+             coalesce(sum(total_count) FILTER (WHERE status = 'COMPLETED'), 0) AS c FROM g GROUP BY metric_date)
+SELECT g.metric_date, g.status, g.total_count,
+       CASE WHEN g.status = 'COMPLETED' THEN {views.sql_mean_2dp('g.s', 'g.n')} END AS avg_completion_seconds,
+       CASE WHEN g.status = 'VALIDATED' THEN {views.sql_ratio_2dp('d.v', '(d.v + d.c)')} END AS validation_ratio,
+       g.last_refreshed_at
+FROM g JOIN d USING (metric_date)
+"""

@@ -145,3 +145,101 @@ def delete_jobs(jobs, commands, users):
 
 def is_finite(x):
     return x is not None and not math.isnan(x) and not math.isinf(x)
+
+
+def _java_trim(v):
+    return None if v is None else v.strip(TRIM)
+
+
+def _job_edit_invalid(c) -> bool:
+    def out(x, limit):
+        return x is not None and not math.isnan(x) and (x < -limit or x > limit)
+    title = c["title"]
+    return (title is None or _java_trim(title) == "" or len(title) > 160
+            or (c["description"] is not None and len(c["description"]) > 4000)
+            or c["planned_at"] is None or c["assignment_mode"] is None
+            or out(c["latitude"], 90) or out(c["longitude"], 180))
+
+
+def open_loads(jobs, users):
+    techs = sorted(u["id"] for u in users if u["role"] == "TECH")
+    load = {t: 0 for t in techs}
+    for j in jobs:
+        if j["technician_id"] in load and j["status"] in ("SCHEDULED", "IN_PROGRESS"):
+            load[j["technician_id"]] += 1
+    return load
+
+
+def update_jobs(jobs, commands, users):
+    known = {j["id"] for j in jobs}
+    actors = actor_index(users)
+    tech_ids = {u["id"] for u in users if u["role"] == "TECH"}
+    load = open_loads(jobs, users)
+    least = min(load, key=lambda t: (load[t], t)) if load else None
+    out, applied = {}, {}
+    for c in sorted((c for c in commands if c["action"] == "update"), key=lambda c: c["seq"]):
+        a = actors.get((c["actor_email"] or "").lower())
+        if a is None or a["role"] not in ("ADMIN", "DISPATCHER"):
+            out[c["seq"]] = ("forbidden", None)
+        elif _job_edit_invalid(c):
+            out[c["seq"]] = ("invalid", None)
+        elif c["id"] is None or c["id"] not in known:
+            out[c["seq"]] = ("not_found", None)
+        elif c["assignment_mode"] != "AUTO" and c["technician_id"] is not None and c["technician_id"] not in tech_ids:
+            out[c["seq"]] = ("unknown_technician", None)
+        else:
+            tech = least if c["assignment_mode"] == "AUTO" else c["technician_id"]
+            out[c["seq"]] = (None, tech)
+            desc = _java_trim(c["description"])
+            applied[c["id"]] = {"title": _java_trim(c["title"]), "description": desc or None,
+                                "technician_id": tech, "assignment_mode": c["assignment_mode"]}
+    return out, applied
+
+
+def _strip(v):
+    return None if v is None else re.sub(r"^[\s\x85\xa0  -     　\x1c-\x1f]+|"
+                                         r"[\s\x85\xa0  -     　\x1c-\x1f]+$",
+                                         "", v)
+
+
+def _role(v):
+    r = _java_trim(v)
+    return "TECH" if not r else r.upper()
+
+
+def update_users(users, commands):
+    owner = {}
+    for u in users:
+        owner.setdefault(u["email"].lower(), set()).add(u["id"])
+    ids = {u["id"] for u in users}
+    given = {}
+    out = {}
+    for c in sorted((c for c in commands if c["action"] == "update"), key=lambda c: c["seq"]):
+        email = _strip(c["email"])
+        norm = (email, _role(c["role"]))
+        if user_invalid(c):
+            out[c["seq"]] = ("invalid",) + norm
+        elif c["id"] is None or c["id"] not in ids:
+            out[c["seq"]] = ("not_found",) + norm
+        elif owner.get(email.lower(), set()) - {c["id"]} or given.get(email.lower(), c["id"]) != c["id"]:
+            out[c["seq"]] = ("duplicate_email",) + norm
+        else:
+            given.setdefault(email.lower(), c["id"])
+            out[c["seq"]] = (None,) + norm
+    return out
+
+
+def import_users(users, imports):
+    from collections import Counter
+    counts = Counter(r["email"].lower() for r in imports)
+    by_key = {u["email"].lower(): dict(u) for u in users}
+    new = []
+    for r in imports:
+        k = r["email"].lower()
+        if counts[k] > 1:
+            continue
+        if k in by_key:
+            by_key[k]["full_name"], by_key[k]["role"] = r["full_name"], r["role"]
+        else:
+            new.append(r)
+    return by_key, new
