@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.operators import changelog, commands, dashboard, dispatch, imports, quality, search, timeseries, views
 from fieldops.plans import batches, refresh, snapshot
-from fieldops.schemas import DAILY_METRICS, DECODED_EVENT, GEO_VIEW, TECHNICIAN_LOAD
+from fieldops.schemas import DECODED_EVENT
 from fieldops.session import new_run_dir
 from fieldops.sources.store import TableStore
 from fieldops.sources.tables import Tables
@@ -418,31 +418,31 @@ def _change_log_path(base_dir: str) -> str:
     return f"{base_dir.rstrip('/')}/intervention_changes.parquet"
 
 
-def _run_stream(spark: SparkSession, base_dir: str, name: str, analytics: bool) -> TableStore:
+def _run_stream(spark: SparkSession, base_dir: str, name: str, analytics: bool):
     root = new_run_dir(spark, name)
     start = streaming.start_analytics_views if analytics else streaming.start_latest_state
     streaming.run_to_end(start(spark, _change_log_path(base_dir), root, available_now=True))
-    return TableStore(spark, f"{root}/store")
+    return streaming.views_at(spark, root)
 
 
 def stream_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest image per job kept by the change-log stream (deletes ignored)."""
-    return _run_stream(spark, base_dir, "stream-state", False).read("current", streaming.CURRENT_SCHEMA)
+    return _run_stream(spark, base_dir, "stream-state", False).current_table()
 
 
 def stream_analytics_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily metrics kept current by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-views", True).read("daily_metrics", DAILY_METRICS)
+    return _run_stream(spark, base_dir, "stream-views", True).daily_metrics()
 
 
 def stream_technician_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Technician load kept current by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-load", True).read("technician_load", TECHNICIAN_LOAD)
+    return _run_stream(spark, base_dir, "stream-load", True).technician_load()
 
 
 def stream_geo_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map points kept current by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-geo", True).read("geo_view", GEO_VIEW)
+    return _run_stream(spark, base_dir, "stream-geo", True).geo_view()
 
 
 def ingest_change_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,17 +2,14 @@
 
 * ``start_latest_state``: keeps the newest non-delete image per job. The keep-newest rule is a
   streaming ``groupBy(id).agg(max_by(...))`` held in the state store (checkpointed, and
-  RocksDB-backed on a cluster if configured); each micro-batch upserts the changed images into
-  the stored current table.
+  RocksDB-backed on a cluster if configured); each micro-batch writes the changed images into
+  the stored current table (see ``incremental``).
 * ``start_analytics_views``: the same stream, plus the three dashboard views kept current
-  inside ``foreachBatch``. Aggregates over an updating table need retractions, so each batch
-  finds the days, technicians and jobs touched by the old and the new images, recomputes
-  exactly those groups from the new current table and replaces them; emptied groups vanish.
+  inside ``foreachBatch`` by signed deltas of the old and new images (see ``incremental``).
 * ``start_message_ingest``: decodes raw broker records into change events and quarantine.
 
-Every batch writes version ``batch_id + 1`` of each stored table from the newest version at or
-below ``batch_id``, so a batch replayed after a failure rewrites the same versions with the
-same content: resuming from the checkpoint never double counts. A watermark of 5 seconds on source time is declared
+The functions ``daily_metrics_of``, ``technician_load_of`` and ``geo_view_of`` define the views
+over a whole current table; the incremental maintenance must always equal them. A watermark of 5 seconds on source time is declared
 for progress reporting only; no operator evicts on it, so late images are still applied and
 an older image simply loses to a newer one.
 """
@@ -31,7 +28,7 @@ from fieldops.operators.views import status_counts_with_ratio
 from fieldops.schemas import CHANGE_EVENT, CHANGE_MESSAGES, DAILY_METRICS, GEO_VIEW, TECHNICIAN_LOAD
 from fieldops.session import day_range, to_instant, ts, use_utc
 from fieldops.sources.messages import decode_messages
-from fieldops.sources.store import TableStore, upsert
+from fieldops.streaming.incremental import DEFAULT_RANGE_SIZE, IncrementalViews
 
 DEFAULT_TRIGGER = "5 seconds"
 WATERMARK = "5 seconds"
@@ -70,18 +67,6 @@ def newest_state_stream(events: DataFrame, as_of=None) -> DataFrame:
         *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
-def _previous(store: TableStore, name: str, schema, batch_id: int) -> DataFrame:
-    """The table as it was before batch ``batch_id``: its newest version <= batch_id, or empty.
-
-    Batch b writes version b + 1, so a replay of b reads the same input and rewrites the same
-    output; batches without rows write nothing.
-    """
-    earlier = [v for v in store.versions(name) if v <= batch_id]
-    if earlier:
-        return store.read(name, schema, version=earlier[-1])
-    return store.spark.createDataFrame([], schema)
-
-
 # -- view definitions over the current images (shared by stream and batch) ---------------------
 
 def stream_day() -> F.Column:
@@ -133,50 +118,9 @@ def geo_view_of(current: DataFrame) -> DataFrame:
 
 # -- micro-batch handlers ----------------------------------------------------------------------
 
-def _upsert_current(store: TableStore, changed: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Write version batch_id + 1 of the current table; return (old images, new current)."""
-    prev = _previous(store, "current", CURRENT_SCHEMA, batch_id)
-    old = prev.join(changed.select("id"), "id", "left_semi")
-    store.write("current", upsert(prev, changed.select(*prev.columns), ["id"]), version=batch_id + 1)
-    return old, store.read("current", CURRENT_SCHEMA, version=batch_id + 1)
-
-
-def latest_state_handler(store: TableStore):
+def incremental_handler(views: IncrementalViews):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            _upsert_current(store, batch, batch_id)
-    return handle
-
-
-def analytics_handler(store: TableStore, as_of=None):
-    as_of = to_instant(as_of)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        if changed.isEmpty():
-            changed.unpersist()
-            return
-        old, current = _upsert_current(store, changed, batch_id)
-        old = old.persist()
-        days = old.select(stream_day().alias("metric_date")).unionByName(
-            changed.select(stream_day().alias("metric_date"))).distinct()
-        techs = old.select("technician_id").unionByName(changed.select("technician_id")) \
-            .where(F.col("technician_id").isNotNull()).distinct()
-        touched = current.withColumn("metric_date", stream_day()).join(days, "metric_date", "left_semi") \
-            .drop("metric_date")
-        metrics = _previous(store, "daily_metrics", DAILY_METRICS, batch_id) \
-            .join(days, "metric_date", "left_anti").unionByName(daily_metrics_of(touched))
-        store.write("daily_metrics", metrics, version=batch_id + 1)
-        load = _previous(store, "technician_load", TECHNICIAN_LOAD, batch_id) \
-            .join(techs, "technician_id", "left_anti") \
-            .unionByName(technician_load_of(current.join(techs, "technician_id", "left_semi"), as_of))
-        store.write("technician_load", load, version=batch_id + 1)
-        geo = _previous(store, "geo_view", GEO_VIEW, batch_id) \
-            .join(changed.select(F.col("id").alias("intervention_id")), "intervention_id", "left_anti") \
-            .unionByName(geo_view_of(changed))
-        store.write("geo_view", geo, version=batch_id + 1)
-        old.unpersist()
-        changed.unpersist()
+        views.apply(batch, batch_id)
     return handle
 
 
@@ -191,19 +135,26 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None, ava
 
 
 def start_latest_state(spark: SparkSession, source: str, root: str, as_of=None, trigger: str | None = None,
-                       available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the newest image of every job in ``{root}/store/current``."""
-    store = TableStore(spark, f"{root}/store")
+                       available_now: bool = False, max_files_per_trigger: int | None = None,
+                       range_size: int = DEFAULT_RANGE_SIZE) -> StreamingQuery:
+    """Keep the newest image of every job in ``{root}/current`` (partitioned by id range)."""
+    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, range_size, views=False)
     stream = newest_state_stream(change_stream(spark, source, max_files_per_trigger), as_of)
-    return _start(stream, latest_state_handler(store), f"{root}/checkpoint", trigger, available_now)
+    return _start(stream, incremental_handler(state), f"{root}/checkpoint", trigger, available_now)
 
 
 def start_analytics_views(spark: SparkSession, source: str, root: str, as_of=None, trigger: str | None = None,
-                          available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the current table and the three dashboard views in ``{root}/store``."""
-    store = TableStore(spark, f"{root}/store")
+                          available_now: bool = False, max_files_per_trigger: int | None = None,
+                          range_size: int = DEFAULT_RANGE_SIZE) -> StreamingQuery:
+    """Keep the current table and the three dashboard views below ``root``."""
+    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, range_size)
     stream = newest_state_stream(change_stream(spark, source, max_files_per_trigger), as_of)
-    return _start(stream, analytics_handler(store, as_of), f"{root}/checkpoint", trigger, available_now)
+    return _start(stream, incremental_handler(state), f"{root}/checkpoint", trigger, available_now)
+
+
+def views_at(spark: SparkSession, root: str, as_of=None) -> IncrementalViews:
+    """Read access to the tables kept by a stream started with ``root``."""
+    return IncrementalViews(spark, root, CURRENT_SCHEMA, as_of)
 
 
 def message_handler(root: str):

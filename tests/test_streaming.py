@@ -8,9 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldops.operators import changelog
-from fieldops.schemas import DAILY_METRICS, GEO_VIEW, TECHNICIAN_LOAD
 from fieldops.sources.messages import decode_messages
-from fieldops.sources.store import TableStore
 from fieldops.sources.tables import Tables
 from fieldops.streaming import changelog as streaming
 from tests.oracle import _norm
@@ -46,20 +44,22 @@ def test_stream_equals_batch_across_restart(spark, data_root, scale):
     # First half of the files, one per micro-batch, then stop.
     for p in staged[:3]:
         os.rename(p, os.path.join(src_dir, os.path.basename(p)))
-    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1)
+    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1,
+                                        range_size=100)
     streaming.run_to_end(q)
     # The rest arrives later; the same checkpoint resumes without double counting.
     for p in staged[3:]:
         os.rename(p, os.path.join(src_dir, os.path.basename(p)))
-    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1)
+    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1,
+                                        range_size=100)
     streaming.run_to_end(q)
 
-    store = TableStore(spark, os.path.join(root, "store"))
+    kept = streaming.views_at(spark, root)
     current = changelog.stream_latest_state(events)
-    assert _rows(store.read("current", streaming.CURRENT_SCHEMA)) == _rows(current)
-    assert _rows(store.read("daily_metrics", DAILY_METRICS)) == _rows(streaming.daily_metrics_of(current))
-    assert _rows(store.read("technician_load", TECHNICIAN_LOAD)) == _rows(streaming.technician_load_of(current))
-    assert _rows(store.read("geo_view", GEO_VIEW)) == _rows(streaming.geo_view_of(current))
+    assert _rows(kept.current_table()) == _rows(current)
+    assert _rows(kept.daily_metrics()) == _rows(streaming.daily_metrics_of(current))
+    assert _rows(kept.technician_load()) == _rows(streaming.technician_load_of(current))
+    assert _rows(kept.geo_view()) == _rows(streaming.geo_view_of(current))
 
 
 def test_message_ingest_stream_equals_batch_decode(spark, data_root):
