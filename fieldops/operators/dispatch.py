@@ -5,10 +5,9 @@ last known job location), workload (open jobs) and skill (recent finished jobs m
 request's keywords), each normalised by the request's maximum over all technicians.
 
 One profile row is built per technician (open count, location, at most 20 history texts).
-Request x technician candidates are the specified output, so the pairing is a partitioned
-equi-join: requests are replicated once per technician block and joined on the block number,
-which spreads the product over all tasks instead of one nested loop. Per-request maxima and
-ranks are windows over one request's candidates (one row per technician).
+Request x technician candidates are the specified output; they are produced on a grid of
+technician blocks and request salts, so each task pairs a bounded number of rows. Per-request
+maxima and ranks are windows over one request's candidates (one row per technician).
 
 Auto-assignment replaces the one-job-at-a-time greedy loop by its closed form: technician
 loads fill up like water levels, the k-th job takes the k-th free slot ordered by
@@ -112,12 +111,27 @@ def technician_profiles(users: DataFrame, jobs: DataFrame, load: DataFrame | Non
     )
 
 
-def pair_with_technicians(requests: DataFrame, profiles: DataFrame, blocks: int | None = None) -> DataFrame:
-    """All (request, technician) candidates as a partitioned equi-join on technician blocks."""
-    n = blocks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prof = profiles.withColumn("_block", F.pmod(F.xxhash64("technician_id"), F.lit(n)).cast("int"))
-    req = requests.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return req.join(prof, "_block").drop("_block")
+# Each cell of the request x technician grid pairs at most this many requests with this many
+# technicians, so one task never holds more than about a million candidate pairs.
+REQUESTS_PER_CELL = 1_000
+PROFILES_PER_CELL = 1_000
+
+
+def pair_with_technicians(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """All (request, technician) candidates, the product the recommender is defined on.
+
+    Both sides are counted, technicians are hashed into B blocks and requests into S salts;
+    each request is replicated to the B blocks and each profile to the S salts, and the two
+    meet in an equi-join on (block, salt). Every grid cell holds at most about
+    ``REQUESTS_PER_CELL`` x ``PROFILES_PER_CELL`` pairs, spread over B x S tasks.
+    """
+    blocks = max(1, -(-profiles.count() // PROFILES_PER_CELL))
+    salts = max(1, -(-requests.count() // REQUESTS_PER_CELL))
+    req = requests.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)).cast("int")) \
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    prof = profiles.withColumn("_block", F.pmod(F.xxhash64("technician_id"), F.lit(blocks)).cast("int")) \
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return req.join(prof, ["_block", "_salt"]).drop("_block", "_salt")
 
 
 def candidate_pairs(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:

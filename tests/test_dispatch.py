@@ -21,3 +21,15 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), duck(sf001), sql, tol=1e-9)
+
+
+def test_grid_pairing_gives_the_same_scores_with_many_cells(spark, sf001, monkeypatch):
+    from tests.oracle import _norm
+
+    def rows(df):
+        return sorted(tuple(_norm(v) for v in r) for r in df.collect())
+
+    whole = rows(jobs.score_candidates(spark, sf001))
+    monkeypatch.setattr(dispatch, "PROFILES_PER_CELL", 7)
+    monkeypatch.setattr(dispatch, "REQUESTS_PER_CELL", 3)
+    assert rows(jobs.score_candidates(spark, sf001)) == whole
