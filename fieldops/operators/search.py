@@ -100,26 +100,36 @@ def scope_by_role(callers: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def paginate(jobs: DataFrame, page: int = 0, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One page of jobs in planned order (then id), with its positions and the totals.
+def page_of(rows: DataFrame, order: list, page: int = 0, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of ``rows`` in ``order`` (a total order) with positions and totals.
 
-    The page is a top-k with offset, so only ``(page + 1) * size`` rows per task are kept.
+    The page is a top-k with offset, so each task keeps only ``(page + 1) * size`` rows.
     """
     if size < 1:
         raise ValueError("page size must be at least 1")
     if page < 0:
         raise ValueError("page must be zero or more")
-    order = [F.col("planned_at").asc(), F.col("id").asc()]
-    total = jobs.agg(F.count(F.lit(1)).alias("n")).scalar()
-    rows = jobs.select("id", "reference", "status", "planned_at").orderBy(*order).offset(page * size).limit(size)
-    return rows.select(
+    total = rows.agg(F.count(F.lit(1)).alias("n")).scalar()
+    top = rows.orderBy(*order).offset(page * size).limit(size)
+    return top.select(
         (F.row_number().over(Window.orderBy(*order)) + F.lit(page * size)).cast("long").alias("position"),
-        "id", "reference", "status", "planned_at",
+        *rows.columns,
         total.alias("total_rows"),
         F.ceil(total / F.lit(size)).cast("long").alias("total_pages"),
     )
 
 
+def paginate(jobs: DataFrame, page: int = 0, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of the job list in planned order, then id."""
+    return page_of(jobs.select("id", "reference", "status", "planned_at"),
+                   [F.col("planned_at").asc(), F.col("id").asc()], page, size)
+
+
+def paginate_users(users: DataFrame, page: int = 0, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of the user list (public columns) in id order."""
+    return page_of(users.select("id", "email", "full_name", "role", "created_at"), [F.col("id").asc()], page, size)
+
+
 def interventions_with_technician(jobs: DataFrame, users: DataFrame) -> DataFrame:
     """Jobs with their technician nested as {id, full_name, email}; null when unassigned."""
     techs = users.select(F.col("id").alias("_tid"), F.struct("id", "full_name", "email").alias("technician"))

@@ -77,3 +77,26 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = shaped.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     return decoded, quarantine
+
+
+def kafka_messages(spark, bootstrap_servers: str, topics: list[str], max_offsets_per_trigger: int | None = None):
+    """Broker records as a stream from the earliest offset, in the raw-record layout.
+
+    Needs the Spark Kafka connector on the classpath. The columns match the
+    ``change_messages`` table, so ``decode_messages`` applies unchanged.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+        .option("failOnDataLoss", "false")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    return reader.load().select(
+        "topic", "partition", "offset",
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("broker_ts"),
+    )

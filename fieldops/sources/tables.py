@@ -28,3 +28,17 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    lower_id: int, upper_id: int, partitions: int) -> DataFrame:
+    """Read an operational table over JDBC, split into ``partitions`` ranges of ``id``.
+
+    Each partition issues its own range query, so the read is spread over the executors; the
+    result is cast to the declared schema (decimal coordinates, timestamps) by column name.
+    """
+    use_utc(spark)
+    raw = spark.read.jdbc(url, name, column="id", lowerBound=lower_id, upperBound=upper_id,
+                          numPartitions=partitions, properties=properties)
+    schema = TABLES[name]
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

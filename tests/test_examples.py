@@ -166,3 +166,11 @@ def test_map_markers_scope_limit_and_status_filter(spark):
     top = dashboard.map_markers(geo, users, statuses=[" in_progress ", ""], limit=2, role="DISPATCHER").collect()
     assert [r.intervention_id for r in top] == [5, 3]
     assert {(r.latitude, r.longitude) for r in top} == {(48.86, 2.35)}
+
+
+def test_paginate_users_example(spark):
+    users = spark.createDataFrame([(i, f"u{i}@x.org", f"U{i}", "TECH", datetime(2024, 1, 1, tzinfo=UTC))
+                                   for i in (6, 2, 5, 1, 4, 3)], USERS)
+    rows = search.paginate_users(users, page=1, size=2).collect()
+    assert [(r.position, r.id) for r in rows] == [(3, 3), (4, 4)]
+    assert {(r.total_rows, r.total_pages) for r in rows} == {(6, 3)}
