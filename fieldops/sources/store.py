@@ -74,7 +74,7 @@ class TableStore:
             last = self.latest_version(name)
             version = 0 if last is None else last + 1
         df.write.mode("overwrite").parquet(self.path(name, version))
-        self.spark.createDataFrame([(version,)], _COMMIT).coalesce(1).write.mode("overwrite").parquet(
+        self.spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("overwrite").parquet(
             self._marker(name, version))
         self._known.setdefault(name, set()).add(version)
         return version
