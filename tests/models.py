@@ -179,16 +179,16 @@ def update_jobs(jobs, commands, users):
     out, applied = {}, {}
     for c in sorted((c for c in commands if c["action"] == "update"), key=lambda c: c["seq"]):
         a = actors.get((c["actor_email"] or "").lower())
+        tech = least if c["assignment_mode"] == "AUTO" else c["technician_id"]
         if a is None or a["role"] not in ("ADMIN", "DISPATCHER"):
-            out[c["seq"]] = ("forbidden", None)
+            out[c["seq"]] = ("forbidden", tech)
         elif _job_edit_invalid(c):
-            out[c["seq"]] = ("invalid", None)
+            out[c["seq"]] = ("invalid", tech)
         elif c["id"] is None or c["id"] not in known:
-            out[c["seq"]] = ("not_found", None)
+            out[c["seq"]] = ("not_found", tech)
         elif c["assignment_mode"] != "AUTO" and c["technician_id"] is not None and c["technician_id"] not in tech_ids:
-            out[c["seq"]] = ("unknown_technician", None)
+            out[c["seq"]] = ("unknown_technician", tech)
         else:
-            tech = least if c["assignment_mode"] == "AUTO" else c["technician_id"]
             out[c["seq"]] = (None, tech)
             desc = _java_trim(c["description"])
             applied[c["id"]] = {"title": _java_trim(c["title"]), "description": desc or None,
