@@ -1,5 +1,7 @@
 """Stored views and live per-technician metrics against DuckDB reference SQL."""
 
+import os
+
 import pytest
 
 from fieldops import jobs
@@ -15,9 +17,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_view_matches_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), duck(sf001), sql, tol=1e-9)
+def test_view_matches_sql(spark, data_root, scale, name, sql):
+    base = os.path.join(data_root, scale)
+    assert_same_rows(getattr(jobs, name)(spark, base), duck(base), sql, tol=1e-9)
 
 
 def test_daily_metrics_row_count_at_smallest_scale(spark, sf0001):
