@@ -17,9 +17,7 @@ from fieldops.sources.store import TableStore, delete_keys
 
 def publish(result: CommandResult, store: TableStore, decisions_name: str = "decisions") -> DataFrame:
     """Write the changed tables, the decisions and the rejected commands; return the decisions."""
-    for name, table in result.tables.items():
-        store.write(name, table)
-    store.write(decisions_name, result.decisions)
+    store.write_many({**result.tables, decisions_name: result.decisions})
     decisions = store.read(decisions_name)
     store.write("rejected", decisions.where(F.col("reason").isNotNull()))
     return decisions

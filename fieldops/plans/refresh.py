@@ -44,9 +44,11 @@ def refresh_analytics(jobs: DataFrame, store: TableStore, as_of: datetime | str
     fresh = views.daily_metrics_between(jobs, start, today, as_of)
     current = store.read("daily_metrics", DAILY_METRICS)
     covered = F.col("metric_date").between(F.lit(start), F.lit(today))
-    store.write("daily_metrics", replace_where(current, fresh, covered))
-    store.write("technician_load", views.technician_load(jobs, as_of))
-    store.write("geo_view", views.geo_view(jobs, as_of))
+    store.write_many({
+        "daily_metrics": replace_where(current, fresh, covered),
+        "technician_load": views.technician_load(jobs, as_of),
+        "geo_view": views.geo_view(jobs, as_of),
+    })
     return store.read("daily_metrics", DAILY_METRICS).where(covered)
 
 
@@ -100,12 +102,12 @@ def backfill_analytics(jobs: DataFrame, references: DataFrame, store: TableStore
     listed = jobs.join(references.select("reference").where(F.col("reference").isNotNull()).distinct(),
                        "reference", "left_semi")
     metrics = backfill_daily_metrics(listed)
-    store.write("daily_metrics", upsert(store.read("daily_metrics", DAILY_METRICS), metrics,
-                                        ["metric_date", "status"]))
-    store.write("technician_load", upsert(store.read("technician_load", TECHNICIAN_LOAD),
-                                          backfill_technician_load(listed, as_of), ["technician_id"]))
-    store.write("geo_view", upsert(store.read("geo_view", GEO_VIEW), views.geo_view(listed, as_of),
-                                   ["intervention_id"]))
+    store.write_many({
+        "daily_metrics": upsert(store.read("daily_metrics", DAILY_METRICS), metrics, ["metric_date", "status"]),
+        "technician_load": upsert(store.read("technician_load", TECHNICIAN_LOAD),
+                                  backfill_technician_load(listed, as_of), ["technician_id"]),
+        "geo_view": upsert(store.read("geo_view", GEO_VIEW), views.geo_view(listed, as_of), ["intervention_id"]),
+    })
     return metrics
 
 

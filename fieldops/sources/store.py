@@ -8,6 +8,9 @@ DataFrame compositions written as a new version.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,6 +30,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[str, set[int]] = {}
+        self._lock = threading.Lock()
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:09d}"
@@ -76,9 +80,18 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name, version))
         self.spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("overwrite").parquet(
             self._marker(name, version))
-        self._known.setdefault(name, set()).add(version)
+        with self._lock:
+            self._known.setdefault(name, set()).add(version)
         return version
 
+    def write_many(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write independent tables concurrently (one Spark job each) and commit them all."""
+        for name in tables:
+            self.versions(name)
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
 
 def upsert(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Insert or replace rows by key: rows of ``delta`` win over ``target`` rows with equal keys."""

@@ -21,6 +21,8 @@ the same merged rows changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
@@ -125,10 +127,14 @@ class IncrementalViews:
         self._overwrite_ranges(stage.read("merged", self.current_schema), f"{self.root}/current")
         if not self.views:
             return
-        self._apply_geo(pairs, stage)
         new, old = self._sides(pairs)
-        self._apply_daily(new, old, batch_id)
-        self._apply_load(new, old, batch_id)
+        # The three views are independent: run their (small) jobs concurrently.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            done = [pool.submit(self._apply_geo, pairs, stage),
+                    pool.submit(self._apply_daily, new, old, batch_id),
+                    pool.submit(self._apply_load, new, old, batch_id)]
+            for f in done:
+                f.result()
 
     def _apply_geo(self, pairs: DataFrame, stage: TableStore) -> None:
         if stage.latest_version("geo") is None:
