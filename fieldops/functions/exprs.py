@@ -165,6 +165,16 @@ def like_pattern(text: str) -> str:
     return "%" + "".join(out) + "%"
 
 
-def french_decimal(x: Column, fmt: str = "%.1f") -> Column:
-    """Format a double with Java's half-up formatting and a decimal comma."""
-    return F.translate(F.format_string(fmt, x), ".", ",")
+def tenths_text(tenths: Column, signed: bool = False, negative: Column | None = None) -> Column:
+    """Text of an exact number of tenths with one decimal and a decimal comma ("-6,3").
+
+    With ``signed`` a '+' is added to non-negative values; ``negative`` marks values that
+    rounded to zero from below, which print as "-0,0".
+    """
+    value = (tenths.cast("decimal(38,0)") / F.lit(10)).cast("decimal(38,1)")
+    text = F.translate(value.cast("string"), ".", ",")
+    if negative is not None:
+        text = F.when((tenths == 0) & negative, F.lit("-0,0")).otherwise(text)
+    if signed:
+        text = F.when(text.startswith("-"), text).otherwise(F.concat(F.lit("+"), text))
+    return text

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions.exprs import french_decimal, haversine_km, is_done, is_open, jround
+from fieldops.functions.exprs import half_up_div, haversine_km, is_done, is_open, jround, tenths_text
 from fieldops.functions.ranking import global_rank
 from fieldops.operators.dashboard import open_counts, technicians
 
@@ -248,14 +248,17 @@ def recommendation_report(recommendations: DataFrame) -> DataFrame:
         .otherwise("élevée")
     skill_band = F.when(F.col("skill_matches") >= 5, "élevée").when(F.col("skill_matches") >= 2, "moyenne") \
         .otherwise("à confirmer")
+    # Scores carry 3 decimals and distances 2, so their tenths are computed exactly.
+    score_tenths = F.round(F.col("overall_score") * F.lit(1000.0)).cast("long")
+    km_tenths = half_up_div(F.round(F.col("distance_km") * F.lit(100.0)).cast("long"), F.lit(10))
     base = F.concat(
         F.lit("Technicien recommandé: "), F.coalesce("full_name", F.lit("")), F.lit(". Score global "),
-        french_decimal(F.col("overall_score") * F.lit(100.0)), F.lit("%. Charge actuelle: "),
+        tenths_text(score_tenths), F.lit("%. Charge actuelle: "),
         F.col("open_count").cast("string"), F.lit(" intervention(s) ouverte(s)."),
     )
     distance = F.when(
         F.col("has_location") & F.col("distance_km").isNotNull(),
-        F.concat(F.lit(" Distance estimée: "), french_decimal(F.col("distance_km")), F.lit(" km.")),
+        F.concat(F.lit(" Distance estimée: "), tenths_text(km_tenths), F.lit(" km.")),
     ).otherwise(F.lit(""))
     history = F.when(
         F.col("has_tokens"),

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.exprs import (
-    french_decimal,
+    half_up_div,
+    tenths_text,
     job_reporting_day,
     jround,
     mean_seconds_2dp,
@@ -163,20 +164,32 @@ def daily_insights(jobs: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def insight_report(jobs: DataFrame, start=None, end=None) -> DataFrame:
-    """Per day, a French headline and three highlight sentences."""
+    """Per day, a French headline and three highlight sentences.
+
+    The one-decimal numbers are rounded half away from zero on their exact values (the trend as
+    a ratio of whole counts, the stored two-decimal rate and mean), then printed with a
+    decimal comma.
+    """
     frame = _daily_insight_frame(jobs, start, end)
     trend, direction, _ = trend_columns(F.col("total"), F.col("previous_total"))
-    rate = _stored_rate(F.col("_v"), F.col("_c"))
-    mean_c = mean_seconds_2dp(F.col("_sum_c"), F.col("_n_c")).cast("double")
+    t, p = F.col("total"), F.col("previous_total")
+    trend_tenths = F.when(p == 0, F.when(t > 0, F.lit(1000)).otherwise(F.lit(0))) \
+        .otherwise(half_up_div((t - p) * F.lit(1000), p))
+    v, c = F.col("_v"), F.col("_c")
+    ratio = F.when(v > 0, ratio_2dp(v, v + F.coalesce(c, F.lit(0))))
+    rate_hundredths = F.coalesce((ratio * F.lit(100)).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    rate_tenths = half_up_div(F.least(F.greatest(rate_hundredths, F.lit(0)), F.lit(10000)), F.lit(10))
+    mean_c = mean_seconds_2dp(F.col("_sum_c"), F.col("_n_c"))
+    hours_tenths = half_up_div((mean_c * F.lit(100)).cast("decimal(38,0)"), F.lit(36000))
     headline = F.when(direction == "UP", HEADLINES["UP"]).when(direction == "DOWN", HEADLINES["DOWN"]) \
         .otherwise(HEADLINES["FLAT"])
     duration = F.when(
         mean_c.isNull() | (mean_c <= 0), F.lit("Durée moyenne de résolution: N/A")
-    ).otherwise(F.concat(F.lit("Durée moyenne de résolution: "), french_decimal(mean_c / F.lit(3600.0)), F.lit(" h")))
+    ).otherwise(F.concat(F.lit("Durée moyenne de résolution: "), tenths_text(hours_tenths), F.lit(" h")))
     highlights = F.array(
-        F.concat(F.lit("Total interventions: "), F.col("total").cast("string"), F.lit(" ("),
-                 french_decimal(trend, "%+.1f"), F.lit("% vs veille)")),
-        F.concat(F.lit("Taux de validation: "), french_decimal(rate), F.lit("%")),
+        F.concat(F.lit("Total interventions: "), t.cast("string"), F.lit(" ("),
+                 tenths_text(trend_tenths, signed=True, negative=trend < 0), F.lit("% vs veille)")),
+        F.concat(F.lit("Taux de validation: "), tenths_text(rate_tenths), F.lit("%")),
         duration,
     )
     return frame.select("metric_date", headline.alias("headline"), highlights.alias("highlights"))

@@ -174,3 +174,24 @@ def test_paginate_users_example(spark):
     rows = search.paginate_users(users, page=1, size=2).collect()
     assert [(r.position, r.id) for r in rows] == [(3, 3), (4, 4)]
     assert {(r.total_rows, r.total_pages) for r in rows} == {(6, 3)}
+
+
+def test_insight_texts_round_exact_values(spark):
+    from fieldops.functions.exprs import tenths_text
+    vals = spark.createDataFrame([(-63, True), (123, False), (0, True), (0, False), (1000, False)],
+                                 "t long, neg boolean")
+    got = [r.x for r in vals.select(tenths_text(F.col("t"), signed=True, negative=F.col("neg")).alias("x")).collect()]
+    assert got == ["-6,3", "+12,3", "-0,0", "+0,0", "+100,0"]
+
+
+def test_insight_rate_and_duration_texts(spark):
+    # 7 validated and 13 completed give a stored ratio of 35.00; durations of 2 h 15 min.
+    planned = datetime(2024, 2, 29, 8, tzinfo=UTC)
+    rows = [job(i, planned, "VALIDATED") for i in range(7)]
+    rows += [job(100 + i, planned, "COMPLETED", started=planned, completed=planned + timedelta(minutes=135))
+             for i in range(13)]
+    out = timeseries.insight_report(spark.createDataFrame(rows, INTERVENTIONS), END, END).collect()[0]
+    assert out.highlights[1] == "Taux de validation: 35,0%"
+    assert out.highlights[2] == "Durée moyenne de résolution: 2,3 h"
+    assert out.highlights[0] == "Total interventions: 20 (+100,0% vs veille)"
+    assert out.headline == "La charge augmente aujourd'hui"
