@@ -145,9 +145,13 @@ def start_latest_state(spark: SparkSession, source: str, root: str, as_of=None,
 
 def start_analytics_views(spark: SparkSession, source: str, root: str, as_of=None, trigger: str | None = None,
                           available_now: bool = False, max_files_per_trigger: int | None = None,
-                          range_size: int = DEFAULT_RANGE_SIZE) -> StreamingQuery:
-    """Keep the current table and the three dashboard views below ``root``."""
-    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, range_size)
+                          range_size: int = DEFAULT_RANGE_SIZE, clock=None) -> StreamingQuery:
+    """Keep the current table and the three dashboard views below ``root``.
+
+    ``as_of`` fixes "today" for completions; pass ``clock`` (e.g. a function returning the
+    current time) for a long-running stream so that completions today follow the date.
+    """
+    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, range_size, clock=clock)
     stream = newest_state_stream(change_stream(spark, source, max_files_per_trigger), as_of)
     return _start(stream, incremental_handler(state), f"{root}/checkpoint", trigger, available_now)
 

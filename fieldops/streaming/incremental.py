@@ -49,11 +49,13 @@ class IncrementalViews:
     ``stage/`` (per batch) and a versioned ``store/`` of the running sums."""
 
     def __init__(self, spark: SparkSession, root: str, current_schema: StructType, as_of=None,
-                 range_size: int = DEFAULT_RANGE_SIZE, views: bool = True):
+                 range_size: int = DEFAULT_RANGE_SIZE, views: bool = True, clock=None):
         self.spark = spark
         self.views = views
         self.root = root.rstrip("/")
         self.as_of = to_instant(as_of)
+        # ``clock`` (a callable returning the current time) moves "today" between batches.
+        self.clock = clock
         self.range_size = range_size
         self.current_schema = StructType(list(current_schema.fields) + [StructField("id_range", LongType())])
         self.geo_schema = StructType(list(GEO_VIEW.fields) + [StructField("id_range", LongType())])
@@ -107,6 +109,8 @@ class IncrementalViews:
     # -- one micro-batch ------------------------------------------------------------------------
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
+        if self.clock is not None:
+            self.as_of = to_instant(self.clock())
         stage = TableStore(self.spark, f"{self.root}/stage/b{batch_id:09d}")
         if stage.latest_version("pairs") is None:
             changed = with_range(changed.select(*EVENT_COLUMNS), self.range_size).persist()
@@ -211,6 +215,14 @@ class IncrementalViews:
 
     def _apply_load(self, new: DataFrame, old: DataFrame, batch_id: int) -> None:
         measures = ["jobs", "open_count", "completed_today", "sum_secs", "timed"]
+        state = self._previous("load_state", LOAD_STATE, batch_id)
+        today = self.as_of.date()
+        stored_days = [r.for_day for r in state.select("for_day").distinct().collect()]
+        if stored_days and stored_days != [today]:
+            # The date moved on: "completed today" of every technician changes, so the load
+            # sums are rebuilt once from the current table.
+            self.store.write("load_state", self._load_from_current(), version=batch_id + 1)
+            return
 
         def signed(df, sign):
             s = F.lit(sign)
@@ -221,8 +233,7 @@ class IncrementalViews:
 
         delta = signed(new, 1).unionByName(signed(old, -1)).groupBy("technician_id").agg(
             *[F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in measures])
-        state = self._previous("load_state", LOAD_STATE, batch_id)
-        merged = self._merge_sums(state, delta, ["technician_id"], measures)
+        merged = self._merge_sums(state.drop("for_day"), delta, ["technician_id"], measures)
 
         def recompute(techs):
             cur = self.current().where(F.col("technician_id").isin(techs))
@@ -230,9 +241,18 @@ class IncrementalViews:
 
         maxima = self._new_maxima(merged, "technician_id", new.withColumnRenamed("tech", "technician_id"),
                                   old.withColumnRenamed("tech", "technician_id"), recompute)
-        out = merged.where(F.col("jobs") > 0).drop("_stored_last").join(maxima, "technician_id", "left")
+        out = merged.where(F.col("jobs") > 0).drop("_stored_last").join(maxima, "technician_id", "left") \
+            .withColumn("for_day", F.lit(today))
         self.store.write("load_state", out.select(*LOAD_STATE.fieldNames()), version=batch_id + 1)
 
+    def _load_from_current(self) -> DataFrame:
+        rows = self.current().select(*self._features(""))
+        return rows.where(F.col("tech").isNotNull()).groupBy(F.col("tech").alias("technician_id")).agg(
+            F.count(F.lit(1)).alias("jobs"), F.sum("open").alias("open_count"),
+            F.sum("today").alias("completed_today"), F.sum("secs").alias("sum_secs"), F.sum("timed").alias("timed"),
+            F.max("ets").alias("last_ts"),
+        ).withColumn("for_day", F.lit(self.as_of.date())).select(*LOAD_STATE.fieldNames())
+
     # -- published views ------------------------------------------------------------------------
 
     def daily_metrics(self) -> DataFrame:
@@ -271,4 +291,4 @@ DAILY_STATE = _schema(("metric_date", DateType()), ("status", StringType()), ("t
                       ("sum_secs", DecimalType(38, 0)), ("timed", LongType()), ("last_ts", TimestampType()))
 LOAD_STATE = _schema(("technician_id", LongType()), ("jobs", LongType()), ("open_count", LongType()),
                      ("completed_today", LongType()), ("sum_secs", DecimalType(38, 0)), ("timed", LongType()),
-                     ("last_ts", TimestampType()))
+                     ("last_ts", TimestampType()), ("for_day", DateType()))

@@ -72,3 +72,25 @@ def test_message_ingest_stream_equals_batch_decode(spark, data_root):
     assert _rows(got) == _rows(decoded)
     assert quarantine.count() > 0
     assert decoded.select("topic", "partition", "offset").distinct().count() == decoded.count()
+
+
+def test_completions_today_follow_the_date(spark, data_root):
+    from datetime import datetime, timezone
+
+    base = os.path.join(data_root, "odd")
+    events = Tables(spark, base).intervention_changes
+    work = tempfile.mkdtemp(prefix="fieldops-clock-")
+    src_dir = os.path.join(work, "log")
+    os.makedirs(src_dir)
+    staged = _split(os.path.join(base, "intervention_changes.parquet"), work, 2, seed=3)
+    root = os.path.join(work, "run")
+    day1 = datetime(2024, 2, 28, 12, tzinfo=timezone.utc)
+    day2 = datetime(2024, 2, 29, 23, 59, 59, tzinfo=timezone.utc)
+    for when, path in zip((day1, day2), staged):
+        os.rename(path, os.path.join(src_dir, os.path.basename(path)))
+        q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, range_size=100,
+                                            clock=lambda when=when: when)
+        streaming.run_to_end(q)
+    kept = streaming.views_at(spark, root)
+    current = changelog.stream_latest_state(events)
+    assert _rows(kept.technician_load()) == _rows(streaming.technician_load_of(current, day2))
