@@ -282,8 +282,9 @@ def worklist(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- record rules ------------------------------------------------------------------------------
 
 def validate_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failed field rules of every job create/update command."""
-    return quality.validate_interventions(Tables(spark, base_dir).job_commands)
+    """Failed field rules of every job create/update command; valid and rejected stored apart."""
+    checked = quality.validate_interventions(Tables(spark, base_dir).job_commands)
+    return batches.store_validation(checked, TableStore(spark, new_run_dir(spark, "validation")))
 
 
 def validate_users(spark: SparkSession, base_dir: str) -> DataFrame:

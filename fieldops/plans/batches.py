@@ -101,3 +101,12 @@ def command_batch(jobs: DataFrame, job_commands: DataFrame, status_commands: Dat
     all_decisions = store.read("decisions")
     store.write("rejected", all_decisions.where(F.col("reason").isNotNull()))
     return all_decisions
+
+
+def store_validation(checked: DataFrame, store: TableStore) -> DataFrame:
+    """Write valid and rejected commands apart; return both, read back."""
+    from fieldops.operators.quality import split_valid
+
+    valid, rejected = split_valid(checked)
+    store.write_many({"valid": valid, "rejected": rejected})
+    return store.read("valid").unionByName(store.read("rejected"))
