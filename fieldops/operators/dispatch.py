@@ -274,17 +274,15 @@ def recommendation_report(recommendations: DataFrame) -> DataFrame:
 
 # -- least-loaded assignment ------------------------------------------------------------------
 
-def assignment_slots(loads: DataFrame, jobs_to_assign: int | Column) -> DataFrame:
-    """Free slots (technician_id, level) that a greedy least-loaded loop would fill.
+def water_level(loads: DataFrame, jobs_to_assign: int) -> int | None:
+    """The highest load level a greedy least-loaded loop reaches when assigning ``jobs_to_assign``.
 
-    A technician at load ``o`` offers slots at levels o, o+1, ...; the loop always takes the
-    lowest (level, technician_id). Only levels up to the final water level ``L`` are needed, and
-    ``L`` follows from the load histogram: with C techs at or below load d and S their summed
-    load, the first histogram step able to absorb n jobs gives L = ceil((n + S) / C) - 1.
-    The histogram has one row per distinct load, at most about sqrt(2 * total open jobs) rows,
-    so its running sums are cheap even in one partition.
+    With C technicians at or below load d and S their summed load, the first step of the load
+    histogram able to absorb the jobs gives L = ceil((n + S) / C) - 1. The histogram has one
+    row per distinct load, at most about sqrt(2 * total open jobs) rows, so its running sums
+    are cheap even in one partition. Returns None when there is no technician.
     """
-    n = jobs_to_assign if isinstance(jobs_to_assign, Column) else F.lit(int(jobs_to_assign))
+    n = int(jobs_to_assign)
     hist = loads.groupBy("open_count").agg(F.count(F.lit(1)).alias("_c"), F.sum("open_count").alias("_s"))
     upto = Window.orderBy("open_count").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = hist.select(
@@ -293,17 +291,27 @@ def assignment_slots(loads: DataFrame, jobs_to_assign: int | Column) -> DataFram
         F.sum("_s").over(upto).alias("_cum_s"),
         F.lead("open_count").over(Window.orderBy("open_count")).alias("_next"),
     )
-    feasible = steps.where(
-        F.col("_next").isNull() | (F.col("_cum_c") * F.col("_next") - F.col("_cum_s") >= n)
-    )
-    first = feasible.agg(F.min_by(F.struct("_cum_c", "_cum_s"), F.col("open_count")).alias("_f"))
-    total = n.cast("long") + F.col("_f._cum_s") + F.col("_f._cum_c") - F.lit(1)
-    level_df = first.select(((total - F.pmod(total, F.col("_f._cum_c"))) / F.col("_f._cum_c") - 1).cast("long")
-                            .alias("_top"))
-    top = level_df.scalar()
+    feasible = steps.where(F.col("_next").isNull() | (F.col("_cum_c") * F.col("_next") - F.col("_cum_s") >= n))
+    first = feasible.orderBy("open_count").select("_cum_c", "_cum_s").first()
+    if first is None:
+        return None
+    c, s = int(first["_cum_c"]), int(first["_cum_s"])
+    return -(-(n + s) // c) - 1
+
+
+def assignment_slots(loads: DataFrame, jobs_to_assign: int) -> DataFrame:
+    """Free slots (technician_id, level) that a greedy least-loaded loop would fill.
+
+    A technician at load ``o`` offers slots at levels o, o+1, ...; the loop always takes the
+    lowest (level, technician_id). Only levels up to the final water level are generated, so
+    there are fewer than ``jobs_to_assign`` + (number of technicians) slots.
+    """
+    top = water_level(loads, jobs_to_assign)
+    if top is None:
+        return loads.select("technician_id", F.lit(None).cast("long").alias("level")).limit(0)
     return (
-        loads.where(F.col("open_count") <= top)
-        .select("technician_id", F.explode(F.sequence(F.col("open_count"), top)).alias("level"))
+        loads.where(F.col("open_count") <= F.lit(top))
+        .select("technician_id", F.explode(F.sequence(F.col("open_count"), F.lit(top).cast("long"))).alias("level"))
     )
 
 
@@ -314,7 +322,7 @@ def auto_assign(jobs: DataFrame, users: DataFrame) -> DataFrame:
     """
     batch = jobs.where(F.col("technician_id").isNull() & (F.col("status") == "SCHEDULED")).select("id")
     loads = open_counts(users, jobs)
-    n = batch.agg(F.count(F.lit(1))).scalar()
+    n = batch.count()
     slots = global_rank(assignment_slots(loads, n), ["level", "technician_id"], "_k")
     ranked = global_rank(batch, ["id"], "_k")
     assigned = ranked.join(slots, "_k", "left")

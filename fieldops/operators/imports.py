@@ -30,6 +30,19 @@ def _split_repeated(rows: DataFrame, key: str, reason: str) -> tuple[DataFrame,
             tagged.where(F.col("_n") > 1).drop("_n").withColumn("reason", F.lit(reason)))
 
 
+def resolve_technician_email(rows: DataFrame, users: DataFrame, email_col: str = "technician_email",
+                             out_col: str = "_tech_id") -> DataFrame:
+    """Add the id of the user whose email equals ``email_col`` exactly (case-sensitive), else null."""
+    emails = users.groupBy(F.col("email").alias("_email")).agg(F.min("id").alias(out_col))
+    return rows.join(emails, rows[email_col] == emails["_email"], "left").drop("_email")
+
+
+def restrict_to_references(jobs: DataFrame, references: DataFrame) -> DataFrame:
+    """Jobs whose reference equals one of the listed references exactly, case included."""
+    refs = references.select("reference").where(F.col("reference").isNotNull()).distinct()
+    return jobs.join(refs, "reference", "left_semi")
+
+
 def import_interventions(jobs: DataFrame, imports: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert imported jobs by lower(reference); returns (new jobs table, rejected rows).
 
@@ -37,9 +50,7 @@ def import_interventions(jobs: DataFrame, imports: DataFrame, users: DataFrame)
     import row, nulls included. The technician is the user whose email equals the given one
     exactly; unknown or null emails leave the job unassigned.
     """
-    emails = users.groupBy("email").agg(F.min("id").alias("_tech_id"))
-    rows = imports.withColumn("_key", F.lower("reference")) \
-        .join(emails, imports["technician_email"] == emails["email"], "left").drop("email")
+    rows = resolve_technician_email(imports.withColumn("_key", F.lower("reference")), users)
     unique, rejected = _split_repeated(rows, "_key", "repeated reference")
     current = jobs.withColumn("_key", F.lower("reference"))
     incoming = unique.select(

@@ -27,6 +27,7 @@ from fieldops.functions.exprs import (
     micros_between,
     ratio_2dp,
     sum_micros,
+    whole_seconds_between,
 )
 from fieldops.session import day_range, to_instant, ts
 
@@ -137,6 +138,16 @@ def geo_view(jobs: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     )
 
 
+def completion_durations(jobs: DataFrame) -> DataFrame:
+    """Each job's time from start to completion: fractional seconds and whole seconds
+    (truncated toward zero); null unless both times exist; negative values kept."""
+    return jobs.select(
+        "id",
+        (micros_between("started_at", "completed_at") / F.lit(1_000_000.0)).alias("completion_seconds"),
+        whole_seconds_between("started_at", "completed_at").alias("completion_whole_seconds"),
+    )
+
+
 def activity_dates(jobs: DataFrame) -> DataFrame:
     """Each job's reporting day, latest activity and completion time in seconds."""
     return jobs.select(

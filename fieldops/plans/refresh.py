@@ -24,6 +24,7 @@ from fieldops.functions.exprs import (
     sum_micros,
 )
 from fieldops.operators import views
+from fieldops.operators.imports import restrict_to_references
 from fieldops.schemas import DAILY_METRICS, GEO_VIEW, TECHNICIAN_LOAD
 from fieldops.session import day_range, to_instant, ts
 from fieldops.sources.store import TableStore, replace_where, upsert
@@ -99,8 +100,7 @@ def backfill_analytics(jobs: DataFrame, references: DataFrame, store: TableStore
     metric rows.
     """
     as_of = to_instant(as_of)
-    listed = jobs.join(references.select("reference").where(F.col("reference").isNotNull()).distinct(),
-                       "reference", "left_semi")
+    listed = restrict_to_references(jobs, references)
     metrics = backfill_daily_metrics(listed)
     store.write_many({
         "daily_metrics": upsert(store.read("daily_metrics", DAILY_METRICS), metrics, ["metric_date", "status"]),
