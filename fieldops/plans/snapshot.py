@@ -5,7 +5,8 @@ technician's jobs (TECH). Instead of computing one dashboard per caller, the job
 global dashboard once and the per-technician dashboards for all technicians in one grouped
 pass, then joins each caller to the row of its scope. Output: one row per caller with the
 summary of the day, the day-over-day trend, validation and SLA insights, the next-day
-forecast, the open jobs in their load table and the number of map points they may see.
+forecast, the daily totals of the last 14 days, the open jobs in their load table and the
+number of map points they may see (capped like the map).
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from fieldops.operators import dashboard, search, timeseries
 from fieldops.session import DEFAULT_AS_OF, to_day
 
 SCOPE_ALL = -1  # scope key of the unscoped dashboard
+TREND_DAYS = 14  # days of job totals in the trend series, ending on the dashboard date
 
 
 def _day_stats(rows: DataFrame, keys: list[str], day: date) -> DataFrame:
@@ -90,7 +92,8 @@ def dashboard_snapshot(jobs: DataFrame, users: DataFrame, callers: DataFrame, da
                     lambda s: s["n"]).alias("_x"))
     e = timeseries._level_exprs(F.col("_x"))
     forecast = arrays.select(
-        "_scope", F.element_at(timeseries._forecast_steps(e["level"], e["last_observed"]), 1).alias("forecast_next_day"))
+        "_scope", F.element_at(timeseries._forecast_steps(e["level"], e["last_observed"]), 1).alias("forecast_next_day"),
+        F.slice("_x", timeseries.WINDOW_DAYS - TREND_DAYS + 1, TREND_DAYS).alias("trend_totals"))
     return (
         scope.join(stats, "_scope", "left").join(extras, "_scope", "left").join(forecast, "_scope", "left")
         .select(
@@ -102,6 +105,7 @@ def dashboard_snapshot(jobs: DataFrame, users: DataFrame, callers: DataFrame, da
             F.coalesce("validation_rate", F.lit(0.0)).alias("validation_rate"),
             F.coalesce("sla_assessment", F.lit(timeseries.SLA_LABELS[0])).alias("sla_assessment"),
             F.coalesce("forecast_next_day", F.lit(0)).alias("forecast_next_day"),
+            F.coalesce("trend_totals", F.array_repeat(F.lit(0).cast("long"), TREND_DAYS)).alias("trend_totals"),
             F.coalesce("open_jobs", F.lit(0)).alias("open_jobs"),
             F.coalesce("map_points", F.lit(0)).alias("map_points"),
         )
