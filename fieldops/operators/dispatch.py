@@ -117,7 +117,7 @@ REQUESTS_PER_CELL = 1_000
 PROFILES_PER_CELL = 1_000
 
 
-def pair_with_technicians(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None) -> DataFrame:
     """All (request, technician) candidates, the product the recommender is defined on.
 
     Both sides are counted, technicians are hashed into B blocks and requests into S salts;
@@ -125,7 +125,8 @@ def pair_with_technicians(requests: DataFrame, profiles: DataFrame) -> DataFrame
     meet in an equi-join on (block, salt). Every grid cell holds at most about
     ``REQUESTS_PER_CELL`` x ``PROFILES_PER_CELL`` pairs, spread over B x S tasks.
     """
-    blocks = max(1, -(-profiles.count() // PROFILES_PER_CELL))
+    n_profiles = profiles.count() if profile_count is None else profile_count
+    blocks = max(1, -(-n_profiles // PROFILES_PER_CELL))
     salts = max(1, -(-requests.count() // REQUESTS_PER_CELL))
     req = requests.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)).cast("int")) \
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -158,7 +159,8 @@ def _request_features(requests: DataFrame) -> DataFrame:
 def candidate_features(requests: DataFrame, users: DataFrame, jobs: DataFrame,
                        load: DataFrame | None = None) -> DataFrame:
     """Per (request, technician): open count, distance in km and skill matches."""
-    pairs = pair_with_technicians(_request_features(requests), technician_profiles(users, jobs, load))
+    pairs = pair_with_technicians(_request_features(requests), technician_profiles(users, jobs, load),
+                                  technicians(users).count())
     km = F.when(
         F.col("has_location") & F.col("tech_lat").isNotNull() & F.col("tech_lon").isNotNull(),
         haversine_km(F.col("req_lat"), F.col("req_lon"), F.col("tech_lat"), F.col("tech_lon")),
