@@ -475,3 +475,21 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     callers = t.job_commands.select("actor_email").unionByName(t.status_commands.select("actor_email"))
     return snapshot.dashboard_snapshot(t.interventions, t.users, callers)
+
+
+# -- further read models -----------------------------------------------------------------------
+
+def completion_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each job's start-to-completion time in fractional and whole seconds."""
+    return views.completion_durations(Tables(spark, base_dir).interventions)
+
+
+def paginate_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First page of 20 users in id order, public columns only."""
+    return search.paginate_users(Tables(spark, base_dir).users)
+
+
+def technician_map_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounding box of each technician's located jobs, to frame a technician's own map."""
+    jobs_df = Tables(spark, base_dir).interventions
+    return dashboard.map_bounds(jobs_df.where(jobs_df.technician_id.isNotNull()), by="technician_id")

@@ -218,11 +218,11 @@ def mask_coordinates(points: DataFrame, role: str = "DISPATCHER", id_col: str =
     return points.withColumn("latitude", lat).withColumn("longitude", lon)
 
 
-def map_bounds(jobs: DataFrame) -> DataFrame:
-    """Bounding box and count of located jobs per stored status."""
+def map_bounds(jobs: DataFrame, by: str = "status") -> DataFrame:
+    """Bounding box and count of located jobs per value of ``by`` (stored status by default)."""
     return (
         jobs.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .groupBy("status")
+        .groupBy(by)
         .agg(
             F.min("latitude").alias("min_latitude"),
             F.max("latitude").alias("max_latitude"),
@@ -399,3 +399,10 @@ DAILY_SUMMARY_SQL = DAILY_SUMMARY_SQL.replace("{metrics}", views.DAILY_METRICS_S
 STATUS_DISTRIBUTION_SQL = STATUS_DISTRIBUTION_SQL.replace("{summary}", DAILY_SUMMARY_SQL)
 TECHNICIAN_LOAD_REPORT_SQL = TECHNICIAN_LOAD_REPORT_SQL.replace("{load}", views.TECHNICIAN_LOAD_SQL)
 TOP_TECHNICIANS_SQL = TOP_TECHNICIANS_SQL.replace("{report}", TECHNICIAN_LOAD_REPORT_SQL)
+
+TECHNICIAN_MAP_BOUNDS_SQL = """
+SELECT technician_id, min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude, count(*) AS located_count
+FROM interventions WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND technician_id IS NOT NULL
+GROUP BY technician_id
+"""

@@ -205,3 +205,10 @@ SELECT id,
        CASE WHEN assignment_mode = 'AUTO' THEN 'Auto' ELSE 'Manuelle' END AS mode_label
 FROM interventions
 """
+
+PAGINATE_USERS_SQL = """
+WITH o AS (SELECT id, email, full_name, role, created_at, row_number() OVER (ORDER BY id) AS position FROM users)
+SELECT position, id, email, full_name, role, created_at, (SELECT count(*) FROM users) AS total_rows,
+       CAST(ceil((SELECT count(*) FROM users) / 20.0) AS BIGINT) AS total_pages
+FROM o WHERE position BETWEEN 1 AND 20
+"""

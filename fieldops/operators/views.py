@@ -281,3 +281,9 @@ SELECT g.technician_id, g.metric_date, g.status, g.total_count, g.mean_s AS avg_
        d.last_activity AS last_refreshed_at
 FROM g JOIN d USING (technician_id, metric_date)
 """
+
+COMPLETION_DURATIONS_SQL = """
+SELECT id, (epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0 AS completion_seconds,
+       CAST(trunc((epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0) AS BIGINT) AS completion_whole_seconds
+FROM interventions
+"""

@@ -2,48 +2,65 @@
 
 Two record shapes arrive: flat rows (the job fields plus ``op``/``__op`` and
 ``source_ts_ms``/``__source_ts_ms``) and envelopes ``{before, after, op, source{ts_ms}}``.
-Both are parsed with one declared schema by ``from_json`` (no inference); times are read as
-text first because they come as ISO-8601 strings or epoch milliseconds. Records that are not
-JSON objects, or whose id is missing or not an integer, go to quarantine with a reason.
-The same functions serve a batch table and a stream.
+Each value is parsed once into a VARIANT, which keeps the JSON type of every field, so a
+field of the wrong type (a number where text is expected, text where a number is expected,
+a fraction where an integer is expected) becomes null instead of being coerced. Times come
+as ISO-8601 text or as epoch milliseconds. Records that are not JSON objects, or whose id is
+missing or not an integer, go to quarantine with a reason. The same functions serve a batch
+table and a stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 ENVELOPE_TOPIC = "ops.raw.interventions"
 
-_TIME_FIELDS = ["planned_at", "started_at", "completed_at", "validated_at", "created_at", "updated_at"]
+# Job fields of a change record and how each is typed.
+TEXT_FIELDS = ["reference", "title", "description", "status", "assignment_mode"]
+INTEGER_FIELDS = ["id", "technician_id"]
+NUMBER_FIELDS = ["latitude", "longitude"]
+TIME_FIELDS = ["planned_at", "started_at", "completed_at", "validated_at", "created_at", "updated_at"]
+JOB_FIELD_ORDER = ["id", "reference", "title", "description", "status", "assignment_mode", "planned_at",
+                   "started_at", "completed_at", "validated_at", "technician_id", "latitude", "longitude",
+                   "created_at", "updated_at"]
 
-_ROW = StructType([
-    StructField("id", LongType()), StructField("reference", StringType()), StructField("title", StringType()),
-    StructField("description", StringType()), StructField("status", StringType()),
-    StructField("assignment_mode", StringType()),
-    *[StructField(c, StringType()) for c in _TIME_FIELDS[:4]],
-    StructField("technician_id", LongType()), StructField("latitude", DoubleType()),
-    StructField("longitude", DoubleType()),
-    *[StructField(c, StringType()) for c in _TIME_FIELDS[4:]],
-])
+_INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
 
-MESSAGE_SCHEMA = StructType(list(_ROW.fields) + [
-    StructField("op", StringType()), StructField("__op", StringType()),
-    StructField("source_ts_ms", StringType()), StructField("__source_ts_ms", StringType()),
-    StructField("__deleted", StringType()),
-    StructField("before", _ROW), StructField("after", _ROW),
-    StructField("source", StructType([StructField("ts_ms", StringType()), StructField("table", StringType())])),
-])
 
-JOB_FIELD_ORDER = [f.name for f in _ROW.fields]
+def _field(v: Column, name: str) -> Column:
+    return F.variant_get(v, f"$.{name}", "variant")
+
+
+def _json_type(v: Column) -> Column:
+    return F.schema_of_variant(v)
+
+
+def text_of(v: Column) -> Column:
+    return F.when(_json_type(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def integer_of(v: Column) -> Column:
+    return F.when(_json_type(v).rlike(_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
+
+
+def number_of(v: Column) -> Column:
+    return F.when(_json_type(v).rlike(_NUMERIC), F.try_variant_get(v, "$", "double"))
 
 
 def parse_instant(text: Column) -> Column:
-    """An instant from ISO-8601 text or from epoch milliseconds given as digits."""
+    """An instant from ISO-8601 text, or from epoch milliseconds given as digits."""
     t = F.trim(text)
-    millis = F.when(t.rlike(r"^-?[0-9]+$"), F.timestamp_millis(t.try_cast("long")))
-    return F.coalesce(millis, F.when(~t.rlike(r"^-?[0-9]+$"), t.try_cast("timestamp")))
+    digits = t.rlike(r"^-?[0-9]+$")
+    return F.when(digits, F.timestamp_millis(t.try_cast("long"))).otherwise(t.try_cast("timestamp"))
+
+
+def instant_of(v: Column) -> Column:
+    """A time given as ISO-8601 text or as epoch milliseconds (a JSON integer)."""
+    return F.coalesce(F.when(_json_type(v).rlike(_INTEGRAL), F.timestamp_millis(F.try_variant_get(v, "$", "bigint"))),
+                      parse_instant(text_of(v)))
 
 
 def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,29 +70,41 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     (topic, partition, offset); duplicated content at other offsets stays separate.
     """
     live = messages.where(F.col("msg_value").isNotNull())
-    parsed = live.select(
+    v = F.try_parse_json("msg_value")
+    envelope = F.col("topic") == ENVELOPE_TOPIC
+    parsed = live.select("topic", "partition", "offset", v.alias("_v"))
+    op_env = text_of(_field(F.col("_v"), "op"))
+    row = F.when(envelope, F.when(op_env == "d", _field(F.col("_v"), "before"))
+                 .otherwise(_field(F.col("_v"), "after"))).otherwise(F.col("_v"))
+    op = F.when(envelope, op_env).otherwise(
+        F.coalesce(text_of(_field(F.col("_v"), "op")), text_of(_field(F.col("_v"), "__op"))))
+    source = F.when(envelope, _field(_field(F.col("_v"), "source"), "ts_ms")).otherwise(
+        F.coalesce(_field(F.col("_v"), "source_ts_ms"), _field(F.col("_v"), "__source_ts_ms")))
+    shaped = parsed.select(
         "topic", "partition", "offset",
-        F.json_object_keys("msg_value").isNotNull().alias("_is_object"),
-        F.from_json("msg_value", MESSAGE_SCHEMA).alias("m"),
+        _json_type(F.col("_v")).startswith("OBJECT").alias("_is_object"),
+        row.alias("_row"), op.alias("op"), source.alias("_src"),
     )
-    envelope = F.col("topic") == ENVELOPE_TOPIC
-    env_op = F.col("m.op")
-    row = F.when(envelope, F.when(env_op == "d", F.col("m.before")).otherwise(F.col("m.after"))).otherwise(
-        F.struct(*[F.col(f"m.{c}").alias(c) for c in JOB_FIELD_ORDER]))
-    op = F.when(envelope, env_op).otherwise(F.coalesce(F.col("m.op"), F.col("m.__op")))
-    src = F.when(envelope, F.col("m.source.ts_ms")).otherwise(
-        F.coalesce(F.col("m.source_ts_ms"), F.col("m.__source_ts_ms")))
-    shaped = parsed.select("topic", "partition", "offset", "_is_object", row.alias("r"), op.alias("op"),
-                           src.alias("_src"))
-    reason = F.when(~F.col("_is_object"), "not_a_json_object").when(F.col("r.id").isNull(), "missing_or_bad_id")
-    shaped = shaped.withColumn("reason", reason)
-    decoded = shaped.where(F.col("reason").isNull()).select(
+
+    def typed(name: str) -> Column:
+        x = _field(F.col("_row"), name)
+        if name in TEXT_FIELDS:
+            return text_of(x)
+        if name in INTEGER_FIELDS:
+            return integer_of(x)
+        if name in NUMBER_FIELDS:
+            return number_of(x)
+        return instant_of(x)
+
+    with_id = shaped.withColumn("id", typed("id"))
+    reason = F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), "not_a_json_object")         .when(F.col("id").isNull(), "missing_or_bad_id")
+    judged = with_id.withColumn("reason", reason)
+    decoded = judged.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset",
-        *[parse_instant(F.col(f"r.{c}")).alias(c) if c in _TIME_FIELDS else F.col(f"r.{c}").alias(c)
-          for c in JOB_FIELD_ORDER],
-        "op", parse_instant(F.col("_src")).alias("source_ts_ms"),
+        *[F.col("id") if c == "id" else typed(c).alias(c) for c in JOB_FIELD_ORDER],
+        F.col("op"), instant_of(F.col("_src")).alias("source_ts_ms"),
     )
-    quarantine = shaped.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    quarantine = judged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     return decoded, quarantine
 
 

@@ -9,6 +9,7 @@ from fieldops.operators import dashboard, timeseries
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    ("technician_map_bounds", dashboard.TECHNICIAN_MAP_BOUNDS_SQL),
     ("status_trends", dashboard.STATUS_TRENDS_SQL),
     ("technician_status_trends", dashboard.TECHNICIAN_STATUS_TRENDS_SQL),
     ("daily_totals", dashboard.DAILY_TOTALS_SQL),

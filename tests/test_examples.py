@@ -195,3 +195,39 @@ def test_insight_rate_and_duration_texts(spark):
     assert out.highlights[2] == "Durée moyenne de résolution: 2,3 h"
     assert out.highlights[0] == "Total interventions: 20 (+100,0% vs veille)"
     assert out.headline == "La charge augmente aujourd'hui"
+
+
+def test_decode_messages_rules(spark):
+    from fieldops.schemas import CHANGE_MESSAGES
+    from fieldops.sources.messages import decode_messages
+
+    # Broker records made up for the test: flat and enveloped shapes, bad and odd values.
+    ts = datetime(2024, 2, 1, tzinfo=UTC)
+    flat = "ops.public.interventions"
+    env = "ops.raw.interventions"
+    msgs = [
+        (flat, 0, 1, "{}", '{"id": 1, "title": "A", "planned_at": "2024-02-01T10:00:00.000Z", '
+                           '"op": "c", "source_ts_ms": "2024-02-01T10:00:00Z"}', ts),
+        (flat, 0, 2, "{}", '{"id": 1, "title": 7, "planned_at": 1706781600000, "latitude": "43.6", '
+                           '"longitude": 1.5, "__op": "u", "__source_ts_ms": 1706781600000}', ts),
+        (env, 0, 3, "{}", '{"before": {"id": 2, "status": "SCHEDULED"}, "after": null, "op": "d", '
+                          '"source": {"ts_ms": 1706781600000}}', ts),
+        (env, 0, 4, "{}", '{"before": null, "after": {"id": 3, "technician_id": 4.5}, "op": "c", '
+                          '"source": {"ts_ms": 1706781600000}}', ts),
+        (flat, 0, 5, "{}", None, ts),
+        (flat, 0, 6, "{}", '[1, 2]', ts),
+        (flat, 0, 7, "{}", '{"id": "8"}', ts),
+        (flat, 0, 8, "{}", '{"id": 9.5}', ts),
+        (flat, 0, 9, "{}", '{"id": 10, "title": "trunc', ts),
+    ]
+    decoded, quarantine = decode_messages(spark.createDataFrame(msgs, CHANGE_MESSAGES))
+    rows = {r.offset: r for r in decoded.collect()}
+    assert set(rows) == {1, 2, 3, 4}
+    assert rows[1].planned_at == rows[2].planned_at == datetime(2024, 2, 1, 10)
+    assert rows[2].title is None and rows[2].latitude is None and rows[2].longitude == 1.5
+    assert (rows[2].op, rows[2].source_ts_ms) == ("u", datetime(2024, 2, 1, 10))
+    assert (rows[3].id, rows[3].status, rows[3].op) == (2, "SCHEDULED", "d")
+    assert (rows[4].id, rows[4].technician_id) == (3, None)
+    reasons = {r.offset: r.reason for r in quarantine.collect()}
+    assert reasons == {6: "not_a_json_object", 7: "missing_or_bad_id", 8: "missing_or_bad_id",
+                       9: "not_a_json_object"}

@@ -9,6 +9,7 @@ from fieldops.operators import views
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    ("completion_durations", views.COMPLETION_DURATIONS_SQL),
     ("daily_metrics", views.DAILY_METRICS_SQL),
     ("technician_load", views.TECHNICIAN_LOAD_SQL),
     ("geo_view", views.GEO_VIEW_SQL),
