@@ -1,9 +1,11 @@
 """Numbering rows in one total order without funnelling them through a single task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to one partition. Instead the
-rows are range-partitioned on the order, sorted within each partition, and numbered locally;
-each partition then adds the number of rows in the partitions before it. The per-partition
-counts are one row per partition, so broadcasting them is bounded by the partition count.
+rows are range-partitioned on the order, sorted within each partition and tagged with their
+partition and local position. The tagged rows are checkpointed to the shared checkpoint folder,
+so the partition assignment is fixed once and every later read sees the same one (a range
+partitioning recomputed from unordered shuffle output could draw other bounds). The
+per-partition counts (one small row per partition) are then turned into offsets.
 """
 
 from __future__ import annotations
@@ -11,13 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldops.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def _offset_lookup(values: dict, part: Column, default=0) -> Column:
+    """A literal map from partition id to a value, applied to ``part``."""
+    if not values:
+        return F.lit(default)
+    pairs = [x for k, v in sorted(values.items()) for x in (F.lit(int(k)), F.lit(v))]
+    looked = F.element_at(F.create_map(*pairs), part)
+    return looked if default is None else F.coalesce(looked, F.lit(default))
+
+
 def global_rank(df: DataFrame, order: list[str | Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order on the rows."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *order)
@@ -25,15 +39,15 @@ def global_rank(df: DataFrame, order: list[str | Column], name: str = "rank",
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_off") + F.col("_pos") + F.lit(1))
-        .drop("_mid", "_part", "_pos", "_off")
-    )
+    counts = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = {}, 0
+    for part in sorted(counts):
+        offsets[part] = running
+        running += counts[part]
+    return tagged.withColumn(name, _offset_lookup(offsets, F.col("_part")) + F.col("_pos") + F.lit(1)) \
+        .drop("_mid", "_part", "_pos")
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
@@ -44,15 +58,21 @@ def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
     partitions, so no single task sees the whole table.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    parted = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    maxima = {r["_part"]: r["m"] for r in parted.groupBy("_part").agg(F.max(value).alias("m")).collect()}
+    before, running = {}, None
+    for part in sorted(maxima):
+        before[part] = running
+        m = maxima[part]
+        if m is not None and (running is None or m > running):
+            running = m
     local = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = parted.withColumn("_local_max", F.max(value).over(local))
-    part_max = parted.groupBy("_part").agg(F.max(value).alias("_pmax"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_max.select("_part", F.max("_pmax").over(earlier).alias("_before"))
+    known = {k: v for k, v in before.items() if v is not None}
+    earlier = _offset_lookup(known, F.col("_part"), default=None).cast(df.schema[value].dataType)
     return (
-        with_local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.greatest("_local_max", "_before"))
-        .drop("_part", "_local_max", "_before")
+        parted.withColumn("_local_max", F.max(value).over(local))
+        .withColumn(name, F.greatest("_local_max", earlier))
+        .drop("_part", "_local_max")
     )

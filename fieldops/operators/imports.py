@@ -116,7 +116,8 @@ def retain_newest(jobs: DataFrame, n: int = 100) -> tuple[DataFrame, DataFrame]:
     if n <= LARGE_TOP_N:
         kept = jobs.orderBy(*order).limit(n)
     else:
-        kept = global_rank(jobs, order, "_k").where(F.col("_k") <= n).drop("_k")
+        keys = global_rank(jobs.select("id", "created_at"), order, "_k").where(F.col("_k") <= n).select("id")
+        kept = jobs.join(keys, "id", "left_semi")
     deleted = jobs.select("id").join(kept.select("id"), "id", "left_anti")
     return kept.select(*JOB_COLUMNS), deleted
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.exprs import JAVA_TRIM_CHARS, like_pattern
+from fieldops.functions.joins import rows_for_keys
 from fieldops.schemas import JOB_COLUMNS
 from fieldops.session import to_instant, ts
 
@@ -75,7 +76,8 @@ def lookup_by_key(job_keys: DataFrame, email_keys: DataFrame, jobs: DataFrame, u
     ``job_keys`` has a ``id`` column; ``email_keys`` an ``email`` column.
     """
     ids = job_keys.select("id").where(F.col("id").isNotNull()).distinct()
-    found_jobs = ids.join(jobs.select("id", F.lit(True).alias("_hit")), "id", "left").select(
+    hits = rows_for_keys(jobs.select("id"), ids, ["id"]).withColumn("_hit", F.lit(True))
+    found_jobs = ids.join(hits, "id", "left").select(
         F.lit("job_id").alias("kind"), F.col("id").cast("string").alias("key"),
         F.coalesce("_hit", F.lit(False)).alias("found"), F.when(F.col("_hit"), F.col("id")).alias("id"),
     )

@@ -231,3 +231,13 @@ def test_decode_messages_rules(spark):
     reasons = {r.offset: r.reason for r in quarantine.collect()}
     assert reasons == {6: "not_a_json_object", 7: "missing_or_bad_id", 8: "missing_or_bad_id",
                        9: "not_a_json_object"}
+
+
+def test_retention_large_n_uses_the_same_order(spark, sf0001, monkeypatch):
+    from fieldops.operators import imports
+    from fieldops.sources.tables import Tables
+
+    jobs = Tables(spark, sf0001).interventions
+    small = sorted(r.id for r in imports.retain_newest(jobs, 57)[0].collect())
+    monkeypatch.setattr(imports, "LARGE_TOP_N", 10)
+    assert sorted(r.id for r in imports.retain_newest(jobs, 57)[0].collect()) == small
