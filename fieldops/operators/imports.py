@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldops.functions.joins import rows_for_keys
 from fieldops.functions.ranking import global_rank
 from fieldops.operators.quality import stored_coordinate
 from fieldops.schemas import JOB_COLUMNS
@@ -48,37 +49,32 @@ def import_interventions(jobs: DataFrame, imports: DataFrame, users: DataFrame)
 
     A matched job keeps its id, reference and created_at and takes every other column from the
     import row, nulls included. The technician is the user whose email equals the given one
-    exactly; unknown or null emails leave the job unassigned.
+    exactly; unknown or null emails leave the job unassigned. Only jobs whose key appears in
+    the import are joined to it; all other jobs pass through an anti-join on the (small) set
+    of import keys, so the jobs table is never shuffled as a whole.
     """
     rows = resolve_technician_email(imports.withColumn("_key", F.lower("reference")), users)
     unique, rejected = _split_repeated(rows, "_key", "repeated reference")
-    current = jobs.withColumn("_key", F.lower("reference"))
     incoming = unique.select(
-        "_key", F.col("reference").alias("_ref"), "title", "description", "status", "assignment_mode",
-        "planned_at", "started_at", "completed_at", "validated_at", F.col("_tech_id").alias("technician_id"),
+        "_key", F.col("reference").alias("_ref"), F.col("created_at").alias("_created"),
+        "title", "description", "status", "assignment_mode", "planned_at", "started_at", "completed_at",
+        "validated_at", F.col("_tech_id").alias("technician_id"),
         stored_coordinate("latitude").alias("latitude"), stored_coordinate("longitude").alias("longitude"),
-        F.col("created_at").alias("_created"), "updated_at", F.lit(True).alias("_in"),
+        "updated_at",
     )
-    inc = incoming.select("_key", "_ref", "_created", "_in",
-                          F.struct(*[c for c in JOB_COLUMNS if c not in ("id", "reference", "created_at")]).alias("_new"))
-    merged = current.join(inc, "_key", "full_outer")
+    keyed = jobs.withColumn("_key", F.lower("reference"))
+    matched = rows_for_keys(keyed, incoming, ["_key"]).select("_key", "id", "reference", "created_at")
+    updated = matched.join(incoming.drop("_ref", "_created"), "_key").select(*JOB_COLUMNS)
+    unchanged = keyed.join(incoming.select("_key"), "_key", "left_anti").select(*JOB_COLUMNS)
+    fresh_rows = incoming.join(matched.select("_key"), "_key", "left_anti")
     max_id = jobs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    fresh = global_rank(merged.where(F.col("id").isNull()).select("_key"), ["_key"], "_k") \
-        .select("_key", (max_id + F.col("_k")).cast("long").alias("_new_id"))
-    merged = merged.join(fresh, "_key", "left")
-    matched = F.col("_in").isNotNull()
-    cols = []
-    for c in JOB_COLUMNS:
-        if c == "id":
-            cols.append(F.coalesce(F.col("id"), F.col("_new_id")).alias("id"))
-        elif c == "reference":
-            cols.append(F.coalesce(F.col("reference"), F.col("_ref")).alias("reference"))
-        elif c == "created_at":
-            cols.append(F.when(F.col("id").isNull(), F.col("_created")).otherwise(F.col("created_at")).alias(c))
-        else:
-            cols.append(F.when(matched, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c))
+    ids = global_rank(fresh_rows.select("_key"), ["_key"], "_k").select(
+        "_key", (max_id + F.col("_k")).cast("long").alias("id"))
+    created = fresh_rows.join(ids, "_key").select(
+        *[F.col("_ref").alias(c) if c == "reference" else F.col("_created").alias(c) if c == "created_at"
+          else F.col(c) for c in JOB_COLUMNS])
     rejected_rows = rejected.select("reference", "technician_email", "reason")
-    return merged.select(*cols), rejected_rows
+    return unchanged.unionByName(updated).unionByName(created), rejected_rows
 
 
 def import_users(users: DataFrame, imports: DataFrame, policy: str = "update",

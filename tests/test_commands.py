@@ -118,3 +118,5 @@ def test_job_import_keeps_identity_and_takes_fields(spark, base):
         assert got.title == r["title"] and got.status == r["status"]
         assert got.technician_id == emails.get(r["technician_email"])
     assert rejected.count() == sum(1 for k in keys if keys.count(k) > 1)
+    new_keys = {k for k in keys if keys.count(k) == 1 and k not in jobs}
+    assert len(rows) == len(jobs) + len(new_keys)
