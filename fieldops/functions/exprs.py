@@ -39,11 +39,6 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     return F.unix_micros(col(end)) - F.unix_micros(col(start))
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Fractional seconds (microsecond resolution) from ``start`` to ``end``."""
-    return micros_between(start, end) / F.lit(1_000_000.0)
-
-
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
     return (micros_between(start, end) / F.lit(1_000_000)).cast("long")
@@ -126,11 +121,6 @@ def is_blank(c: str | Column) -> Column:
     return F.coalesce(java_trim(c) == F.lit(""), F.lit(True))
 
 
-def is_blank_unicode(c: str | Column) -> Column:
-    """Null, empty, or only white space (Unicode or control characters up to U+0020)."""
-    return F.coalesce(col(c).rlike(BLANK_PATTERN), F.lit(True))
-
-
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in km on a 6371 km sphere, rounded half up to 2 decimals."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -20,11 +20,6 @@ from fieldops.session import DEFAULT_AS_OF, day_range, to_day, to_instant, ts
 MAP_LIMIT = 500  # most markers one map request may return
 
 
-def default_range(days: int, end: date | None = None) -> tuple[date, date]:
-    end = end or DEFAULT_AS_OF.date()
-    return end - timedelta(days=days - 1), end
-
-
 def resolve_range(start, end, days: int, allow_reversed: bool = False) -> tuple[date, date]:
     """Inclusive (from, to) with a default of ``days`` days ending on the reference day."""
     d_end = to_day(end, DEFAULT_AS_OF.date())
@@ -130,7 +125,8 @@ def status_distribution(jobs: DataFrame, start=None, end=None, as_of=None) -> Da
     return stacked.select("metric_date", "_s.status", "_s.count", "day_total", "avg_completion_minutes")
 
 
-def _latest_dates(per_day: DataFrame, as_of: datetime, n: int = 14) -> DataFrame:
+def _latest_dates(per_day: DataFrame, n: int = 14) -> DataFrame:
+    """The ``n`` latest dates of a small per-day table (a top-n on aggregated rows)."""
     return per_day.orderBy(F.col("metric_date").desc()).limit(n)
 
 
@@ -143,7 +139,7 @@ def recent_daily_totals(jobs: DataFrame, as_of=None, n: int = 14) -> DataFrame:
         .groupBy(F.to_date("planned_at").alias("metric_date"))
         .agg(F.count(F.lit(1)).alias("total_count"))
     )
-    return _latest_dates(per_day, as_of, n).orderBy("metric_date")
+    return _latest_dates(per_day, n).orderBy("metric_date")
 
 
 def status_pivot(jobs: DataFrame, as_of=None, n: int = 14) -> DataFrame:
@@ -162,14 +158,7 @@ def status_pivot(jobs: DataFrame, as_of=None, n: int = 14) -> DataFrame:
         .groupBy("metric_date")
         .agg(*[F.count_if(F.col("_status") == s).alias(s.lower()) for s in STATUSES])
     )
-    return _latest_dates(per_day, as_of, n).orderBy("metric_date")
-
-
-def role_of(users: DataFrame) -> DataFrame:
-    """Users keyed by lower-cased email (one row per key, lowest id if keys repeat)."""
-    return users.groupBy(F.lower("email").alias("_email")).agg(
-        F.min_by(F.struct("id", "role"), F.col("id")).alias("_u")
-    ).select("_email", F.col("_u.id").alias("user_id"), F.col("_u.role").alias("user_role"))
+    return _latest_dates(per_day, n).orderBy("metric_date")
 
 
 def scoped_technician(users: DataFrame, email: str | None, role: str) -> DataFrame | None:
@@ -209,7 +198,7 @@ def _scope_rows(rows: DataFrame, scope: DataFrame) -> DataFrame:
     )
 
 
-def mask_coordinates(points: DataFrame, role: str = "DISPATCHER", id_col: str = "intervention_id") -> DataFrame:
+def mask_coordinates(points: DataFrame, role: str = "DISPATCHER") -> DataFrame:
     """Coarsen coordinates to 2 decimals (halves up) for DISPATCHER; exact for other roles."""
     if role == "DISPATCHER":
         lat, lon = jround("latitude", 2), jround("longitude", 2)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions.exprs import half_up_div, haversine_km, is_done, is_open, jround, tenths_text
+from fieldops.functions.exprs import half_up_div, haversine_km, is_done, jround, tenths_text
 from fieldops.functions.ranking import global_rank
 from fieldops.operators.dashboard import open_counts, technicians
 
@@ -343,7 +343,7 @@ def least_loaded_technician(loads: DataFrame) -> Column:
 __all__ = [
     "request_keywords", "last_known_location", "recent_history", "candidate_pairs", "candidate_distances",
     "skill_matches", "score_candidates", "recommend_technicians", "recommendation_report", "auto_assign",
-    "least_loaded_technician", "is_open",
+    "least_loaded_technician", "assignment_slots", "water_level",
 ]
 
 

@@ -4,7 +4,6 @@ Sources are always read with these schemas, never with inference.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -151,6 +150,6 @@ VIEWS = {
 }
 
 __all__ = [
-    "BooleanType", "COORD", "SECONDS_2DP", "RATIO_2DP", "STATUSES", "OPEN_STATUSES",
+    "COORD", "SECONDS_2DP", "RATIO_2DP", "STATUSES", "OPEN_STATUSES",
     "DONE_STATUSES", "MODES", "ROLES", "JOB_COLUMNS", "JOB_TIME_COLUMNS", "TABLES", "VIEWS",
 ]

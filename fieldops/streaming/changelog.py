@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from fieldops.functions.exprs import is_done, is_open, mean_seconds_2dp, whole_seconds_between
 from fieldops.operators.changelog import EVENT_COLUMNS, event_time, is_delete
 from fieldops.operators.views import status_counts_with_ratio
-from fieldops.schemas import CHANGE_EVENT, CHANGE_MESSAGES, DAILY_METRICS, GEO_VIEW, TECHNICIAN_LOAD
+from fieldops.schemas import CHANGE_EVENT, CHANGE_MESSAGES
 from fieldops.session import day_range, to_instant, ts, use_utc
 from fieldops.sources.messages import decode_messages
 from fieldops.streaming.incremental import DEFAULT_RANGE_SIZE, IncrementalViews
