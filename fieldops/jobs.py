@@ -9,12 +9,15 @@ DataFrame (nothing is collected). Jobs that keep state write below the cluster's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.operators import changelog, commands, dashboard, dispatch, imports, quality, search, timeseries, views
 from fieldops.plans import batches, refresh, snapshot
-from fieldops.schemas import DECODED_EVENT
+from fieldops.functions.exprs import unicode_strip
+from fieldops.schemas import CHANGE_EVENT, DECODED_EVENT
 from fieldops.session import new_run_dir
-from fieldops.sources.store import TableStore
+from fieldops.sources.messages import ENVELOPE_TOPIC, decode_messages
+from fieldops.sources.store import TableStore, upsert
 from fieldops.sources.tables import Tables
 from fieldops.streaming import changelog as streaming
 
@@ -493,3 +496,121 @@ def technician_map_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounding box of each technician's located jobs, to frame a technician's own map."""
     jobs_df = Tables(spark, base_dir).interventions
     return dashboard.map_bounds(jobs_df.where(jobs_df.technician_id.isNotNull()), by="technician_id")
+
+
+# -- sources, sinks and building blocks as runnable jobs ---------------------------------------
+
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The jobs table read with its declared schema, nulls kept."""
+    return Tables(spark, base_dir).interventions
+
+
+def cdc_decode_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every broker record (flat or enveloped JSON) decoded to typed change events."""
+    return decode_messages(Tables(spark, base_dir).change_messages)[0]
+
+
+def cdc_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change envelopes flattened to the new row (the old one for a delete), op and source time."""
+    messages = Tables(spark, base_dir).change_messages
+    return decode_messages(messages.where(messages.topic == ENVELOPE_TOPIC))[0]
+
+
+def cdc_live_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change events that are not deletes, with their event time."""
+    return changelog.cdc_live_events(Tables(spark, base_dir).intervention_changes)
+
+
+def cdc_stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log read as a stream from its beginning and landed as a table."""
+    root = new_run_dir(spark, "change-source")
+    source = streaming.change_stream(spark, _change_log_path(base_dir))
+    query = source.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint") \
+        .trigger(availableNow=True).start(f"{root}/events")
+    streaming.run_to_end(query)
+    return spark.read.schema(CHANGE_EVENT).parquet(f"{root}/events")
+
+
+def sink_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Technician load written twice to a store; the second write replaces the first."""
+    jobs_df = Tables(spark, base_dir).interventions
+    store = _store(spark, "sink-overwrite")
+    store.write("technician_load", views.technician_load(jobs_df, "2024-02-28T23:59:59Z"))
+    store.write("technician_load", views.technician_load(jobs_df))
+    return store.read("technician_load")
+
+
+def sink_replace_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily metrics of January stored, then the 14 refreshed days replaced; other days stay."""
+    jobs_df = Tables(spark, base_dir).interventions
+    store = _store(spark, "sink-replace")
+    store.write("daily_metrics", views.daily_metrics(jobs_df, "2024-01-31T23:59:59Z", history_days=31))
+    refresh.refresh_analytics(jobs_df, store)
+    return store.read("daily_metrics")
+
+
+def sink_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map points of the jobs table stored, then upserted by id with the points rebuilt from
+    the change log's newest images."""
+    t = Tables(spark, base_dir)
+    store = _store(spark, "sink-upsert")
+    store.write("geo_view", views.geo_view(t.interventions))
+    from_log = streaming.geo_view_of(changelog.stream_latest_state(t.intervention_changes))
+    store.write("geo_view", upsert(store.read("geo_view"), from_log, ["intervention_id"]))
+    return store.read("geo_view")
+
+
+def validation_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per planned day and status: count, and the validated share of finished jobs."""
+    return views.validation_ratio(Tables(spark, base_dir).interventions)
+
+
+def restrict_to_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs named, exactly, by the import file's references."""
+    t = Tables(spark, base_dir)
+    return imports.restrict_to_references(t.interventions, t.job_imports)
+
+
+def resolve_technician_email(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import rows with the id of the user whose email matches exactly."""
+    t = Tables(spark, base_dir)
+    return imports.resolve_technician_email(t.job_imports, t.users, out_col="technician_id") \
+        .select("reference", "technician_email", "technician_id")
+
+
+def reject_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User creation commands flagged when their email is taken, ignoring case."""
+    t = Tables(spark, base_dir)
+    creates = t.user_commands.where(F.col("action") == "create")
+    flagged = commands.reject_duplicate_keys(t.users, creates, F.col("email"), unicode_strip("email"))
+    return flagged.select("seq", "email", F.col("_duplicate").alias("duplicate"))
+
+
+def check_manual_assignee(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job create/update commands flagged when a manual assignee is not a technician."""
+    t = Tables(spark, base_dir)
+    edits = t.job_commands.where(F.col("action").isin("create", "update"))
+    return commands.check_manual_assignee(edits, t.users).select(
+        "seq", "action", "assignment_mode", "technician_id", F.col("_unknown_technician").alias("unknown_technician"))
+
+
+def stream_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily metrics over all current jobs, kept by the change-log stream."""
+    return _run_stream(spark, base_dir, "stream-daily", True).daily_metrics()
+
+
+def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The view stream stopped after the older half of the log and resumed for the rest.
+
+    Spark lands the log in two parts (by seq) below the run folder; the second run resumes
+    from the first run's checkpoint. The result equals one uninterrupted run.
+    """
+    root = new_run_dir(spark, "stream-resume")
+    log = Tables(spark, base_dir).intervention_changes
+    middle = log.agg(F.percentile_approx("seq", 0.5).alias("m")).first()["m"]
+    parts = [log.where(log.seq <= middle), log.where(log.seq > middle)]
+    for i, part in enumerate(parts):
+        part.write.mode("overwrite").parquet(f"{root}/log/part={i}")
+        streaming.run_to_end(streaming.start_analytics_views(spark, f"{root}/log", f"{root}/views",
+                                                             available_now=True))
+    return streaming.views_at(spark, f"{root}/views").daily_metrics()

@@ -34,6 +34,11 @@ def is_delete() -> Column:
     return F.coalesce(F.col("op") == "d", F.lit(False))
 
 
+def cdc_live_events(events: DataFrame, as_of=None) -> DataFrame:
+    """Change events that are not deletes (a null op counts as live), with their event time."""
+    return events.where(~is_delete()).withColumn("event_ts", event_time(as_of))
+
+
 def newest_images(events: DataFrame, as_of=None, keep_deletes: bool = False) -> DataFrame:
     """One row per id: its newest event by event_ts, source_ts_ms (nulls lowest), then seq.
 
@@ -172,3 +177,7 @@ FROM b
 WHERE (NOT in_table AND in_log AND NOT deleted) OR (in_table AND in_log AND deleted) OR (in_table AND NOT in_log)
    OR (in_table AND in_log AND NOT deleted AND len(cols) > 0)
 """
+
+CDC_LIVE_EVENTS_SQL = f"""
+SELECT *, {_EVENT_TS} AS event_ts FROM intervention_changes WHERE coalesce(op, '') <> 'd'
+"""

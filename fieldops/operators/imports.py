@@ -41,7 +41,7 @@ def resolve_technician_email(rows: DataFrame, users: DataFrame, email_col: str =
 def restrict_to_references(jobs: DataFrame, references: DataFrame) -> DataFrame:
     """Jobs whose reference equals one of the listed references exactly, case included."""
     refs = references.select("reference").where(F.col("reference").isNotNull()).distinct()
-    return jobs.join(refs, "reference", "left_semi")
+    return jobs.join(refs, "reference", "left_semi").select(*jobs.columns)
 
 
 def import_interventions(jobs: DataFrame, imports: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,3 +125,13 @@ SELECT id, reference, title, description, status, assignment_mode, planned_at, s
        validated_at, technician_id, latitude, longitude, created_at, updated_at
 FROM interventions ORDER BY created_at DESC, id DESC LIMIT 100
 """
+
+RESTRICT_TO_REFERENCES_SQL = """
+SELECT * FROM interventions WHERE reference IN (SELECT reference FROM job_imports WHERE reference IS NOT NULL)
+"""
+
+RESOLVE_TECHNICIAN_EMAIL_SQL = """
+SELECT i.reference, i.technician_email, (SELECT min(u.id) FROM users u WHERE u.email = i.technician_email)
+       AS technician_id
+FROM job_imports i
+"""

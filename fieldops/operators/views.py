@@ -60,6 +60,14 @@ def status_counts_with_ratio(grouped: DataFrame, day_keys: list[str], rounded: b
     return with_sums.withColumn("validation_ratio", F.when(F.col("status") == VALIDATED, ratio)).drop("_v", "_c")
 
 
+def validation_ratio(jobs: DataFrame) -> DataFrame:
+    """Per UTC planned day and status: job count, and on VALIDATED rows the share of finished
+    jobs that are validated (2 decimals), from per-status counts joined to their day."""
+    grouped = jobs.groupBy(F.to_date("planned_at").alias("metric_date"), "status").agg(
+        F.count(F.lit(1)).alias("total_count"))
+    return status_counts_with_ratio(grouped, ["metric_date"])
+
+
 def daily_metrics(jobs: DataFrame, as_of: datetime | str | None = None, history_days: int = 14) -> DataFrame:
     """Daily status metrics for the last ``history_days`` UTC days up to the day of ``as_of``."""
     as_of = to_instant(as_of)
@@ -287,3 +295,15 @@ SELECT id, (epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0 AS comple
        CAST(trunc((epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0) AS BIGINT) AS completion_whole_seconds
 FROM interventions
 """
+
+VALIDATION_RATIO_SQL = f"""
+WITH g AS (SELECT CAST(planned_at AT TIME ZONE 'UTC' AS DATE) AS metric_date, status, count(*) AS total_count
+           FROM interventions GROUP BY ALL),
+d AS (SELECT metric_date, coalesce(sum(total_count) FILTER (WHERE status = 'VALIDATED'), 0) AS v,
+             coalesce(sum(total_count) FILTER (WHERE status = 'COMPLETED'), 0) AS c FROM g GROUP BY metric_date)
+SELECT g.metric_date, g.status, g.total_count,
+       CASE WHEN g.status = 'VALIDATED' THEN {sql_ratio_2dp('d.v', '(d.v + d.c)')} END AS validation_ratio
+FROM g JOIN d USING (metric_date)
+"""
+
+SCAN_INTERVENTIONS_SQL = "SELECT * FROM interventions"

@@ -17,6 +17,7 @@ an older image simply loses to a newer one.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -163,9 +164,17 @@ def views_at(spark: SparkSession, root: str, as_of=None) -> IncrementalViews:
 
 def message_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded, quarantine = decode_messages(batch)
-        decoded.write.mode("overwrite").parquet(f"{root}/decoded/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        records = batch.persist()
+        decoded, quarantine = decode_messages(records)
+        # Both outputs of the batch are written concurrently; rewriting a batch folder on a
+        # replay replaces it, so resuming from the checkpoint adds no duplicates.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(lambda: decoded.write.mode("overwrite").parquet(f"{root}/decoded/batch={batch_id}")),
+                    pool.submit(lambda: quarantine.write.mode("overwrite").parquet(
+                        f"{root}/quarantine/batch={batch_id}"))]
+            for f in done:
+                f.result()
+        records.unpersist()
     return handle
 
 

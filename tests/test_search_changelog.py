@@ -9,6 +9,7 @@ from fieldops.operators import changelog, search
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    ("cdc_live_events", changelog.CDC_LIVE_EVENTS_SQL),
     ("paginate_users", search.PAGINATE_USERS_SQL),
     ("search_interventions", search.SEARCH_INTERVENTIONS_SQL),
     ("search_users", search.SEARCH_USERS_SQL),

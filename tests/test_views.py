@@ -9,6 +9,8 @@ from fieldops.operators import views
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    ("scan_table", views.SCAN_INTERVENTIONS_SQL),
+    ("validation_ratio", views.VALIDATION_RATIO_SQL),
     ("completion_durations", views.COMPLETION_DURATIONS_SQL),
     ("daily_metrics", views.DAILY_METRICS_SQL),
     ("technician_load", views.TECHNICIAN_LOAD_SQL),
