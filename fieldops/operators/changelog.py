@@ -22,12 +22,12 @@ COMPARED_COLUMNS = ["status", "technician_id", "planned_at", "started_at", "comp
 EVENT_COLUMNS = JOB_COLUMNS + ["source_ts_ms", "event_ts"]
 
 
-def event_time(as_of: datetime | str | None = None) -> Column:
-    """First non-null of source, updated, completed, started and created time, else as_of."""
-    return F.coalesce(
-        F.col("source_ts_ms"), F.col("updated_at"), F.col("completed_at"), F.col("started_at"),
-        F.col("created_at"), ts(to_instant(as_of)),
-    )
+def event_time(as_of: datetime | str | None = None, fallback: bool = True) -> Column:
+    """First non-null of source, updated, completed, started and created time, else as_of
+    (or null without ``fallback``)."""
+    times = [F.col("source_ts_ms"), F.col("updated_at"), F.col("completed_at"), F.col("started_at"),
+             F.col("created_at")]
+    return F.coalesce(*times, ts(to_instant(as_of))) if fallback else F.coalesce(*times)
 
 
 def is_delete() -> Column:
@@ -39,14 +39,15 @@ def cdc_live_events(events: DataFrame, as_of=None) -> DataFrame:
     return events.where(~is_delete()).withColumn("event_ts", event_time(as_of))
 
 
-def newest_images(events: DataFrame, as_of=None, keep_deletes: bool = False) -> DataFrame:
+def newest_images(events: DataFrame, as_of=None, keep_deletes: bool = False, fallback: bool = True) -> DataFrame:
     """One row per id: its newest event by event_ts, source_ts_ms (nulls lowest), then seq.
 
     With ``keep_deletes`` the delete events compete too and the result carries ``op``;
-    otherwise deletes are dropped first, so a deleted job keeps its last image.
+    otherwise deletes are dropped first, so a deleted job keeps its last image. Without
+    ``fallback`` an event with no time at all has a null event_ts and ranks lowest.
     """
     rows = events if keep_deletes else events.where(~is_delete())
-    rows = rows.withColumn("event_ts", event_time(as_of))
+    rows = rows.withColumn("event_ts", event_time(as_of, fallback))
     payload = F.struct(*[F.col(c) for c in EVENT_COLUMNS + ["op", "seq"]])
     order = F.struct("event_ts", "source_ts_ms", "seq")
     return rows.groupBy("id").agg(F.max_by(payload, order).alias("_e")).select("_e.*")
@@ -67,8 +68,12 @@ def _same(a: Column, b: Column) -> Column:
 
 
 def reconcile_change_log(jobs: DataFrame, events: DataFrame) -> DataFrame:
-    """Jobs where replaying the log disagrees with the table, and how."""
-    log = newest_images(events, keep_deletes=True).select(
+    """Jobs where replaying the log disagrees with the table, and how.
+
+    Events are ranked on their own times only: an event without any time (a delete carrying
+    only the id) ranks below the job's other images.
+    """
+    log = newest_images(events, keep_deletes=True, fallback=False).select(
         "id", is_delete().alias("_deleted"),
         *[F.col(c).alias(f"_log_{c}") for c in COMPARED_COLUMNS])
     table = jobs.select("id", F.lit(True).alias("_in_table"), *COMPARED_COLUMNS)
@@ -149,8 +154,15 @@ WHERE w.source_ts_ms IS NOT NULL AND w.source_ts_ms < w.seen - INTERVAL 5 SECOND
 """
 STREAM_LATE_EVENTS_SQL = STREAM_LATE_EVENTS_SQL.replace("{current}", f"SELECT id, seq FROM ({_NEWEST_LIVE}) WHERE rn = 1")
 
+_OWN_TS = "coalesce(source_ts_ms, updated_at, completed_at, started_at, created_at)"
+_NEWEST_OWN_TIMES = f"""
+SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_OWN_TS} DESC NULLS LAST, source_ts_ms DESC NULLS LAST,
+                                                  seq DESC) AS rn
+FROM intervention_changes
+"""
+
 RECONCILE_CHANGE_LOG_SQL = f"""
-WITH l AS (SELECT * FROM ({_NEWEST}) WHERE rn = 1),
+WITH l AS (SELECT * FROM ({_NEWEST_OWN_TIMES}) WHERE rn = 1),
 j AS (SELECT * FROM interventions),
 b AS (
   SELECT coalesce(j.id, l.id) AS id, j.id IS NOT NULL AS in_table, l.id IS NOT NULL AS in_log,
