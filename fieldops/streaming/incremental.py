@@ -132,6 +132,8 @@ class IncrementalViews:
         if not self.views:
             return
         new, old = self._sides(pairs)
+        # Both sides are read by all three views: keep them for the batch.
+        new, old = new.persist(), old.persist()
         # The three views are independent: run their (small) jobs concurrently.
         with ThreadPoolExecutor(max_workers=3) as pool:
             done = [pool.submit(self._apply_geo, pairs, stage),
@@ -139,6 +141,8 @@ class IncrementalViews:
                     pool.submit(self._apply_load, new, old, batch_id)]
             for f in done:
                 f.result()
+        new.unpersist()
+        old.unpersist()
 
     def _apply_geo(self, pairs: DataFrame, stage: TableStore) -> None:
         if stage.latest_version("geo") is None:
@@ -202,7 +206,7 @@ class IncrementalViews:
             .groupBy("day", "status").agg(*[F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in measures]) \
             .withColumnRenamed("day", "metric_date")
         state = self._previous("daily_state", DAILY_STATE, batch_id)
-        merged = self._merge_sums(state, delta, ["metric_date", "status"], measures)
+        merged = self._merge_sums(state, delta, ["metric_date", "status"], measures).persist()
 
         def recompute(days):
             cur = self.current().select(*self._features("")).where(F.col("day").isin(days))
@@ -212,6 +216,7 @@ class IncrementalViews:
                                   old.withColumnRenamed("day", "metric_date"), recompute)
         out = merged.where(F.col("total_count") > 0).drop("_stored_last").join(maxima, "metric_date", "left")
         self.store.write("daily_state", out.select(*DAILY_STATE.fieldNames()), version=batch_id + 1)
+        merged.unpersist()
 
     def _apply_load(self, new: DataFrame, old: DataFrame, batch_id: int) -> None:
         measures = ["jobs", "open_count", "completed_today", "sum_secs", "timed"]
@@ -233,7 +238,7 @@ class IncrementalViews:
 
         delta = signed(new, 1).unionByName(signed(old, -1)).groupBy("technician_id").agg(
             *[F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in measures])
-        merged = self._merge_sums(state.drop("for_day"), delta, ["technician_id"], measures)
+        merged = self._merge_sums(state.drop("for_day"), delta, ["technician_id"], measures).persist()
 
         def recompute(techs):
             cur = self.current().where(F.col("technician_id").isin(techs))
@@ -244,6 +249,7 @@ class IncrementalViews:
         out = merged.where(F.col("jobs") > 0).drop("_stored_last").join(maxima, "technician_id", "left") \
             .withColumn("for_day", F.lit(today))
         self.store.write("load_state", out.select(*LOAD_STATE.fieldNames()), version=batch_id + 1)
+        merged.unpersist()
 
     def _load_from_current(self) -> DataFrame:
         rows = self.current().select(*self._features(""))
