@@ -143,7 +143,9 @@ def test_search_interventions_like_wildcards_and_escape(spark):
     base = datetime(2024, 2, 1, tzinfo=UTC)
     jobs = spark.createDataFrame([job(1, base, title="Pompe 50% HS"), job(2, base, title="Pompe 50 HS"),
                                   job(3, base, title="a_b"), job(4, base, title="axb")], INTERVENTIONS)
-    ids = lambda text: sorted(r.id for r in search.search_interventions(jobs, text=text).collect())
+    def ids(text):
+        return sorted(r.id for r in search.search_interventions(jobs, text=text).collect())
+
     assert ids("50%") == [1, 2]
     assert ids("50\\%") == [1]
     assert ids("a_b") == [3, 4]

@@ -57,3 +57,37 @@ def test_forecast_matches_sequential_smoothing(spark, counts):
     level, preds = _smooth(counts)
     assert out[0].level == level
     assert [r.predicted_count for r in out] == preds
+
+
+STATUS_CHOICES = ["SCHEDULED", "IN_PROGRESS", "COMPLETED", "VALIDATED", "in_progress", None]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    jobs=st.lists(st.tuples(st.sampled_from(["SCHEDULED", "IN_PROGRESS", "COMPLETED", "VALIDATED"]),
+                            st.sampled_from([None, 3, 4])), min_size=1, max_size=4),
+    cmds=st.lists(st.tuples(st.integers(1, 5), st.sampled_from(STATUS_CHOICES),
+                            st.sampled_from(["a@x.org", "t3@x.org", "T4@x.org", "nobody@x.org"])),
+                  min_size=1, max_size=14),
+)
+def test_status_lifecycle_matches_sequential_model(spark, jobs, cmds):
+    from fieldops.operators import commands
+    from fieldops.schemas import INTERVENTIONS, STATUS_COMMANDS, USERS
+    from tests import models
+
+    t0 = datetime(2024, 2, 1, tzinfo=UTC)
+    users = [(1, "a@x.org", "Admin", "ADMIN", t0), (3, "t3@x.org", "T3", "TECH", t0), (4, "t4@x.org", "T4", "TECH", t0)]
+    job_rows = [(i + 1, f"R{i}", "t", None, status, "MANUAL", t0, None, None, None, tech, None, None, t0, t0)
+                for i, (status, tech) in enumerate(jobs)]
+    cmd_rows = [(seq, job_id, status, actor, t0 + timedelta(minutes=seq))
+                for seq, (job_id, status, actor) in enumerate(cmds)]
+    result = commands.apply_status_changes(spark.createDataFrame(job_rows, INTERVENTIONS),
+                                           spark.createDataFrame(cmd_rows, STATUS_COMMANDS),
+                                           spark.createDataFrame(users, USERS))
+    got = {r.seq: (r.reason, r.status) for r in result.decisions.collect()}
+    def as_dicts(rows, schema):
+        return [dict(zip(schema.fieldNames(), r)) for r in rows]
+
+    want, _ = models.status_changes(as_dicts(job_rows, INTERVENTIONS), as_dicts(cmd_rows, STATUS_COMMANDS),
+                                    as_dicts(users, USERS))
+    assert got == want
