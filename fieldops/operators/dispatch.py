@@ -83,6 +83,12 @@ def recent_history(jobs: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
     )
 
 
+def open_jobs_per_technician(jobs: DataFrame) -> DataFrame:
+    """Open (SCHEDULED or IN_PROGRESS) jobs per assigned technician id."""
+    return jobs.where(F.col("status").isin("SCHEDULED", "IN_PROGRESS") & F.col("technician_id").isNotNull()) \
+        .groupBy("technician_id").agg(F.count(F.lit(1)).alias("open_count"))
+
+
 def technician_profiles(users: DataFrame, jobs: DataFrame, load: DataFrame | None = None) -> DataFrame:
     """One row per TECH user: name, email, open jobs, last location and history texts.
 
@@ -90,7 +96,7 @@ def technician_profiles(users: DataFrame, jobs: DataFrame, load: DataFrame | Non
     """
     roster = technicians(users).select(F.col("id").alias("technician_id"), "full_name", "email")
     if load is None:
-        load = open_counts(users, jobs)
+        load = open_jobs_per_technician(jobs)
     loc = last_known_location(jobs).select(
         "technician_id", F.col("latitude").cast("double").alias("tech_lat"),
         F.col("longitude").cast("double").alias("tech_lon"),
@@ -138,7 +144,7 @@ def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_coun
 def candidate_pairs(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every request paired with every TECH user and their open-job count."""
     prof = technicians(users).select(F.col("id").alias("technician_id"), "full_name", "email") \
-        .join(open_counts(users, jobs), "technician_id", "left")
+        .join(open_jobs_per_technician(jobs), "technician_id", "left")
     return pair_with_technicians(requests.select("request_id"), prof).select(
         "request_id", "technician_id", "full_name", "email",
         F.coalesce("open_count", F.lit(0)).cast("long").alias("open_count"),
