@@ -47,3 +47,21 @@ def test_date_range_reaches_the_scan(spark, sf0001, name):
 def test_recent_history_limits_before_the_shuffle(spark, sf0001):
     text = plan_text(jobs.recent_history(spark, sf0001))
     assert "WindowGroupLimit" in text
+
+
+def simple_plan(df) -> list[str]:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue().splitlines()
+
+
+@pytest.mark.parametrize("name", READ_QUERIES)
+def test_only_aggregated_rows_meet_in_one_task(spark, sf0001, name):
+    """Whatever is moved to a single partition has been aggregated first (windows without a
+    partition key only ever run on limited or aggregated rows)."""
+    lines = simple_plan(getattr(jobs, name)(spark, sf0001))
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1].strip().lstrip(":+- ")
+            assert child.startswith(("HashAggregate", "SortAggregate", "ObjectHashAggregate")), (name, child)
