@@ -79,15 +79,21 @@ def daily_totals(jobs: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def daily_summary(jobs: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
-    """One summary row per day of the range, zero-filled, from the stored daily metrics.
-
-    Counts per lifecycle status and their total; the COMPLETED row's mean; the VALIDATED row's
-    stored ratio; the refresh time when the day has any metrics row.
-    """
+    """One summary row per day of the range, zero-filled, from the daily metrics of the jobs."""
     as_of = to_instant(as_of)
     d0, d1 = resolve_range(start, end, 14) if (start or end) else (
         as_of.date() - timedelta(days=13), as_of.date())
-    metrics = metrics_for_range(jobs, d0, d1, as_of)
+    return summary_from_metrics(metrics_for_range(jobs, d0, d1, as_of), d0, d1)
+
+
+def summary_from_metrics(metrics: DataFrame, start: date, end: date) -> DataFrame:
+    """One summary row per day of [start, end] from a (stored) daily metrics table.
+
+    Counts per lifecycle status and their total; the COMPLETED row's mean; the VALIDATED row's
+    stored ratio, passed through as stored; the refresh time when the day has any metrics row.
+    Days without metrics get zeros and nulls.
+    """
+    metrics = metrics.where(F.col("metric_date").between(F.lit(start), F.lit(end)))
     per_day = metrics.groupBy("metric_date").agg(
         *[F.sum(F.when(F.col("status") == s, F.col("total_count"))).alias(s.lower()) for s in STATUSES],
         F.max(F.when(F.col("status") == "COMPLETED", F.col("avg_completion_seconds"))).alias("avg_completion_seconds"),
@@ -96,7 +102,7 @@ def daily_summary(jobs: DataFrame, start=None, end=None, as_of=None) -> DataFram
     )
     counts = [F.coalesce(F.col(s.lower()), F.lit(0)).cast("long").alias(s.lower()) for s in STATUSES]
     total = sum((F.coalesce(F.col(s.lower()), F.lit(0)) for s in STATUSES[1:]), F.coalesce(F.col("scheduled"), F.lit(0)))
-    return calendar(jobs.sparkSession, d0, d1).join(per_day, "metric_date", "left").select(
+    return calendar(metrics.sparkSession, start, end).join(per_day, "metric_date", "left").select(
         "metric_date",
         *counts,
         total.cast("long").alias("total"),

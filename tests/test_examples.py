@@ -243,3 +243,20 @@ def test_retention_large_n_uses_the_same_order(spark, sf0001, monkeypatch):
     small = sorted(r.id for r in imports.retain_newest(jobs, 57)[0].collect())
     monkeypatch.setattr(imports, "LARGE_TOP_N", 10)
     assert sorted(r.id for r in imports.retain_newest(jobs, 57)[0].collect()) == small
+
+
+def test_summary_passes_the_stored_ratio_through(spark):
+    from fieldops.schemas import DAILY_METRICS
+
+    # Stored metrics made up for the test: 5 scheduled, 3 in progress, 7 completed (mean 540.5),
+    # 6 validated with a stored ratio of 87.5 (recomputing it would give 46.15).
+    day = date(2025, 10, 7)
+    at = datetime(2025, 10, 7, 23, 0, tzinfo=UTC)
+    metrics = spark.createDataFrame([
+        (day, "SCHEDULED", 5, None, None, at), (day, "IN_PROGRESS", 3, None, None, at),
+        (day, "COMPLETED", 7, Decimal("540.50"), None, at), (day, "VALIDATED", 6, None, Decimal("87.50"), at),
+    ], DAILY_METRICS)
+    rows = dashboard.summary_from_metrics(metrics, day, day + timedelta(days=1)).orderBy("metric_date").collect()
+    first, empty = rows
+    assert (first.total, first.avg_completion_seconds, first.validation_ratio) == (21, Decimal("540.50"), Decimal("87.50"))
+    assert (empty.total, empty.scheduled, empty.avg_completion_seconds, empty.last_refreshed_at) == (0, 0, None, None)
