@@ -228,14 +228,24 @@ def map_bounds(jobs: DataFrame, by: str = "status") -> DataFrame:
     )
 
 
-def technician_load_report(load: DataFrame, users: DataFrame) -> DataFrame:
-    """Load rows joined to their users, busiest first, then by name and id."""
-    return (
+def technician_load_report(load: DataFrame, users: DataFrame, email: str | None = None,
+                           role: str = "ADMIN") -> DataFrame:
+    """Load rows joined to their users, busiest first, then by name and id.
+
+    A TECH caller sees only their own row; a TECH email matching no user is an error (the
+    load table, unlike the map, is never shown unscoped to an unknown technician).
+    """
+    report = (
         load.join(users.select(F.col("id").alias("technician_id"), "full_name", "email"), "technician_id")
         .select("technician_id", "full_name", "email", "open_count", "completed_today",
                 "avg_completion_seconds", "last_refreshed_at")
-        .orderBy(F.col("open_count").desc(), F.col("full_name").asc(), F.col("technician_id").asc())
     )
+    scope = scoped_technician(users, email, role)
+    if scope is not None:
+        if scope.limit(1).count() == 0:
+            raise ValueError(f"no technician with email {email!r}")
+        report = report.join(scope, "technician_id", "left_semi")
+    return report.orderBy(F.col("open_count").desc(), F.col("full_name").asc(), F.col("technician_id").asc())
 
 
 def top_technicians(report: DataFrame, n: int = 8) -> DataFrame:

@@ -260,3 +260,18 @@ def test_summary_passes_the_stored_ratio_through(spark):
     first, empty = rows
     assert (first.total, first.avg_completion_seconds, first.validation_ratio) == (21, Decimal("540.50"), Decimal("87.50"))
     assert (empty.total, empty.scheduled, empty.avg_completion_seconds, empty.last_refreshed_at) == (0, 0, None, None)
+
+
+def test_load_report_scoped_to_a_technician(spark):
+    from fieldops.schemas import TECHNICIAN_LOAD
+
+    # Users and load rows made up for the test.
+    t0 = datetime(2024, 1, 1, tzinfo=UTC)
+    users = spark.createDataFrame([(1, "boss@x.org", "Boss", "ADMIN", t0), (7, "Tech7@x.org", "Seven", "TECH", t0),
+                                   (8, "t8@x.org", "Eight", "TECH", t0)], USERS)
+    load = spark.createDataFrame([(7, 2, 4, Decimal("600.00"), t0), (8, 5, 0, None, t0)], TECHNICIAN_LOAD)
+    assert [r.technician_id for r in dashboard.technician_load_report(load, users).collect()] == [8, 7]
+    mine = dashboard.technician_load_report(load, users, email="tech7@X.org", role="TECH").collect()
+    assert [(r.technician_id, r.open_count, r.completed_today) for r in mine] == [(7, 2, 4)]
+    with pytest.raises(ValueError):
+        dashboard.technician_load_report(load, users, email="ghost@x.org", role="TECH")
