@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import mixing, packing, token_files
+from fieldops.llm import line_dedup, mixing, packing, set_join, token_files
 from fieldops.session import new_run_dir
 
 
@@ -35,3 +35,13 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
     return packing.pack(_table(spark, base_dir, "documents"), _vocabulary("byte_bpe_50k.json"), end_id=0, with_ids=False)
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents with each line that is repeated or nearly repeated left in one place only."""
+    return line_dedup.dedup_lines(_table(spark, base_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the class of texts that share nearly all their three-word runs."""
+    return set_join.join_similar(_table(spark, base_dir, "documents"))
