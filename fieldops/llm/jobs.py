@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import line_dedup, mixing, packing, set_join, token_files
+from fieldops.llm import (
+    embedding_dedup, language, line_dedup, mixing, packing, page_text, quality, set_join, token_files, topk_search,
+)
 from fieldops.session import new_run_dir
 
 
@@ -45,3 +47,39 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the class of texts that share nearly all their three-word runs."""
     return set_join.join_similar(_table(spark, base_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with its number of near-duplicates and the one that stands for its group."""
+    return embedding_dedup.link_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches, among all vectors, of every vector whose id is divisible by 100."""
+    return topk_search.top_k(_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(_table(spark, base_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest is held out."""
+    docs = _table(spark, base_dir, "documents").withColumn("held_out", _id_remainder(4) == 2)
+    model = language.learn_languages(docs.where(~F.coalesce("held_out", F.lit(False))))
+    held_out = F.coalesce(_id_remainder(4) == 2, F.lit(False))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels; the rest is held out."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    model = quality.learn_quality(docs, _table(spark, base_dir, "labels").where(_id_remainder(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(_id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= quality.ACCEPT_FROM).cast("int").alias("predicted"))
+
+
+def _id_remainder(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
