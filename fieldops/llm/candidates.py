@@ -1,10 +1,10 @@
 """From buckets of similar items to classes of linked items, without writing out all pairs.
 
 Two items are candidates if a bucket holds both. Comparing all pairs of a bucket would grow with the
-square of a group of copies, so this goes in two steps. First each item is compared with the smallest
-and the largest one of its buckets; that joins nearly every group. Then pairs are compared that a
-bucket holds but that are in different classes still. Every candidate pair is thus compared or
-already connected, and the classes are those that all pairs would give.
+square of a group of copies. First each item is therefore compared with the smallest and the largest
+one of its buckets; that joins nearly every group. With ``features`` that rule out nearly all pairs
+that don't link, the pairs come next that a bucket holds but that are in different classes still.
+Every candidate pair is then compared or already connected, as if all had been compared.
 """
 
 from __future__ import annotations
@@ -17,16 +17,31 @@ from pyspark.sql import functions as F
 from fieldops.llm.graph import connected_components
 
 
-def linked_classes(members: DataFrame, features: DataFrame | None, near: Callable[[str, str], Column],
-                   verify: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+# Rows of a key and a few numbers that a join sends to every executor: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table marked for a broadcast join, unless it has more than ``most`` rows."""
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
+def linked_classes(members: DataFrame, features: DataFrame | None, near: Callable[[str, str], Column] | None,
+                   verify: Callable[[DataFrame], DataFrame], path: str, inline: tuple[str, ...] = (),
+                   near_inline: Callable[[str, str], Column] | None = None) -> DataFrame:
     """(node, component) of each node that a verified link joins to another.
 
+    Without ``features`` the second step is left out: a line, say, whose copies differ more from
+    both ends of their buckets than from each other can stay in several classes.
+
     ``members`` has a row (bucket, node) for each bucket of a node; ``features`` has one row for
     each node, with columns that ``near(a, b)`` compares under the prefixes ``a`` and ``b`` to rule
-    out pairs cheaply; ``verify`` takes pairs (a, b) and returns those that link. Intermediate
+    out pairs cheaply, and ``near_inline`` does so by the few columns ``inline`` while pairs are made;
+    ``verify`` takes pairs (a, b) and returns those that link. Intermediate
     tables go below ``path``.
     """
     spark = members.sparkSession
+    members = members.repartition("bucket")  # once for the minima and the join with them
     ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members.join(ends, "bucket").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
@@ -46,23 +61,24 @@ def linked_classes(members: DataFrame, features: DataFrame | None, near: Callabl
     stars = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
     links = verified(with_features(stars), "star")
     classes = connected_components(links)
+    if features is None:
+        return classes
 
     placed = shared.select("bucket", "node").distinct().join(classes, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
                                          F.count("*").alias("size")).where("c1 != c2 and size > 2").select("bucket")
     open_members = placed.join(mixed, "bucket")
-    if features is not None:
-        open_members = open_members.join(features, "node")
+    open_members = open_members.join(features.select("node", *inline), "node")
     open_members.write.parquet(f"{path}/open")
     open_members = spark.read.parquet(f"{path}/open")
     sides = [open_members.select("bucket", *[F.col(c).alias(side if c == "node" else f"{side}_{c}")
                                              for c in open_members.columns if c != "bucket"]) for side in "ab"]
     across = sides[0].join(sides[1], "bucket").where(
-        (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & near("a", "b"))
+        (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & near_inline("a", "b"))
     # Pairs with an end of their bucket have been compared already.
     rest = across.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = verified(rest, "rest")
+    more = verified(with_features(rest), "rest")
     if more.isEmpty():
         return classes
     return connected_components(links.unionByName(more))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.llm.candidates import linked_classes
+from fieldops.llm.candidates import linked_classes, sent_if_small
 from fieldops.session import new_run_dir
 
 SHINGLE_CHARS = 8
@@ -52,14 +52,16 @@ def _shingle_set(line: Column) -> Column:
 def similar_lines(docs: DataFrame, path: str) -> DataFrame:
     """(node, component) of the keys of lines that are linked to a different line."""
     def verify(pairs: DataFrame) -> DataFrame:
-        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        sets = lines(docs).join(keys, "key", "left_semi").dropDuplicates(["key"]).select("key", _shingle_set(F.col("line")).alias("set"))
-        both = pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("x")), "a").join(
-            sets.select(F.col("key").alias("b"), F.col("set").alias("y")), "b")
+        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(f"{path}/keys")
+        keys = sent_if_small(docs.sparkSession.read.parquet(f"{path}/keys"))
+        texts = lines(docs).join(keys, "key", "left_semi").select("key", "line").distinct()
+        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a").join(
+            texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
+        sets = both.select("a", "b", _shingle_set(F.col("x")).alias("x"), _shingle_set(F.col("y")).alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        return both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common))
+        return sets.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common))
 
-    return linked_classes(_buckets(docs), None, lambda a, b: F.lit(True), verify, path)
+    return linked_classes(_buckets(docs), None, None, verify, path)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -78,6 +80,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     first = placed.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
     repeats = placed.join(first, "root").where("place != first").groupBy("doc_id").agg(
         F.collect_set("pos").alias("_repeats")).withColumnRenamed("doc_id", "_doc_id")
+    repeats.write.parquet(f"{path}/repeats")
+    repeats = sent_if_small(docs.sparkSession.read.parquet(f"{path}/repeats"))
     parts = F.split("text", "\n")
     kept = F.array_join(F.filter(parts, lambda line, i: ~F.array_contains("_repeats", i)), "\n")
     full = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
