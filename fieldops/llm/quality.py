@@ -69,7 +69,8 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.02, dec
     n, d = x.shape
     shape = d - WORD_PLACES
     centre, scale = np.zeros(d), np.full(d, 0.2)
-    centre[:shape], scale[:shape] = x[:, :shape].mean(0), x[:, :shape].std(0) + 1e-3
+    if n:
+        centre[:shape], scale[:shape] = x[:, :shape].mean(0), x[:, :shape].std(0) + 1e-3
     model = FactorisationMachine(centre, scale, 0.0, np.zeros(d), np.random.default_rng(3).normal(0, 0.01, (d, FACTORS)))
     if n == 0 or y.min() == y.max():
         model.bias = 0.0 if n == 0 else float(8 * y[0] - 4)
