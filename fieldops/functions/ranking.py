@@ -18,15 +18,6 @@ from fieldops.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _offset_lookup(values: dict, part: Column, default=0) -> Column:
-    """A literal map from partition id to a value, applied to ``part``."""
-    if not values:
-        return F.lit(default)
-    pairs = [x for k, v in sorted(values.items()) for x in (F.lit(int(k)), F.lit(v))]
-    looked = F.element_at(F.create_map(*pairs), part)
-    return looked if default is None else F.coalesce(looked, F.lit(default))
-
-
 def global_rank(df: DataFrame, order: list[str | Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order on the rows."""
@@ -41,13 +32,12 @@ def global_rank(df: DataFrame, order: list[str | Column], name: str = "rank",
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .checkpoint(eager=True)
     )
-    counts = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for part in sorted(counts):
-        offsets[part] = running
-        running += counts[part]
-    return tagged.withColumn(name, _offset_lookup(offsets, F.col("_part")) + F.col("_pos") + F.lit(1)) \
-        .drop("_mid", "_part", "_pos")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each partition, so the broadcast is as small as the cluster's task list.
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return tagged.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(1)) \
+        .drop("_mid", "_part", "_pos", "_offset")
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
@@ -61,18 +51,12 @@ def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    maxima = {r["_part"]: r["m"] for r in parted.groupBy("_part").agg(F.max(value).alias("m")).collect()}
-    before, running = {}, None
-    for part in sorted(maxima):
-        before[part] = running
-        m = maxima[part]
-        if m is not None and (running is None or m > running):
-            running = m
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    maxima = parted.groupBy("_part").agg(F.max(value).alias("_max"))
+    earlier = maxima.select("_part", F.max("_max").over(before).alias("_earlier"))
     local = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    known = {k: v for k, v in before.items() if v is not None}
-    earlier = _offset_lookup(known, F.col("_part"), default=None).cast(df.schema[value].dataType)
     return (
-        parted.withColumn("_local_max", F.max(value).over(local))
-        .withColumn(name, F.greatest("_local_max", earlier))
-        .drop("_part", "_local_max")
+        parted.withColumn("_local_max", F.max(value).over(local)).join(F.broadcast(earlier), "_part")
+        .withColumn(name, F.greatest("_local_max", "_earlier"))
+        .drop("_part", "_local_max", "_earlier")
     )

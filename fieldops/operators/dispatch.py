@@ -323,6 +323,12 @@ def assignment_slots(loads: DataFrame, jobs_to_assign: int) -> DataFrame:
     )
 
 
+def require_roster(users: DataFrame, jobs_to_assign: int) -> None:
+    """Fail when there are jobs to assign but no technician to take them."""
+    if jobs_to_assign and users.where(F.col("role") == "TECH").isEmpty():
+        raise ValueError("no technician available for auto-assignment")
+
+
 def auto_assign(jobs: DataFrame, users: DataFrame) -> DataFrame:
     """Assign every unassigned SCHEDULED job, in id order, to the least-loaded TECH user.
 
@@ -331,14 +337,10 @@ def auto_assign(jobs: DataFrame, users: DataFrame) -> DataFrame:
     batch = jobs.where(F.col("technician_id").isNull() & (F.col("status") == "SCHEDULED")).select("id")
     loads = open_counts(users, jobs)
     n = batch.count()
+    require_roster(users, n)
     slots = global_rank(assignment_slots(loads, n), ["level", "technician_id"], "_k")
     ranked = global_rank(batch, ["id"], "_k")
-    assigned = ranked.join(slots, "_k", "left")
-    return assigned.select(
-        "id",
-        F.when(F.col("technician_id").isNull(), F.raise_error(F.lit("no technician available for auto-assignment")))
-        .otherwise(F.col("technician_id")).cast("long").alias("technician_id"),
-    )
+    return ranked.join(slots, "_k").select("id", F.col("technician_id").cast("long").alias("technician_id"))
 
 
 def least_loaded_technician(loads: DataFrame) -> Column:

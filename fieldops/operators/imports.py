@@ -18,10 +18,6 @@ from fieldops.operators.quality import stored_coordinate
 from fieldops.schemas import JOB_COLUMNS
 from fieldops.session import to_instant, ts
 
-# Up to this many kept rows a top-n (each task keeps n, one task merges them) is cheapest;
-# beyond it retention filters on a distributed global rank instead.
-LARGE_TOP_N = 10_000
-
 
 def _split_repeated(rows: DataFrame, key: str, reason: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose key occurs once, rejected rows of repeated keys with a reason)."""
@@ -106,16 +102,15 @@ def import_users(users: DataFrame, imports: DataFrame, policy: str = "update",
 
 
 def retain_newest(jobs: DataFrame, n: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Keep the newest ``max(n, 1)`` jobs by created_at (then id); returns (kept, deleted ids)."""
-    n = max(int(n), 1)
-    order = [F.col("created_at").desc(), F.col("id").desc()]
-    if n <= LARGE_TOP_N:
-        kept = jobs.orderBy(*order).limit(n)
-    else:
-        keys = global_rank(jobs.select("id", "created_at"), order, "_k").where(F.col("_k") <= n).select("id")
-        kept = jobs.join(keys, "id", "left_semi")
-    deleted = jobs.select("id").join(kept.select("id"), "id", "left_anti")
-    return kept.select(*JOB_COLUMNS), deleted
+    """Keep the newest ``max(n, 1)`` jobs by created_at (then id); returns (kept, deleted ids).
+
+    A top-n over the two ordering columns finds the oldest job to keep; both results are then
+    plain filters on the jobs table.
+    """
+    age = F.struct("created_at", "id")
+    oldest = jobs.select(age.alias("_age")).orderBy(F.desc("_age")).limit(max(int(n), 1)).agg(F.min("_age")).scalar()
+    stays = F.coalesce(age >= oldest, F.lit(False))
+    return jobs.where(stays).select(*JOB_COLUMNS), jobs.where(~stays).select("id")
 
 
 # -- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldops.operators.commands import CommandResult
 from fieldops.operators.imports import retain_newest
-from fieldops.sources.store import TableStore, delete_keys
+from fieldops.sources.store import TableStore
 
 
 def publish(result: CommandResult, store: TableStore, decisions_name: str = "decisions") -> DataFrame:
@@ -31,15 +31,13 @@ def publish_import(table_name: str, table: DataFrame, rejected: DataFrame, store
 
 
 def apply_retention(jobs: DataFrame, store: TableStore, n: int = 100, geo: DataFrame | None = None) -> dict:
-    """Keep the newest ``n`` jobs, cascade deletions to stored map points, report the count."""
+    """Keep the newest ``n`` jobs and their map points; stores and returns the number deleted."""
     kept, deleted = retain_newest(jobs, n)
-    store.write("deleted", deleted)
-    gone = store.read("deleted")
-    store.write("interventions", jobs.join(gone, "id", "left_anti"))
+    store.write_many({"interventions": kept, "deletions": deleted.agg(F.count("*").alias("deleted_count"))})
+    kept = store.read("interventions")
     if geo is not None:
-        store.write("geo_view", delete_keys(geo, gone.withColumnRenamed("id", "intervention_id"),
-                                            ["intervention_id"]))
-    return {"kept": store.read("interventions"), "deleted_count": gone.count()}
+        store.write("geo_view", geo.join(kept.select(F.col("id").alias("intervention_id")), "intervention_id", "left_semi"))
+    return {"kept": kept, "deleted_count": store.read("deletions").first()["deleted_count"]}
 
 
 def command_batch(jobs: DataFrame, job_commands: DataFrame, status_commands: DataFrame, users: DataFrame,

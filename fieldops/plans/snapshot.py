@@ -79,8 +79,7 @@ def dashboard_snapshot(jobs: DataFrame, users: DataFrame, callers: DataFrame, da
     stats = _day_stats(rows.where(F.col("_day").between(F.lit(d - timedelta(days=1)), F.lit(d))), ["_scope"], d)
     extras = rows.groupBy("_scope").agg(
         F.count_if(is_open() & F.col("technician_id").isNotNull()).alias("open_jobs"),
-        F.least(F.lit(dashboard.MAP_LIMIT),
-                F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())).alias("map_points"),
+        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("map_points"),
     )
     series = rows.where(F.col("_day").between(F.lit(window_start), F.lit(d))).groupBy("_scope", "_day").agg(
         F.count(F.lit(1)).alias("n"))

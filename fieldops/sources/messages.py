@@ -51,10 +51,10 @@ def number_of(v: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An instant from ISO-8601 text, or from epoch milliseconds given as digits."""
+    """An instant from a full ISO-8601 date and time; any other text, a time alone too, is null."""
     t = F.trim(text)
-    digits = t.rlike(r"^-?[0-9]+$")
-    return F.when(digits, F.timestamp_millis(t.try_cast("long"))).otherwise(t.try_cast("timestamp"))
+    full = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
+    return F.when(full, t.try_cast("timestamp"))
 
 
 def instant_of(v: Column) -> Column:
@@ -119,7 +119,6 @@ def kafka_messages(spark, bootstrap_servers: str, topics: list[str], max_offsets
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))

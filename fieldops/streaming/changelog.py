@@ -16,8 +16,9 @@ an older image simply loses to a newer one.
 
 from __future__ import annotations
 
-import os
+import re
 from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,15 +43,15 @@ CURRENT_SCHEMA = StructType(
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream; ``path`` may be a folder or one file inside a shared folder."""
+    """A Parquet file stream; ``path`` is a folder of files, a table folder or one file, on any store.
+
+    A stream only takes a single file by a pattern, so a table's name is given as one.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(re.sub(r"\.parquet/?$", "[.]parquet", path))
 
 
 def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -178,16 +179,19 @@ def message_handler(root: str):
     return handle
 
 
-def start_message_ingest(spark: SparkSession, source: str, root: str, trigger: str | None = None,
+def start_message_ingest(spark: SparkSession, source: str | DataFrame, root: str, trigger: str | None = None,
                          available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Decode raw broker records into ``{root}/decoded`` and ``{root}/quarantine``."""
-    stream = file_stream(spark, source, CHANGE_MESSAGES, max_files_per_trigger)
+    """Decode raw broker records into ``{root}/decoded`` and ``{root}/quarantine``.
+
+    ``source`` is the path of stored records or any stream of them, such as ``kafka_messages``.
+    """
+    stream = file_stream(spark, source, CHANGE_MESSAGES, max_files_per_trigger) if isinstance(source, str) else source
     return _start(stream, message_handler(root), f"{root}/checkpoint", trigger, available_now, mode="append")
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an available-now query to finish, surfacing its failure."""
-    query.awaitTermination(timeout_seconds)
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish, however long it takes, surfacing its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

@@ -235,43 +235,82 @@ def test_decode_messages_rules(spark):
                        9: "not_a_json_object"}
 
 
-def test_retention_large_n_uses_the_same_order(spark, sf0001, monkeypatch):
+def test_retention_keeps_the_newest_and_counts_the_rest(spark):
     from fieldops.operators import imports
-    from fieldops.sources.tables import Tables
-
-    jobs = Tables(spark, sf0001).interventions
-    small = sorted(r.id for r in imports.retain_newest(jobs, 57)[0].collect())
-    monkeypatch.setattr(imports, "LARGE_TOP_N", 10)
-    assert sorted(r.id for r in imports.retain_newest(jobs, 57)[0].collect()) == small
-
-
-def test_summary_passes_the_stored_ratio_through(spark):
-    from fieldops.schemas import DAILY_METRICS
-
-    # Stored metrics made up for the test: 5 scheduled, 3 in progress, 7 completed (mean 540.5),
-    # 6 validated with a stored ratio of 87.5 (recomputing it would give 46.15).
-    day = date(2025, 10, 7)
-    at = datetime(2025, 10, 7, 23, 0, tzinfo=UTC)
-    metrics = spark.createDataFrame([
-        (day, "SCHEDULED", 5, None, None, at), (day, "IN_PROGRESS", 3, None, None, at),
-        (day, "COMPLETED", 7, Decimal("540.50"), None, at), (day, "VALIDATED", 6, None, Decimal("87.50"), at),
-    ], DAILY_METRICS)
-    rows = dashboard.summary_from_metrics(metrics, day, day + timedelta(days=1)).orderBy("metric_date").collect()
-    first, empty = rows
-    assert (first.total, first.avg_completion_seconds, first.validation_ratio) == (21, Decimal("540.50"), Decimal("87.50"))
-    assert (empty.total, empty.scheduled, empty.avg_completion_seconds, empty.last_refreshed_at) == (0, 0, None, None)
-
-
-def test_load_report_scoped_to_a_technician(spark):
-    from fieldops.schemas import TECHNICIAN_LOAD
-
-    # Users and load rows made up for the test.
-    t0 = datetime(2024, 1, 1, tzinfo=UTC)
-    users = spark.createDataFrame([(1, "boss@x.org", "Boss", "ADMIN", t0), (7, "Tech7@x.org", "Seven", "TECH", t0),
-                                   (8, "t8@x.org", "Eight", "TECH", t0)], USERS)
-    load = spark.createDataFrame([(7, 2, 4, Decimal("600.00"), t0), (8, 5, 0, None, t0)], TECHNICIAN_LOAD)
-    assert [r.technician_id for r in dashboard.technician_load_report(load, users).collect()] == [8, 7]
-    mine = dashboard.technician_load_report(load, users, email="tech7@X.org", role="TECH").collect()
-    assert [(r.technician_id, r.open_count, r.completed_today) for r in mine] == [(7, 2, 4)]
+
+    # Jobs 1-4 on one day, job 5 a day earlier: ids decide among equal creation times.
+    day = datetime(2024, 1, 9, 8, tzinfo=UTC)
+    jobs = spark.createDataFrame([job(i, day) for i in (1, 2, 3, 4)] + [job(5, day - timedelta(days=1))], INTERVENTIONS)
+    kept, deleted = imports.retain_newest(jobs, 3)
+    assert (sorted(r.id for r in kept.collect()), sorted(r.id for r in deleted.collect())) == ([2, 3, 4], [1, 5])
+    assert [r.id for r in imports.retain_newest(jobs, 0)[0].collect()] == [4]
+    assert imports.retain_newest(jobs, 9)[1].count() == 0
+
+
+def test_summary_of_worked_days(spark):
+    # On the 10th two open jobs, two completed in 30:00 and 45:30 minutes (mean 2265 s) and one
+    # validated after 10 hours, which the mean leaves out: one of three finished jobs is 33.33 %.
+    d = datetime(2024, 2, 10, 9, tzinfo=UTC)
+    jobs = spark.createDataFrame([
+        job(1, d), job(2, d),
+        job(3, d, "COMPLETED", started=d, completed=d + timedelta(minutes=30)),
+        job(4, d, "COMPLETED", started=d, completed=d + timedelta(minutes=45, seconds=30)),
+        job(5, d, "VALIDATED", started=d, completed=d + timedelta(hours=10), validated=d + timedelta(hours=11)),
+        job(6, d + timedelta(days=2)),
+    ], INTERVENTIONS)
+    as_of = datetime(2024, 2, 12, 7, tzinfo=UTC)
+    tenth, eleventh = dashboard.daily_summary(jobs, date(2024, 2, 10), date(2024, 2, 11), as_of).orderBy("metric_date").collect()
+    assert tuple(tenth)[1:8] == (2, 0, 2, 1, 5, Decimal("2265.00"), Decimal("33.33"))
+    assert tuple(eleventh)[1:] == (0, 0, 0, 0, 0, None, None, None) and tenth.last_refreshed_at is not None
+    with pytest.raises(ValueError):
+        dashboard.daily_summary(jobs, date(2024, 2, 11), date(2024, 2, 10), as_of)
+
+
+def test_load_report_order_and_unknown_users(spark):
+    from fieldops.operators import views
+
+    # Two technicians tie at one open job and sort by name; job 5's technician has no account,
+    # and Zoe has no jobs.
+    d = datetime(2024, 2, 20, 9, tzinfo=UTC)
+    users = spark.createDataFrame([(n, f"u{n}@mail.test", name, "TECH", d) for n, name in
+                                   ((31, "Noor"), (32, "Ines"), (33, "Omar"), (34, "Zoe"))], USERS)
+    jobs = spark.createDataFrame([job(1, d, tech=31), job(2, d, tech=32), job(3, d, tech=33), job(4, d, tech=33), job(5, d, tech=99)],
+                                 INTERVENTIONS)
+    report = dashboard.technician_load_report(views.technician_load(jobs), users).collect()
+    assert [(r.full_name, r.open_count) for r in report] == [("Omar", 2), ("Ines", 1), ("Noor", 1)]
+
+
+def test_assignment_without_a_roster_fails_at_once(spark):
+    d = datetime(2024, 2, 20, 9, tzinfo=UTC)
+    admins = spark.createDataFrame([(1, "a@mail.test", "A", "ADMIN", d)], USERS)
     with pytest.raises(ValueError):
-        dashboard.technician_load_report(load, users, email="ghost@x.org", role="TECH")
+        dispatch.auto_assign(spark.createDataFrame([job(1, d)], INTERVENTIONS), admins).count()
+    assert dispatch.auto_assign(spark.createDataFrame([], INTERVENTIONS), admins).count() == 0
+
+
+def test_a_blank_role_is_a_technician(spark):
+    from fieldops.operators import quality
+
+    rows = [(1, "create", "a@b.c", "A", "\u00a0"), (2, "create", "a@b.c", "A", None), (3, "create", "a@b.c", "A", " admin ")]
+    frame = spark.createDataFrame(rows, "seq long, action string, email string, full_name string, role string")
+    assert [r.role for r in quality.normalize_users(frame).orderBy("seq").collect()] == ["TECH", "TECH", "ADMIN"]
+
+
+def test_only_full_times_are_instants(spark):
+    from fieldops.sources.messages import parse_instant
+
+    texts = ["12:30", "2024", "2024-02-01", "2024-02-01T10:00:00Z", "2024-02-01 11:00:00+01:00", "soon"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant(F.col("t"))).collect()
+    assert [r[0] for r in found] == [None, None, None, datetime(2024, 2, 1, 10), datetime(2024, 2, 1, 10), None]
+
+
+def test_a_stream_reads_a_table_folder_behind_a_uri(spark, tmp_path, sf0001):
+    from fieldops.streaming import changelog
+
+    log = spark.read.parquet(f"{sf0001}/intervention_changes.parquet")
+    log.repartition(3).write.parquet(f"{tmp_path}/intervention_changes.parquet")
+    for k, path in enumerate([f"file://{tmp_path}/intervention_changes.parquet", f"file://{sf0001}/intervention_changes.parquet"]):
+        query = changelog.change_stream(spark, path).writeStream.format("parquet").option("path", f"{tmp_path}/out{k}").option(
+            "checkpointLocation", f"{tmp_path}/state{k}").trigger(availableNow=True).start()
+        changelog.run_to_end(query)
+        assert spark.read.parquet(f"{tmp_path}/out{k}").count() == log.count()
