@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -32,6 +34,10 @@ def _byte_characters() -> dict[int, int]:
     return {b: 0x100 + k for k, b in enumerate(hidden)}
 
 
+def _little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Runs(Exception):
     """The text has white space that doesn't stand alone between two words."""
 
@@ -48,26 +54,32 @@ class WordEncoder(dict):
         self.spaces_count = isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
         self.kept_words = kept_words
         self.characters = _byte_characters()
-        self.model = self.tokenizer.model
-        pattern = BYTE_LEVEL_PATTERN
-        if not self.spaces_count:
+        if self.spaces_count:
+            # Its ids are in order of its merges, so they are ranks for the faster byte-pair library.
+            codes = {chr(c): b for b, c in ({b: b for b in range(256)} | self.characters).items()}
+            ranks = {bytes(codes[c] for c in token): i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                     if token not in self.whole}
+            self.merge = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        else:
             pattern = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern).findall
+            self.pieces = regex.compile(pattern).findall
+            self.model = self.tokenizer.model
 
     def _ids(self, text: str) -> bytes:
-        """By the tokenizer; a word of Latin letters and signs goes to its merge model directly."""
+        """The ids of a text without special tokens; plain words skip the tokenizer's first steps."""
+        if self.spaces_count:
+            return _little_endian(self.merge(text))
         if len(text) < 50 and max(text) < _PLAIN_END:
-            ids = [
-                token.id
-                for piece in self.pieces(text if self.spaces_count else text.lower())
-                for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
-            ]
-            return b"".join([i.to_bytes(ID_BYTES, "little") for i in ids])
+            if text.isascii():  # every visible character stands for itself
+                pieces = self.pieces(text.lower()) if not text.isalpha() else (text.lower(),)
+            else:
+                pieces = [p.encode().decode("latin-1").translate(self.characters) for p in self.pieces(text.lower())]
+            if text.isprintable():
+                return _little_endian([token.id for piece in pieces for token in self.model.tokenize(piece)])
         return self._whole(text)
 
     def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(ID_BYTES, "little") for i in ids])
+        return _little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         if self.spaces_count:
@@ -94,7 +106,7 @@ class WordEncoder(dict):
                 raise _Runs
             return self._ids(first) + b"".join(map(self.__getitem__, words))
         except _Runs:
-            return self._whole(text)
+            return self._ids(text)
 
 
 @lru_cache(maxsize=2)
