@@ -15,14 +15,13 @@ from fieldops.llm.candidates import linked_classes, sent_if_small
 from fieldops.session import new_run_dir
 
 SHINGLE_CHARS = 8
-SIMILARITY = 0.8
+SIMILARITY_PERCENT = 80
 # 8 buckets of 3 values each: 99.7 % of the pairs at similarity 0.8 share one, and more above.
 BANDS = 8
 BAND_VALUES = 3
 
 # The shingle at the start of each word, and of every 12th character in text without spaces.
 WORD_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))\S{{1,12}}\s*"
-ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -45,8 +44,13 @@ def _buckets(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_set(line: Column) -> Column:
-    every = F.regexp_extract_all(line, F.lit(ALL_SHINGLES), F.lit(1))
-    return F.array_distinct(F.transform(F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(every), lambda s: F.xxhash64(s)))
+    """Hashes of the distinct runs of 8 characters; a shorter line is one run itself."""
+    def runs(wide: Column) -> Column:
+        last = F.greatest(F.lit(0), (F.length(wide) / 4).cast("int") - SHINGLE_CHARS)
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, i * 4 + 1, F.lit(4 * SHINGLE_CHARS))))
+
+    # At four bytes a character a run is cut out by its place, without a search from the start.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-32")), runs)))
 
 
 def similar_lines(docs: DataFrame, path: str) -> DataFrame:
@@ -59,7 +63,7 @@ def similar_lines(docs: DataFrame, path: str) -> DataFrame:
             texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
         sets = both.select("a", "b", _shingle_set(F.col("x")).alias("x"), _shingle_set(F.col("y")).alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        return sets.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common))
+        return sets.where(common * (100 + SIMILARITY_PERCENT) >= (F.size("x") + F.size("y")) * SIMILARITY_PERCENT)
 
     return linked_classes(_buckets(docs), None, None, verify, path)
 
@@ -75,10 +79,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     path = new_run_dir(docs.sparkSession, "line-dedup")
     classes = similar_lines(docs, path)
     place = F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("pos")
+    # Both tables joined below have one narrow row for each key: hashing them saves sorting all lines.
     placed = lines(docs).select("doc_id", "pos", "key", place.alias("place")).join(
-        classes.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("component", "key"))
+        classes.withColumnRenamed("node", "key").hint("shuffle_hash"), "key", "left").withColumn("root", F.coalesce("component", "key"))
     first = placed.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    repeats = placed.join(first, "root").where("place != first").groupBy("doc_id").agg(
+    repeats = placed.join(first.hint("shuffle_hash"), "root").where("place != first").groupBy("doc_id").agg(
         F.collect_set("pos").alias("_repeats")).withColumnRenamed("doc_id", "_doc_id")
     repeats.write.parquet(f"{path}/repeats")
     repeats = sent_if_small(docs.sparkSession.read.parquet(f"{path}/repeats"))
