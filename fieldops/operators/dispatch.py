@@ -6,8 +6,9 @@ request's keywords), each normalised by the request's maximum over all technicia
 
 One profile row is built per technician (open count, location, at most 20 history texts).
 Request x technician candidates are the specified output; they are produced on a grid of
-technician blocks and request salts, so each task pairs a bounded number of rows. Per-request
-maxima and ranks are windows over one request's candidates (one row per technician).
+technician blocks and request salts, so each task pairs a bounded number of rows. Candidates are
+paired twice: once for each request's maxima, which the tasks aggregate before the shuffle, and
+once more to score them. That costs arithmetic, but no candidate is ever shuffled by request.
 
 Auto-assignment replaces the one-job-at-a-time greedy loop by its closed form: technician
 loads fill up like water levels, the k-th job takes the k-th free slot ordered by
@@ -123,7 +124,8 @@ REQUESTS_PER_CELL = 1_000
 PROFILES_PER_CELL = 1_000
 
 
-def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None) -> DataFrame:
+def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None,
+                          request_count: int | None = None) -> DataFrame:
     """All (request, technician) candidates, the product the recommender is defined on.
 
     Both sides are counted, technicians are hashed into B blocks and requests into S salts;
@@ -133,7 +135,8 @@ def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_coun
     """
     n_profiles = profiles.count() if profile_count is None else profile_count
     blocks = max(1, -(-n_profiles // PROFILES_PER_CELL))
-    salts = max(1, -(-requests.count() // REQUESTS_PER_CELL))
+    n_requests = requests.count() if request_count is None else request_count
+    salts = max(1, -(-n_requests // REQUESTS_PER_CELL))
     req = requests.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)).cast("int")) \
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     prof = profiles.withColumn("_block", F.pmod(F.xxhash64("technician_id"), F.lit(blocks)).cast("int")) \
@@ -145,7 +148,7 @@ def candidate_pairs(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> D
     """Every request paired with every TECH user and their open-job count."""
     prof = technicians(users).select(F.col("id").alias("technician_id"), "full_name", "email") \
         .join(open_jobs_per_technician(jobs), "technician_id", "left")
-    return pair_with_technicians(requests.select("request_id"), prof).select(
+    return pair_with_technicians(requests.select("request_id"), prof, technicians(users).count()).select(
         "request_id", "technician_id", "full_name", "email",
         F.coalesce("open_count", F.lit(0)).cast("long").alias("open_count"),
     )
@@ -162,11 +165,13 @@ def _request_features(requests: DataFrame) -> DataFrame:
         .withColumn("has_tokens", F.size("keywords") > 0)
 
 
-def candidate_features(requests: DataFrame, users: DataFrame, jobs: DataFrame,
-                       load: DataFrame | None = None) -> DataFrame:
-    """Per (request, technician): open count, distance in km and skill matches."""
-    pairs = pair_with_technicians(_request_features(requests), technician_profiles(users, jobs, load),
-                                  technicians(users).count())
+def candidate_features(asked: DataFrame, profiles: DataFrame, profile_count: int, request_count: int,
+                       passed_on: tuple[str, ...] = ()) -> DataFrame:
+    """Per (request, technician): open count, distance in km and skill matches.
+
+    ``asked`` has the columns of ``_request_features``; of any others it keeps ``passed_on``.
+    """
+    pairs = pair_with_technicians(asked, profiles, profile_count, request_count)
     km = F.when(
         F.col("has_location") & F.col("tech_lat").isNotNull() & F.col("tech_lon").isNotNull(),
         haversine_km(F.col("req_lat"), F.col("req_lon"), F.col("tech_lat"), F.col("tech_lon")),
@@ -174,7 +179,7 @@ def candidate_features(requests: DataFrame, users: DataFrame, jobs: DataFrame,
     matches = F.size(F.filter("history_texts", lambda t: F.exists("keywords", lambda k: F.contains(t, k))))
     return pairs.select(
         "request_id", "technician_id", "full_name", "email", "has_location", "has_tokens",
-        "open_count", km.alias("distance_km"), matches.cast("long").alias("skill_matches"),
+        "open_count", km.alias("distance_km"), matches.cast("long").alias("skill_matches"), *passed_on,
     )
 
 
@@ -185,26 +190,30 @@ def candidate_distances(requests: DataFrame, users: DataFrame, jobs: DataFrame)
         F.col("longitude").cast("double").alias("tech_lon"),
     )
     prof = technicians(users).select(F.col("id").alias("technician_id")).join(loc, "technician_id", "left")
-    pairs = pair_with_technicians(requests.select("request_id", "latitude", "longitude"), prof)
+    pairs = pair_with_technicians(requests.select("request_id", "latitude", "longitude"), prof,
+                                  technicians(users).count())
     km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("tech_lat"), F.col("tech_lon"))
     return pairs.select("request_id", "technician_id", km.alias("distance_km"))
 
 
 def skill_matches(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per request and TECH user, how many of the technician's recent finished jobs match."""
-    return candidate_features(requests, users, jobs).select("request_id", "technician_id", "skill_matches")
+    return candidate_features(
+        _request_features(requests), technician_profiles(users, jobs), technicians(users).count(), requests.count(),
+    ).select("request_id", "technician_id", "skill_matches")
 
 
 def score_candidates(requests: DataFrame, users: DataFrame, jobs: DataFrame,
                      load: DataFrame | None = None) -> DataFrame:
     """Workload, distance and skill scores normalised by the request's maxima, and overall."""
-    feats = candidate_features(requests, users, jobs, load)
-    per_request = Window.partitionBy("request_id")
-    with_max = (
-        feats.withColumn("_max_open", F.max("open_count").over(per_request))
-        .withColumn("_max_km", F.max(F.when(F.col("distance_km") > 0, F.col("distance_km"))).over(per_request))
-        .withColumn("_max_matches", F.max("skill_matches").over(per_request))
-    )
+    asked, profiles = _request_features(requests), technician_profiles(users, jobs, load)
+    counts = technicians(users).count(), requests.count()
+    maxima = candidate_features(asked, profiles, *counts).groupBy(F.col("request_id").alias("_request")).agg(
+        F.max("open_count").alias("_max_open"),
+        F.max(F.when(F.col("distance_km") > 0, F.col("distance_km"))).alias("_max_km"),
+        F.max("skill_matches").alias("_max_matches"))
+    normalised = asked.join(maxima, F.col("request_id").eqNullSafe(F.col("_request"))).drop("_request")
+    with_max = candidate_features(normalised, profiles, *counts, ("_max_open", "_max_km", "_max_matches"))
     one = F.lit(1.0)
     workload = F.when(F.col("_max_open") == 0, one).otherwise(
         one - F.least(one, F.col("open_count") / F.col("_max_open")))
@@ -236,7 +245,11 @@ def score_candidates(requests: DataFrame, users: DataFrame, jobs: DataFrame,
 
 def recommend_technicians(requests: DataFrame, users: DataFrame, jobs: DataFrame,
                           load: DataFrame | None = None, alternatives: int = ALTERNATIVES) -> DataFrame:
-    """Best technician plus ``alternatives`` more per request, by rounded score then id."""
+    """Best technician plus ``alternatives`` more per request, by rounded score then id.
+
+    The rank limit is applied before the shuffle too, so a task sends on at most
+    ``alternatives`` + 1 of a request's candidates.
+    """
     scored = score_candidates(requests, users, jobs, load)
     order = Window.partitionBy("request_id").orderBy(F.col("overall_score").desc(), F.col("technician_id").asc())
     return (
@@ -282,6 +295,9 @@ def recommendation_report(recommendations: DataFrame) -> DataFrame:
 
 # -- least-loaded assignment ------------------------------------------------------------------
 
+LEVELS_PER_RUN = 10_000
+
+
 def water_level(loads: DataFrame, jobs_to_assign: int) -> int | None:
     """The highest load level a greedy least-loaded loop reaches when assigning ``jobs_to_assign``.
 
@@ -312,15 +328,19 @@ def assignment_slots(loads: DataFrame, jobs_to_assign: int) -> DataFrame:
 
     A technician at load ``o`` offers slots at levels o, o+1, ...; the loop always takes the
     lowest (level, technician_id). Only levels up to the final water level are generated, so
-    there are fewer than ``jobs_to_assign`` + (number of technicians) slots.
+    there are fewer than ``jobs_to_assign`` + (number of technicians) slots. Levels are made in
+    runs, so that few technicians with many jobs to take don't need one long array each.
     """
     top = water_level(loads, jobs_to_assign)
     if top is None:
         return loads.select("technician_id", F.lit(None).cast("long").alias("level")).limit(0)
-    return (
-        loads.where(F.col("open_count") <= F.lit(top))
-        .select("technician_id", F.explode(F.sequence(F.col("open_count"), F.lit(top).cast("long"))).alias("level"))
-    )
+    last = F.lit(top).cast("long")
+    runs = loads.where(F.col("open_count") <= last).select(
+        "technician_id", "open_count",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((last - F.col("open_count")) / LEVELS_PER_RUN))).alias("_run"))
+    start = F.col("open_count") + F.col("_run") * LEVELS_PER_RUN
+    return runs.select("technician_id", F.explode(
+        F.sequence(start, F.least(start + (LEVELS_PER_RUN - 1), last))).alias("level"))
 
 
 def require_roster(users: DataFrame, jobs_to_assign: int) -> None:

@@ -32,12 +32,12 @@ SCOPE_ALL = -1  # scope key of the unscoped dashboard
 TREND_DAYS = 14  # days of job totals in the trend series, ending on the dashboard date
 
 
-def _day_stats(rows: DataFrame, keys: list[str], day: date) -> DataFrame:
-    """Per key: counts per status on ``day``, total of ``day - 1``, COMPLETED mean, ratio."""
+def _day_stats(rows: DataFrame, day: date) -> DataFrame:
+    """Per scope: counts per status on ``day``, total of ``day - 1``, COMPLETED mean, ratio."""
     prev = day - timedelta(days=1)
     on_day = F.col("_day") == F.lit(day)
     us = F.when(on_day & (F.col("status") == "COMPLETED"), F.col("_us"))
-    stats = rows.groupBy(*keys).agg(
+    stats = rows.groupBy("_scope").agg(
         *[F.count_if(on_day & (F.col("status") == s)).alias(s.lower()) for s in dashboard.STATUSES],
         F.count_if(F.col("_day") == F.lit(prev)).alias("previous_total"),
         sum_micros(us).alias("_sum_c"), F.count(us).alias("_n_c"),
@@ -46,13 +46,18 @@ def _day_stats(rows: DataFrame, keys: list[str], day: date) -> DataFrame:
     done = F.col("completed") + F.col("validated")
     trend, direction, rounded = timeseries.trend_columns(total, F.col("previous_total"))
     ratio = F.when(F.col("validated") > 0, ratio_2dp(F.col("validated"), done))
-    rate = F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.coalesce(ratio.cast("double"), F.lit(0.0))))
     mean = mean_seconds_2dp(F.col("_sum_c"), F.col("_n_c"))
+    # The global figures come from the stored daily metrics, rounded there; a technician's don't.
+    stored = F.col("_scope") == SCOPE_ALL
+    exact_ratio = F.when(F.col("validated") > 0, F.lit(100.0) * F.col("validated") / done)
+    rate = F.coalesce(F.when(stored, ratio.cast("double")).otherwise(exact_ratio), F.lit(0.0))
+    exact_mean = F.col("_sum_c").cast("double") / F.nullif(F.col("_n_c"), F.lit(0)) / F.lit(1_000_000.0)
+    judged_mean = F.when(stored, mean.cast("double")).otherwise(exact_mean)
     return stats.select(
-        *keys, *[F.col(s.lower()) for s in dashboard.STATUSES], total.alias("total"),
+        "_scope", *[F.col(s.lower()) for s in dashboard.STATUSES], total.alias("total"),
         mean.alias("avg_completion_seconds"), ratio.alias("validation_ratio"),
         rounded.alias("trend_percent"), direction.alias("direction"),
-        jround(rate, 1).alias("validation_rate"), timeseries.sla_assessment(mean).alias("sla_assessment"),
+        jround(rate, 1).alias("validation_rate"), timeseries.sla_assessment(judged_mean).alias("sla_assessment"),
     )
 
 
@@ -76,7 +81,7 @@ def dashboard_snapshot(jobs: DataFrame, users: DataFrame, callers: DataFrame, da
     rows = everyone.unionByName(per_tech).where(
         F.col("_day").between(F.lit(window_start), F.lit(d)) | is_open()
         | (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
-    stats = _day_stats(rows.where(F.col("_day").between(F.lit(d - timedelta(days=1)), F.lit(d))), ["_scope"], d)
+    stats = _day_stats(rows.where(F.col("_day").between(F.lit(d - timedelta(days=1)), F.lit(d))), d)
     extras = rows.groupBy("_scope").agg(
         F.count_if(is_open() & F.col("technician_id").isNotNull()).alias("open_jobs"),
         F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("map_points"),

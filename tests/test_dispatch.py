@@ -37,3 +37,34 @@ def test_grid_pairing_gives_the_same_scores_with_many_cells(spark, sf001, monkey
     monkeypatch.setattr(dispatch, "PROFILES_PER_CELL", 7)
     monkeypatch.setattr(dispatch, "REQUESTS_PER_CELL", 3)
     assert rows(jobs.score_candidates(spark, sf001)) == whole
+
+
+def test_scores_and_bands_of_a_small_roster(spark):
+    """Made up for the test: Ana stands at the request but is busy, Bo is free and knows pumps."""
+    users = spark.createDataFrame(
+        [(1, "Ana", "ana@x", "TECH"), (2, "Bo", "bo@x", "TECH"), (3, "Cy", "cy@x", "ADMIN")],
+        "id long, full_name string, email string, role string")
+    work = spark.createDataFrame(
+        [(10, 1, "SCHEDULED", 48.0, 2.0, 1, "Visite", None), (11, 2, "COMPLETED", 49.0, 2.0, 2, "Pompe", None)],
+        "id long, technician_id long, status string, latitude double, longitude double, at long, title string, "
+        "description string").selectExpr("*", "timestamp_seconds(at) AS updated_at")
+    requests = spark.createDataFrame(
+        [(7, "Changer la pompe", None, 48.0, 2.0)],
+        "request_id long, title string, description string, latitude double, longitude double")
+    scores = {r.technician_id: r for r in dispatch.score_candidates(requests, users, work).collect()}
+    parts = ("distance_score", "workload_score", "skill_score", "overall_score")
+    # A located request with keywords weighs distance 0.4, workload 0.35 and skill 0.25.
+    assert {k: tuple(r[p] for p in parts) for k, r in scores.items()} == {1: (1.0, 0.0, 0.0, 0.4), 2: (0.0, 1.0, 1.0, 0.6)}
+
+    report = dispatch.recommendation_report(dispatch.recommend_technicians(requests, users, work)).orderBy("rank").collect()
+    assert [(r["rank"], r.score_band, r.load_band, r.skill_band) for r in report] == [
+        (1, "fair", "faible", "à confirmer"), (2, "poor", "faible", "à confirmer")]
+    assert report[0].rationale.startswith("Technicien recommandé: Bo.") and report[1].rationale is None
+
+
+def test_few_technicians_take_many_jobs(spark):
+    loads = spark.createDataFrame([(1, 0), (2, 5)], "technician_id long, open_count long")
+    slots = dispatch.assignment_slots(loads, 50_000)
+    got = slots.distinct().groupBy("technician_id").count().collect()
+    assert slots.count() == 50_001
+    assert {r.technician_id: r["count"] for r in got} == {1: 25_003, 2: 24_998}

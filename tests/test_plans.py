@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -65,3 +66,9 @@ def test_only_aggregated_rows_meet_in_one_task(spark, sf0001, name):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1].strip().lstrip(":+- ")
             assert child.startswith(("HashAggregate", "SortAggregate", "ObjectHashAggregate")), (name, child)
+
+
+def test_candidates_are_limited_before_the_shuffle(spark, sf0001):
+    text = plan_text(jobs.recommend_technicians(spark, sf0001))
+    assert re.search(r"Arguments: \[request_id#\d+L?\], .*row_number\(\), 4, Partial", text)
+    assert not re.search(r"max\([^)]*\) windowspecdefinition\(request_id", text)

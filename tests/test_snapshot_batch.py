@@ -33,7 +33,8 @@ def test_snapshot_rows_match_global_and_technician_views(spark, sf001):
             checked_admin += 1
         else:
             ti = tech_insights[row.scope_technician_id]
-            assert (row.total, row.direction, row.trend_percent) == (ti.total, ti.direction, ti.trend_percent)
+            assert (row.total, row.direction, row.trend_percent, row.validation_rate, row.sla_assessment) == (
+                ti.total, ti.direction, ti.trend_percent, ti.validation_rate, ti.sla_assessment)
             assert row.forecast_next_day == tech_fc[row.scope_technician_id].predicted_count
             checked_tech += 1
     assert checked_admin > 0 and checked_tech > 0
