@@ -44,6 +44,20 @@ def planned_between(jobs: DataFrame, start: date, end: date) -> DataFrame:
     return jobs.where((F.col("planned_at") >= ts(lo)) & (F.col("planned_at") < ts(hi)))
 
 
+def reported_between(jobs: DataFrame, start: date, end: date) -> DataFrame:
+    """Assigned jobs whose reporting day lies in [start, end], as ``metric_date``.
+
+    The planned time decides for nearly every job, so its bound (or its absence) reaches the scan.
+    """
+    lo, hi = day_range(start, end)
+    planned = (F.col("planned_at") >= ts(lo)) & (F.col("planned_at") < ts(hi))
+    return (
+        jobs.where(F.col("technician_id").isNotNull() & (planned | F.col("planned_at").isNull()))
+        .withColumn("metric_date", job_reporting_day())
+        .where(F.col("metric_date").between(F.lit(start), F.lit(end)))
+    )
+
+
 def status_trends(jobs: DataFrame, start=None, end=None) -> DataFrame:
     """Sparse job counts per planned day and status, ordered by day then status."""
     d0, d1 = resolve_range(start, end, 14)
@@ -58,11 +72,8 @@ def status_trends(jobs: DataFrame, start=None, end=None) -> DataFrame:
 def technician_status_trends(jobs: DataFrame, start=None, end=None) -> DataFrame:
     """Live job counts per technician, reporting day and status over a range."""
     d0, d1 = resolve_range(start, end, 14)
-    day = job_reporting_day()
     return (
-        jobs.where(F.col("technician_id").isNotNull())
-        .select("technician_id", day.alias("metric_date"), "status")
-        .where(F.col("metric_date").between(F.lit(d0), F.lit(d1)))
+        reported_between(jobs, d0, d1)
         .groupBy("technician_id", "metric_date", "status")
         .agg(F.count(F.lit(1)).alias("total_count"))
     )

@@ -17,6 +17,8 @@ loads fill up like water levels, the k-th job takes the k-th free slot ordered b
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,11 +63,14 @@ def last_known_location(jobs: DataFrame) -> DataFrame:
     located = jobs.where(
         F.col("technician_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
-    latest = F.max_by(
-        F.struct(F.col("id").alias("intervention_id"), "latitude", "longitude", "updated_at"),
-        F.struct("updated_at", "id"),
-    )
-    return located.groupBy("technician_id").agg(latest.alias("_j")).select("technician_id", "_j.*")
+    # Time and id as one number, a missing one lowest: a key of fixed width is aggregated by hashing,
+    # where a struct would have every task sort its jobs. All columns come from the same job.
+    micros = F.coalesce(F.unix_micros("updated_at"), F.lit(-(10**17)))
+    key = micros.cast("decimal(18,0)") * F.lit(Decimal(2 * 10**19)) \
+        + F.coalesce("id", F.lit(-(2**63))).cast("decimal(19,0)")
+    return located.withColumn("_key", key).groupBy("technician_id").agg(
+        F.max_by("id", "_key").alias("intervention_id"),
+        *[F.max_by(c, "_key").alias(c) for c in ("latitude", "longitude", "updated_at")])
 
 
 def recent_history(jobs: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:

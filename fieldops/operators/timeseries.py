@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from fieldops.functions.exprs import (
     half_up_div,
     tenths_text,
-    job_reporting_day,
     jround,
     mean_seconds_2dp,
     micros_between,
     ratio_2dp,
     sum_micros,
 )
-from fieldops.operators.dashboard import calendar, planned_between, resolve_range, technicians
+from fieldops.operators.dashboard import calendar, planned_between, resolve_range, reported_between, technicians
 from fieldops.session import DEFAULT_AS_OF, to_day, to_instant, ts
 
 ALPHA = 0.5
@@ -282,10 +281,8 @@ def technician_forecasts(jobs: DataFrame, users: DataFrame, end=None) -> DataFra
     d = to_day(end, DEFAULT_AS_OF.date())
     d0 = d - timedelta(days=WINDOW_DAYS - 1)
     counts = (
-        jobs.where(F.col("technician_id").isNotNull())
-        .select("technician_id", job_reporting_day().alias("day"))
-        .where(F.col("day").between(F.lit(d0), F.lit(d)))
-        .groupBy("technician_id", "day")
+        reported_between(jobs, d0, d)
+        .groupBy("technician_id", F.col("metric_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     roster = technicians(users).select(F.col("id").alias("technician_id"))
@@ -309,12 +306,8 @@ def technician_forecasts(jobs: DataFrame, users: DataFrame, end=None) -> DataFra
 def technician_insights(jobs: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
     """Trend, validation and SLA insights for every TECH user and day of the range."""
     d0, d1 = resolve_range(start, end, 14)
-    rows = (
-        jobs.where(F.col("technician_id").isNotNull())
-        .select("technician_id", job_reporting_day().alias("metric_date"), "status",
-                micros_between("started_at", "completed_at").alias("_us"))
-        .where(F.col("metric_date").between(F.lit(d0 - timedelta(days=1)), F.lit(d1)))
-    )
+    rows = reported_between(jobs, d0 - timedelta(days=1), d1).select(
+        "technician_id", "metric_date", "status", micros_between("started_at", "completed_at").alias("_us"))
     per_day = rows.groupBy("technician_id", "metric_date").agg(
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(F.col("status") == "VALIDATED").alias("_v"),

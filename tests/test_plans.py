@@ -72,3 +72,14 @@ def test_candidates_are_limited_before_the_shuffle(spark, sf0001):
     text = plan_text(jobs.recommend_technicians(spark, sf0001))
     assert re.search(r"Arguments: \[request_id#\d+L?\], .*row_number\(\), 4, Partial", text)
     assert not re.search(r"max\([^)]*\) windowspecdefinition\(request_id", text)
+
+
+@pytest.mark.parametrize("name", ["technician_status_trends", "technician_forecasts", "technician_insights"])
+def test_reporting_day_bounds_the_scan_by_planned_time(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(planned_at.*IsNull\(planned_at\)\)", text)
+
+
+def test_last_location_is_aggregated_without_a_sort(spark, sf0001):
+    text = plan_text(jobs.last_known_location(spark, sf0001))
+    assert "HashAggregate" in text and "Sort" not in text
