@@ -25,8 +25,11 @@ WORD_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))\S{{1,12}}\s*"
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, pos, line, key) of every line that isn't blank; case and outer spaces don't count."""
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    """(doc_id, version, pos, line, key) of every line that isn't blank; case and outer spaces don't count.
+
+    ``version``, a hash of the whole text, tells rows of one doc_id apart.
+    """
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     return rows.withColumn("line", F.lower(F.trim("line"))).where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
@@ -72,25 +75,29 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated line left in one place only.
 
     Adds ``n_lines``, the lines that aren't blank, and ``n_removed`` of them. Of equal or similar
-    lines the one with the least (doc_id, position) stays, a null id before all others; rows of one
-    doc_id count as one document, so the same place in each of them stays. Blank lines stay, a null
+    lines the first one in order of doc_id stays, a null id before all others; then a hash of the text
+    and the position decide. Rows equal in doc_id and text count as one document, so the same place
+    in each of them stays. Blank lines stay, a null
     text stays null, other columns are passed on, and an empty table gives no rows.
     """
     path = new_run_dir(docs.sparkSession, "line-dedup")
     classes = similar_lines(docs, path)
-    place = F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("pos")
+    # One number for (doc_id, 31 bits of the version, pos), whose least value is found without sorting.
+    within = F.col("version").bitwiseAND(F.lit((1 << 31) - 1)) * F.lit(1 << 31) + F.col("pos")
+    place = F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(1 << 62).cast("decimal(19,0)") + within
     # Both tables joined below have one narrow row for each key: hashing them saves sorting all lines.
-    placed = lines(docs).select("doc_id", "pos", "key", place.alias("place")).join(
+    placed = lines(docs).select("doc_id", "version", "pos", "key", place.alias("place")).join(
         classes.withColumnRenamed("node", "key").hint("shuffle_hash"), "key", "left").withColumn("root", F.coalesce("component", "key"))
     first = placed.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    repeats = placed.join(first.hint("shuffle_hash"), "root").where("place != first").groupBy("doc_id").agg(
-        F.collect_set("pos").alias("_repeats")).withColumnRenamed("doc_id", "_doc_id")
+    repeats = placed.join(first.hint("shuffle_hash"), "root").where("place != first").groupBy(
+        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version")).agg(F.collect_set("pos").alias("_repeats"))
     repeats.write.parquet(f"{path}/repeats")
     repeats = sent_if_small(docs.sparkSession.read.parquet(f"{path}/repeats"))
     parts = F.split("text", "\n")
     kept = F.array_join(F.filter(parts, lambda line, i: ~F.array_contains("_repeats", i)), "\n")
     full = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
-    return docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").select(
+    own = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
+    return docs.join(repeats, own, "left").select(
         *[F.when(F.col("_repeats").isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce(F.when(F.col("text").isNull(), 0).otherwise(full), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("_repeats"), F.lit(0)).alias("n_removed"))

@@ -151,6 +151,15 @@ def test_repeated_rows_and_null_ids_keep_the_same_lines(spark):
     assert sorted((str(r.doc_id), r.text) for r in line_dedup.dedup_lines(docs).collect()) == [("4", ""), ("4", ""), ("None", "same line")]
 
 
+def test_rows_of_one_id_lose_their_own_repeats_only(spark):
+    for doc_id in (None, 7):
+        docs = table(spark, ["x\ny\nz", "p\nx\nq"], ids=[doc_id, doc_id])
+        found = [r.text.split("\n") for r in line_dedup.dedup_lines(docs).collect()]
+        assert sorted(line for text in found for line in text) == ["p", "q", "x", "y", "z"]
+    same_place = table(spark, ["x\ny", "x\nz"], ids=[None, None])
+    assert sorted("\n".join(r.text for r in line_dedup.dedup_lines(same_place).collect()).split("\n")) == ["x", "y", "z"]
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
