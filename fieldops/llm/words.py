@@ -36,8 +36,8 @@ def word_hashes(text: str | bytes | None) -> np.ndarray:
     return mix(np.add.reduceat(values, first))
 
 
-def shingle_set(text: str | bytes | None, words: int) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``words`` words; a shorter text is one run itself."""
+def run_hashes(text: str | bytes | None, words: int) -> np.ndarray:
+    """Hashes of the runs of ``words`` words in order; a shorter text is one run itself."""
     h = word_hashes(text)
     n = min(words, h.size)
     if not n:
@@ -45,4 +45,9 @@ def shingle_set(text: str | bytes | None, words: int) -> np.ndarray:
     runs = np.full(h.size - n + 1, n, "u8")
     for k in range(n):
         runs = mix(runs + h[k:h.size - n + 1 + k])
-    return np.unique(runs)
+    return runs
+
+
+def shingle_set(text: str | bytes | None, words: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``words`` words; a shorter text is one run itself."""
+    return np.unique(run_hashes(text, words))
