@@ -1,7 +1,7 @@
 """Removal of lines that occur in another place word for word or nearly so.
 
-Lines are compared by their character shingles. MinHash values of the shingles that start a word
-put similar lines into common buckets; the exact Jaccard similarity over all shingles decides. Linked
+Lines are compared by their character shingles. MinHash values of all shingles put
+similar lines into common buckets; the exact Jaccard similarity decides. Linked
 lines form components by a distributed union-find, and of each component only the first line in
 order of document and position stays. Everything runs as built-in Spark expressions.
 """
@@ -20,9 +20,6 @@ SIMILARITY_PERCENT = 80
 BANDS = 8
 BAND_VALUES = 3
 
-# The shingle at the start of each word, and of every 12th character in text without spaces.
-WORD_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))\S{{1,12}}\s*"
-
 
 def lines(docs: DataFrame) -> DataFrame:
     """(doc_id, version, pos, line, key) of every line that isn't blank; case and outer spaces don't count.
@@ -35,9 +32,11 @@ def lines(docs: DataFrame) -> DataFrame:
 
 def _buckets(docs: DataFrame) -> DataFrame:
     """(bucket, node): each distinct line under a hash of every band of its MinHash values."""
-    shingles = lines(docs).select(
-        "key", F.explode(F.regexp_extract_all("line", F.lit(WORD_SHINGLES), F.lit(1))).alias("shingle")
-    ).select("key", F.xxhash64("shingle").alias("h"))
+    # At four bytes a character a shingle is cut out by its place, without a search from the start.
+    wide = lines(docs).select("key", F.encode("line", "UTF-32").alias("wide"))
+    last = F.greatest(F.lit(0), (F.length("wide") / 4).cast("int") - SHINGLE_CHARS)
+    shingles = wide.select("key", "wide", F.explode(F.sequence(F.lit(0), last)).alias("i")).select(
+        "key", F.xxhash64(F.substring("wide", F.col("i") * 4 + 1, F.lit(4 * SHINGLE_CHARS))).alias("h"))
     # Under each mask another shingle is the least, as under another hash function.
     masks = [(0x9E3779B97F4A7C15 * (i + 1)) % (1 << 63) for i in range(BANDS * BAND_VALUES)]
     least = shingles.groupBy("key").agg(*[

@@ -160,6 +160,36 @@ def test_rows_of_one_id_lose_their_own_repeats_only(spark):
     assert sorted("\n".join(r.text for r in line_dedup.dedup_lines(same_place).collect()).split("\n")) == ["x", "y", "z"]
 
 
+def shingles_of(line):
+    return {line[i:i + 8] for i in range(max(len(line) - 7, 1))}
+
+
+def share_of_similar_in_a_bucket(spark, pairs):
+    """Of the pairs of lines that are similar by brute force, those that the buckets bring together."""
+    similar = []
+    for a, b in pairs:
+        x, y = shingles_of(a), shingles_of(b)
+        if a != b and 100 * len(x & y) >= 80 * len(x | y):
+            similar.append((a, b))
+    assert len(similar) > 300
+    docs = table(spark, [line for pair in similar for line in pair])
+    keys = {r.doc_id: r.key for r in line_dedup.lines(docs).select("doc_id", "key").collect()}
+    buckets = defaultdict(set)
+    for r in line_dedup._buckets(docs).collect():
+        buckets[r.node].add(r.bucket)
+    return sum(bool(buckets[keys[2 * k]] & buckets[keys[2 * k + 1]]) for k in range(len(similar))) / len(similar)
+
+
+def test_similar_lines_without_spaces_share_a_bucket(spark):
+    r = random.Random(8)
+    pairs = []
+    for _ in range(600):
+        line = "".join(chr(r.randrange(0x4E00, 0x9F00)) for _ in range(100))
+        at = r.randrange(10)
+        pairs.append((line, line[:at] + line[at + 1:]))
+    assert share_of_similar_in_a_bucket(spark, pairs) > 0.99
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
