@@ -37,10 +37,11 @@ def _buckets(docs: DataFrame) -> DataFrame:
     last = F.greatest(F.lit(0), (F.length("wide") / 4).cast("int") - SHINGLE_CHARS)
     shingles = wide.select("key", "wide", F.explode(F.sequence(F.lit(0), last)).alias("i")).select(
         "key", F.xxhash64(F.substring("wide", F.col("i") * 4 + 1, F.lit(4 * SHINGLE_CHARS))).alias("h"))
-    # Under each mask another shingle is the least, as under another hash function.
-    masks = [(0x9E3779B97F4A7C15 * (i + 1)) % (1 << 63) for i in range(BANDS * BAND_VALUES)]
-    least = shingles.groupBy("key").agg(*[
-        F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(m)), 32).cast("int")).alias(f"m{i}") for i, m in enumerate(masks)])
+    # Each half of a hash of the hash is a value of its own, as by another hash function.
+    values = BANDS * BAND_VALUES
+    hashes = shingles.select("key", *[F.xxhash64("h", F.lit(i)).alias(f"h{i}") for i in range(values // 2)])
+    halves = [half for i in range(values // 2) for half in (F.col(f"h{i}"), F.shiftleft(f"h{i}", 32))]
+    least = hashes.groupBy("key").agg(*[F.min(F.shiftright(half, 32).cast("int")).alias(f"m{i}") for i, half in enumerate(halves)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_VALUES + k}" for k in range(BAND_VALUES)]) for b in range(BANDS)]
     return least.select(F.explode(F.array(*bands)).alias("bucket"), F.col("key").alias("node"))
 

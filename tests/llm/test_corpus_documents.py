@@ -190,6 +190,17 @@ def test_similar_lines_without_spaces_share_a_bucket(spark):
     assert share_of_similar_in_a_bucket(spark, pairs) > 0.99
 
 
+def test_similar_short_lines_share_a_bucket(spark):
+    r = random.Random(9)
+    pairs = []
+    for _ in range(6000):
+        words = [r.choice(WORDS) for _ in range(r.randint(5, 20))]
+        at = r.randrange(len(words))
+        other = words[at][:-1] if r.random() < 0.5 else r.choice(WORDS)
+        pairs.append((" ".join(words), " ".join([*words[:at], other, *words[at + 1:]])))
+    assert share_of_similar_in_a_bucket(spark, pairs) > 0.995
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
