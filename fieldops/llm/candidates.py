@@ -2,8 +2,8 @@
 
 Two items are candidates if a bucket holds both. Comparing all pairs of a bucket would grow with the
 square of a group of copies. First each item is therefore compared with the smallest and the largest
-one of its buckets; that joins nearly every group. With ``features`` that rule out nearly all pairs
-that don't link, the pairs come next that a bucket holds but that are in different classes still.
+one of its buckets; that joins nearly every group. The pairs come next that a bucket holds but that
+are in different classes still, without those that a few features of the items rule out.
 Every candidate pair is then compared or already connected, as if all had been compared.
 """
 
@@ -28,15 +28,15 @@ def sent_if_small(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 def linked_classes(members: DataFrame, features: DataFrame | None, near: Callable[[str, str], Column] | None,
                    verify: Callable[[DataFrame], DataFrame], path: str, inline: tuple[str, ...] = (),
-                   near_inline: Callable[[str, str], Column] | None = None) -> DataFrame:
+                   near_inline: Callable[[str, str], Column] | None = None,
+                   features_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, component) of each node that a verified link joins to another.
 
-    Without ``features`` the second step is left out: a line, say, whose copies differ more from
-    both ends of their buckets than from each other can stay in several classes.
-
     ``members`` has a row (bucket, node) for each bucket of a node; ``features`` has one row for
     each node, with columns that ``near(a, b)`` compares under the prefixes ``a`` and ``b`` to rule
-    out pairs cheaply, and ``near_inline`` does so by the few columns ``inline`` while pairs are made;
+    out pairs cheaply, and ``near_inline`` does so by the few columns ``inline`` while pairs are made.
+    Where features of all nodes cost too much, ``features`` is None, and ``features_of`` takes the nodes
+    (node) that the second step is about and returns them with the columns ``inline``.
     ``verify`` takes pairs (a, b) and returns those that link. Intermediate
     tables go below ``path``.
     """
@@ -61,15 +61,18 @@ def linked_classes(members: DataFrame, features: DataFrame | None, near: Callabl
     stars = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
     links = verified(with_features(stars), "star")
     classes = connected_components(links)
-    if features is None:
-        return classes
 
     placed = shared.select("bucket", "node").distinct().join(classes, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
                                          F.count("*").alias("size")).where("c1 != c2 and size > 2").select("bucket")
     open_members = placed.join(mixed, "bucket")
-    open_members = open_members.join(features.select("node", *inline), "node")
+    if features is None:
+        open_members.select("node").distinct().write.parquet(f"{path}/open_nodes")
+        own = features_of(spark.read.parquet(f"{path}/open_nodes"))
+    else:
+        own = features.select("node", *inline)
+    open_members = open_members.join(own, "node")
     open_members.write.parquet(f"{path}/open")
     open_members = spark.read.parquet(f"{path}/open")
     sides = [open_members.select("bucket", *[F.col(c).alias(side if c == "node" else f"{side}_{c}")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.llm.candidates import linked_classes, sent_if_small
+from fieldops.llm.set_join import may_link
 from fieldops.session import new_run_dir
 
 SHINGLE_CHARS = 8
@@ -19,6 +20,7 @@ SIMILARITY_PERCENT = 80
 # 8 buckets of 3 values each: 99.7 % of the pairs at similarity 0.8 share one, and more above.
 BANDS = 8
 BAND_VALUES = 3
+VALUES = tuple(f"m{i}" for i in range(BANDS * BAND_VALUES))
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -30,20 +32,35 @@ def lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.lower(F.trim("line"))).where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
-def _buckets(docs: DataFrame) -> DataFrame:
-    """(bucket, node): each distinct line under a hash of every band of its MinHash values."""
+def _shingles(rows: DataFrame) -> DataFrame:
+    """(key, h): a hash of each shingle of the lines of ``rows`` (key, line)."""
     # At four bytes a character a shingle is cut out by its place, without a search from the start.
-    wide = lines(docs).select("key", F.encode("line", "UTF-32").alias("wide"))
+    wide = rows.select("key", F.encode("line", "UTF-32").alias("wide"))
     last = F.greatest(F.lit(0), (F.length("wide") / 4).cast("int") - SHINGLE_CHARS)
-    shingles = wide.select("key", "wide", F.explode(F.sequence(F.lit(0), last)).alias("i")).select(
+    return wide.select("key", "wide", F.explode(F.sequence(F.lit(0), last)).alias("i")).select(
         "key", F.xxhash64(F.substring("wide", F.col("i") * 4 + 1, F.lit(4 * SHINGLE_CHARS))).alias("h"))
+
+
+def _min_hashes(rows: DataFrame) -> DataFrame:
+    """(key, m0, m1, ...): the MinHash values of each distinct line of ``rows`` (key, line)."""
     # Each half of a hash of the hash is a value of its own, as by another hash function.
-    values = BANDS * BAND_VALUES
-    hashes = shingles.select("key", *[F.xxhash64("h", F.lit(i)).alias(f"h{i}") for i in range(values // 2)])
-    halves = [half for i in range(values // 2) for half in (F.col(f"h{i}"), F.shiftleft(f"h{i}", 32))]
-    least = hashes.groupBy("key").agg(*[F.min(F.shiftright(half, 32).cast("int")).alias(f"m{i}") for i, half in enumerate(halves)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_VALUES + k}" for k in range(BAND_VALUES)]) for b in range(BANDS)]
-    return least.select(F.explode(F.array(*bands)).alias("bucket"), F.col("key").alias("node"))
+    hashes = _shingles(rows).select("key", *[F.xxhash64("h", F.lit(i)).alias(f"h{i}") for i in range(len(VALUES) // 2)])
+    halves = [half for i in range(len(VALUES) // 2) for half in (F.col(f"h{i}"), F.shiftleft(f"h{i}", 32))]
+    return hashes.groupBy("key").agg(*[F.min(F.shiftright(half, 32).cast("int")).alias(name) for name, half in zip(VALUES, halves)])
+
+
+def _parities(rows: DataFrame) -> DataFrame:
+    """(key, size, p0 to p3): the number of distinct shingles of each line, and 256 parities of them."""
+    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
+    word = F.shiftright("h", 6).bitwiseAND(F.lit(3))
+    return _shingles(rows).distinct().groupBy("key").agg(
+        F.count("*").cast("int").alias("size"), *[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"p{i}") for i in range(4)])
+
+
+def _buckets(docs: DataFrame) -> DataFrame:
+    """(bucket, node): each distinct line under a hash of every band of its MinHash values."""
+    bands = [F.xxhash64(F.lit(b), *VALUES[b * BAND_VALUES:(b + 1) * BAND_VALUES]) for b in range(BANDS)]
+    return _min_hashes(lines(docs)).select(F.explode(F.array(*bands)).alias("bucket"), F.col("key").alias("node"))
 
 
 def _shingle_set(line: Column) -> Column:
@@ -58,17 +75,26 @@ def _shingle_set(line: Column) -> Column:
 
 def similar_lines(docs: DataFrame, path: str) -> DataFrame:
     """(node, component) of the keys of lines that are linked to a different line."""
+    rounds = iter(range(2))
+
+    def texts_of(keys: DataFrame) -> DataFrame:
+        return lines(docs).join(sent_if_small(keys), "key", "left_semi").select("key", "line").distinct()
+
+    def parities_of(nodes: DataFrame) -> DataFrame:
+        return _parities(texts_of(nodes.withColumnRenamed("node", "key"))).withColumnRenamed("key", "node")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(f"{path}/keys")
-        keys = sent_if_small(docs.sparkSession.read.parquet(f"{path}/keys"))
-        texts = lines(docs).join(keys, "key", "left_semi").select("key", "line").distinct()
+        stored = f"{path}/keys_{next(rounds)}"
+        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(stored)
+        texts = texts_of(docs.sparkSession.read.parquet(stored))
         both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a").join(
             texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
         sets = both.select("a", "b", _shingle_set(F.col("x")).alias("x"), _shingle_set(F.col("y")).alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         return sets.where(common * (100 + SIMILARITY_PERCENT) >= (F.size("x") + F.size("y")) * SIMILARITY_PERCENT)
 
-    return linked_classes(_buckets(docs), None, None, verify, path)
+    return linked_classes(_buckets(docs), None, None, verify, path, ("size", "p0", "p1", "p2", "p3"),
+                          lambda a, b: may_link(a, b, SIMILARITY_PERCENT), parities_of)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

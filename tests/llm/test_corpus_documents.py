@@ -201,6 +201,29 @@ def test_similar_short_lines_share_a_bucket(spark):
     assert share_of_similar_in_a_bucket(spark, pairs) > 0.995
 
 
+def test_lines_between_the_ends_of_a_bucket_are_compared(spark):
+    """Lines of one template, where many pairs are similar and many aren't, group as by brute force."""
+    r = random.Random(11)
+    template = prose(30, 12).split()
+    texts = []
+    for _ in range(60):
+        own = list(template)
+        for at in r.sample(range(30), 4):
+            own[at] = r.choice(WORDS)
+        texts += [" ".join(own), " ".join([*own[:-1], r.choice(WORDS)])]
+    sets, root = [shingles_of(t) for t in texts], list(range(len(texts)))
+    for _ in texts:
+        before = list(root)
+        for i, x in enumerate(sets):
+            for j in range(i):
+                if root[i] != root[j] and 100 * len(x & sets[j]) >= 80 * len(x | sets[j]):
+                    root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    found = [r.doc_id for r in line_dedup.dedup_lines(table(spark, texts)).where("n_removed = 0").collect()]
+    assert sorted(found) == sorted(set(root))
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
