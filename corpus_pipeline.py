@@ -32,11 +32,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word runs.
 
-    Rows of one doc_id count as one document.
+    The first is the one with the least doc_id, a null id after all others; then a hash of id and
+    text decides. Of rows equal in both, one stays. Texts without words all stay.
     """
-    groups = set_join.join_similar(docs, words=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = set_join.join_similar(keyed.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    rows = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_row")).agg(
+        F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    placed = rows.join(keyed.select("_row", "doc_id").distinct(), "_row")
+    first = placed.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    others = placed.join(first, "group").where(F.col("_row") != F.col("first._row")).select("_row")
+    left = keyed.join(others, "_row", "left_anti")
+    repeated = rows.where("copies > 1").select("_row")
+    once = left.join(repeated, "_row", "left_anti")
+    return once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

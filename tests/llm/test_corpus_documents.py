@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fieldops.llm import graph, line_dedup, mixing, packing, set_join, token_files
 from fieldops.llm.encoding import WordEncoder
 from fieldops.session import new_run_dir
@@ -258,6 +259,13 @@ def test_similar_texts_join_as_by_brute_force(spark, words, percent):
     assert set_join.join_similar(table(spark, [])).count() == 0
 
 
+def test_one_row_of_similar_documents_stays(spark):
+    one, two, three = (prose(60, k) for k in (21, 22, 23))
+    docs = table(spark, [one, one, two, three, three, two, two, "", ""], ids=[1, 2, 2, None, None, 5, 5, 6, 6])
+    found = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted([("1", one), ("2", two), ("None", three), ("6", ""), ("6", "")])
+
+
 def test_components_of_random_links(spark):
     links = [(RANDOM.randrange(300), RANDOM.randrange(300)) for _ in range(200)] + [(400 + k, 401 + k) for k in range(40)] + [(None, 1)]
     root = {n: n for link in links if None not in link for n in link}
