@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Larger means are split, because the terms of the distribution get too many and too small.
+MEAN_AT_MOST = 8.0
+
+
 def uniform(*cols: Column) -> Column:
     """A number in [0, 1) from a hash of the columns."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))
@@ -34,12 +38,19 @@ def poisson_quantile(u: Column, mean: Column, most: float) -> Column:
     return end["k"]
 
 
-def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperature: float, most: float) -> DataFrame:
+def poisson_copies(mean: Column, *key: Column) -> Column:
+    """A Poisson number of any mean, the same for the same key: the sum of numbers of small means."""
+    parts = F.greatest(F.lit(1), F.ceil(mean / MEAN_AT_MOST).cast("int"))
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + poisson_quantile(
+        uniform(*key, part), mean / parts, MEAN_AT_MOST))
+
+
+def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperature: float, most: float | None) -> DataFrame:
     """(source, rate): the mean number of copies that gives each source its share of all text.
 
     ``weights`` names each source's share; those it leaves out get none. Without it, shares are the
-    sources' sizes to the power of ``temperature``. The mixture is as large as ``docs`` unless a
-    source would be repeated more than ``most`` times, which is the limit of useful repetition.
+    sources' sizes to the power of ``temperature``. The mixture is as large as ``docs``. If that would repeat
+    a source more than ``most`` times, all rates are lowered alike: the mixture is smaller, its shares hold.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).cast("double").alias("size"))
     if weights is None:
@@ -50,11 +61,16 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperat
     shares = sizes.withColumn("share", share)
     total = shares.agg(F.sum("size").alias("all_size"), F.sum("share").alias("all_shares"))
     rate = F.col("share") * F.col("all_size") / F.col("all_shares") / F.col("size")
-    return shares.join(F.broadcast(total)).select("source", F.least(F.coalesce(rate, F.lit(0.0)), F.lit(most)).alias("rate"))
+    rates = shares.join(F.broadcast(total)).select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+    if most is None:
+        return rates
+    highest = rates.agg(F.max("rate").alias("highest"))
+    return rates.join(F.broadcast(highest)).select(
+        "source", (F.col("rate") * F.lit(float(most)) / F.greatest("highest", F.lit(float(most)))).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7,
-                most: float = 8.0, seed: int = 17) -> DataFrame:
+                most: float | None = None, seed: int = 17) -> DataFrame:
     """``docs`` with every row repeated as often as drawn, in random order over all partitions.
 
     Keeps the columns of ``docs``; needs ``doc_id``, ``source`` and ``text``. Rows of a null source
@@ -63,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     """
     rates = repetition_rates(docs, weights, temperature, most).select(F.col("source").alias("_source"), "rate")
     key = [F.col("doc_id"), F.xxhash64("text")]
-    drawn = poisson_quantile(uniform(F.lit(seed), *key), F.col("rate"), most)
+    drawn = poisson_copies(F.col("rate"), F.lit(seed), *key)
     copies = docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", drawn).where("_copies > 0")
     dealt = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).withColumn(
         "_place", F.xxhash64(F.lit(seed + 1), *key, F.col("_copy")))

@@ -124,6 +124,15 @@ def test_sources_reach_their_weights(spark):
     assert mixing.mix_sources(table(spark, ODD)).columns == docs.columns
 
 
+def test_small_sources_reach_their_weights(spark):
+    sources = ["a"] * 9900 + ["b"] * 100
+    docs = table(spark, ["0123456789"] * len(sources), sources=sources)
+    counts = {r.source: r["count"] for r in mixing.mix_sources(docs, {"a": 0.5, "b": 0.5}).groupBy("source").count().collect()}
+    assert all(abs(counts[s] - 5000) < 400 for s in "ab")
+    limited = {r.source: r["count"] for r in mixing.mix_sources(docs, {"a": 0.5, "b": 0.5}, most=8).groupBy("source").count().collect()}
+    assert all(abs(limited[s] - 800) < 150 for s in "ab")
+
+
 def test_poisson_quantile(spark):
     rows = spark.range(20_000).select(mixing.poisson_quantile(mixing.uniform("id"), spark_lit(2.5), 8.0).alias("k"))
     mean, variance = rows.selectExpr("avg(k)", "var_pop(k)").first()
