@@ -234,6 +234,13 @@ def test_lines_between_the_ends_of_a_bucket_are_compared(spark):
     assert sorted(found) == sorted(set(root))
 
 
+def test_every_pair_of_a_bucket_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_buckets", lambda docs: line_dedup.lines(docs).selectExpr("1L as bucket", "key as node"))
+    texts = [text for k in range(30, 36) for text in (prose(30, k), prose(30, k) + " end")]
+    found = line_dedup.dedup_lines(table(spark, texts)).collect()
+    assert sorted(r.doc_id for r in found if r.n_removed) == [1, 3, 5, 7, 9, 11]
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
