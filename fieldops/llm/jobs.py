@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm import (
-    embedding_dedup, language, line_dedup, mixing, packing, page_text, quality, set_join, token_files, topk_search,
+    embedding_dedup, language, license_scan, line_dedup, mixing, packing, page_text, quality, set_join, token_files,
+    topk_search, whitening,
 )
 from fieldops.session import new_run_dir
 
@@ -83,3 +84,26 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _id_remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and where every document names three common licenses, and all licenses that it states."""
+    found = license_scan.scan_licenses(_table(spark, base_dir, "documents"), {
+        "mit license": "mit", "apache license": "apache", "general public license": "gpl"})
+    named, starts = F.col("phrases.label"), F.col("phrases.first_word")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("licenses.label"))), ",").alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.sure", "licenses.sure")), F.lit(0.0)).alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable vector along each of the first 16 whitened components."""
+    rows, model = whitening.whiten(_table(spark, base_dir, "embeddings"))
+    explained = F.lit(model.explained.tolist() if model else []).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
