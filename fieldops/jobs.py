@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.operators import changelog, commands, dashboard, dispatch, imports, quality, search, timeseries, views
-from fieldops.plans import batches, refresh, snapshot
+from fieldops.plans import batches, command_log, refresh, snapshot
 from fieldops.functions.exprs import unicode_strip
 from fieldops.schemas import CHANGE_EVENT, DECODED_EVENT
 from fieldops.session import new_run_dir
@@ -467,10 +467,10 @@ def create_interventions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def command_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all job and status commands as one batch; store the jobs table and rejections."""
+    """Apply all job and status commands as one log; store the jobs table, map points and rejections."""
     t = Tables(spark, base_dir)
-    return batches.command_batch(t.interventions, t.job_commands, t.status_commands, t.users,
-                                 _store(spark, "command-batch"))
+    return command_log.apply_command_log(t.interventions, t.job_commands, t.status_commands, t.users,
+                                         _store(spark, "command-batch"), views.geo_view(t.interventions))
 
 
 def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

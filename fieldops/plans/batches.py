@@ -40,67 +40,6 @@ def apply_retention(jobs: DataFrame, store: TableStore, n: int = 100, geo: DataF
     return {"kept": kept, "deleted_count": store.read("deletions").first()["deleted_count"]}
 
 
-def command_batch(jobs: DataFrame, job_commands: DataFrame, status_commands: DataFrame, users: DataFrame,
-                  store: TableStore, as_of=None) -> DataFrame:
-    """Apply one mixed batch of job creates, updates, status changes and deletes.
-
-    The batch runs as phases in dependency order (creates, edits, status changes, deletes),
-    each judged against the table the previous phase stored, so no command waits for another
-    in one task and each phase starts from a short lineage. Seq order decides between commands
-    on the same job: an accepted delete wins over every later command on that job, which is
-    rejected as 'not_found'. Job and status commands keep their own seq; ``source`` tells them
-    apart. Stores the final jobs table, all decisions and the rejected ones; returns the
-    decisions.
-    """
-    from fieldops.operators import commands as cmds
-    from fieldops.schemas import INTERVENTIONS
-
-    def stored(name: str, df: DataFrame, schema=None) -> DataFrame:
-        store.write(name, df)
-        return store.read(name, schema)
-
-    deletes = stored("delete_decisions", cmds.delete_interventions(jobs, job_commands, users).decisions)
-    delete_seq = deletes.where(F.col("reason").isNull()).select("id", F.col("seq").alias("_deleted_at"))
-
-    def after_delete(df: DataFrame) -> DataFrame:
-        return df.join(delete_seq, "id", "left").withColumn(
-            "_gone", F.coalesce(F.col("seq") > F.col("_deleted_at"), F.lit(False)))
-
-    created = cmds.create_interventions(jobs, job_commands, users, as_of)
-    create_decisions = stored("create_decisions", created.decisions)
-    table = stored("interventions", created.tables["interventions"], INTERVENTIONS)
-
-    updates = after_delete(job_commands.where(F.col("action") == "update"))
-    edited = cmds.update_interventions(table, updates.where(~F.col("_gone")).drop("_deleted_at", "_gone"),
-                                       users, as_of)
-    update_decisions = stored("update_decisions", edited.decisions)
-    table = stored("interventions", edited.tables["interventions"], INTERVENTIONS)
-
-    statuses = after_delete(status_commands)
-    moved = cmds.apply_status_changes(table, statuses.where(~F.col("_gone")).drop("_deleted_at", "_gone"), users)
-    status_decisions = stored("status_decisions", moved.decisions)
-    stored("interventions", moved.tables["interventions"].join(delete_seq.select("id"), "id", "left_anti"),
-           INTERVENTIONS)
-
-    def tagged(df: DataFrame, source: str, action: str) -> DataFrame:
-        return df.select(F.lit(source).alias("source"), "seq", F.lit(action).alias("action"), "id", "reason")
-
-    gone_updates = updates.where(F.col("_gone")).select("seq", "id", F.lit("not_found").alias("reason"))
-    gone_status = statuses.where(F.col("_gone")).select("seq", "id", F.lit("not_found").alias("reason"))
-    decisions = (
-        tagged(create_decisions, "job", "create")
-        .unionByName(tagged(update_decisions.select("seq", "id", "reason").unionByName(gone_updates), "job",
-                            "update"))
-        .unionByName(tagged(deletes, "job", "delete"))
-        .unionByName(tagged(status_decisions.select("seq", "id", "reason").unionByName(gone_status), "status",
-                            "status"))
-    )
-    stored("decisions", decisions)
-    all_decisions = store.read("decisions")
-    store.write("rejected", all_decisions.where(F.col("reason").isNotNull()))
-    return all_decisions
-
-
 def store_validation(checked: DataFrame, store: TableStore) -> DataFrame:
     """Write valid and rejected commands apart; return both, read back."""
     from fieldops.operators.quality import split_valid

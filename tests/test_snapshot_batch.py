@@ -1,13 +1,9 @@
-"""Whole-dashboard snapshot and mixed command batch, checked against the single-purpose jobs."""
+"""Whole-dashboard snapshot, checked against the single-purpose jobs."""
 
-import tempfile
 from datetime import date
 
-from pyspark.sql import functions as F
-
-from fieldops.operators import commands, timeseries
-from fieldops.plans import batches, snapshot
-from fieldops.sources.store import TableStore
+from fieldops.operators import timeseries
+from fieldops.plans import snapshot
 from fieldops.sources.tables import Tables
 
 DAY = date(2024, 2, 29)
@@ -38,25 +34,3 @@ def test_snapshot_rows_match_global_and_technician_views(spark, sf001):
             assert row.forecast_next_day == tech_fc[row.scope_technician_id].predicted_count
             checked_tech += 1
     assert checked_admin > 0 and checked_tech > 0
-
-
-def test_command_batch_decides_every_command_once(spark, sf001):
-    t = Tables(spark, sf001)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="fieldops-batch-"))
-    decisions = batches.command_batch(t.interventions, t.job_commands, t.status_commands, t.users, store)
-    got = decisions.groupBy("source").count().collect()
-    assert {r.source: r["count"] for r in got} == {"job": t.job_commands.count(), "status": t.status_commands.count()}
-    assert decisions.select("source", "seq").distinct().count() == decisions.count()
-    table = store.read("interventions")
-    deleted = decisions.where((F.col("action") == "delete") & F.col("reason").isNull()).select("id")
-    assert table.join(deleted, "id", "left_semi").count() == 0
-    created = decisions.where((F.col("action") == "create") & F.col("reason").isNull())
-    assert table.join(created.select("id"), "id", "left_semi").count() == created.count()
-    # Status commands on jobs no delete touched decide exactly as on their own.
-    alone = commands.apply_status_changes(t.interventions, t.status_commands, t.users).decisions
-    gone = deleted.select(F.col("id").alias("_gone"))
-    same = alone.join(gone, alone["id"] == gone["_gone"], "left_anti") \
-        .join(decisions.where(F.col("source") == "status").select("seq", F.col("reason").alias("_r")), "seq")
-    untouched_by_edits = t.job_commands.where(F.col("action") == "update").select(F.col("id").alias("_edited"))
-    same = same.join(untouched_by_edits, same["id"] == untouched_by_edits["_edited"], "left_anti")
-    assert same.where(~F.col("reason").eqNullSafe(F.col("_r"))).count() == 0
