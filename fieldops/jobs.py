@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.operators import changelog, commands, dashboard, dispatch, imports, quality, search, timeseries, views
+from fieldops.operators import (
+    changelog, commands, dashboard, dispatch, history, imports, quality, search, timeseries, views,
+)
 from fieldops.plans import batches, command_log, refresh, snapshot
 from fieldops.functions.exprs import unicode_strip
 from fieldops.schemas import CHANGE_EVENT, DECODED_EVENT
@@ -614,3 +616,20 @@ def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
         streaming.run_to_end(streaming.start_analytics_views(spark, f"{root}/log", f"{root}/views",
                                                              available_now=True))
     return streaming.views_at(spark, f"{root}/views").daily_metrics()
+
+
+# -- history -----------------------------------------------------------------------------------
+
+def job_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dated versions of every job in the change log."""
+    return history.job_history(Tables(spark, base_dir).intervention_changes)
+
+
+def backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs in each status at the end of each day of January and February 2024."""
+    return history.backlog_history(job_history(spark, base_dir))
+
+
+def stage_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long jobs stay in each status before they move on."""
+    return history.stage_times(job_history(spark, base_dir))

@@ -67,8 +67,10 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded change events, quarantined records) from raw broker records.
 
     Tombstones (null values) are dropped. Each readable record gives one row keyed by
-    (topic, partition, offset); duplicated content at other offsets stays separate.
+    (topic, partition, offset); duplicated content at other offsets stays separate. Of a field that an
+    object names twice, the last value counts.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     live = messages.where(F.col("msg_value").isNotNull())
     v = F.try_parse_json("msg_value")
     envelope = F.col("topic") == ENVELOPE_TOPIC
@@ -97,7 +99,7 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         return instant_of(x)
 
     with_id = shaped.withColumn("id", typed("id"))
-    reason = F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), "not_a_json_object")         .when(F.col("id").isNull(), "missing_or_bad_id")
+    reason = F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), "not_a_json_object").when(F.col("id").isNull(), "missing_or_bad_id")
     judged = with_id.withColumn("reason", reason)
     decoded = judged.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset",
