@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.operators import (
-    changelog, commands, dashboard, dispatch, history, imports, quality, search, timeseries, views,
+    changelog, commands, dashboard, dispatch, history, imports, job_list as lists, quality, search, timeseries, views,
 )
 from fieldops.plans import batches, command_log, refresh, snapshot
 from fieldops.functions.exprs import unicode_strip
@@ -633,3 +633,38 @@ def backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long jobs stay in each status before they move on."""
     return history.stage_times(job_history(spark, base_dir))
+
+
+# -- lists, alerts and checks ------------------------------------------------------------------
+
+def job_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job list as a dispatcher, the pool technician and an administrator ask for it."""
+    t = Tables(spark, base_dir)
+    return lists.job_list(t.interventions, t.users, [
+        lists.JobListRequest("dispatch.nord@hq.example.net", text="CHAUDIÈRE", sort="title", descending=True),
+        lists.JobListRequest("POOL.techniciens@hq.example.net", sort="started_at", descending=True, page=1, size=5),
+        lists.JobListRequest("admin.central@hq.example.net", status="COMPLETED"),
+    ])
+
+
+def technician_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every technician's summary of each of the last 14 days."""
+    t = Tables(spark, base_dir)
+    return dashboard.technician_daily_summary(t.interventions, t.users)
+
+
+def validation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods with less than 80 % of finished jobs validated."""
+    return timeseries.validation_alerts(Tables(spark, base_dir).interventions)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the forecasts made between 21 January and 22 February 2024."""
+    t = Tables(spark, base_dir)
+    return timeseries.forecast_backtest(t.interventions, t.users)
+
+
+def validate_recommendation_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed field rules of every recommendation request; valid and rejected stored apart."""
+    checked = quality.validate_recommendation_requests(Tables(spark, base_dir).recommendation_requests)
+    return batches.store_validation(checked, TableStore(spark, new_run_dir(spark, "request-validation")))

@@ -128,6 +128,23 @@ def metrics_for_range(jobs: DataFrame, start: date, end: date, as_of: datetime)
     return views.daily_metrics_between(jobs, start, end, as_of)
 
 
+def technician_daily_summary(jobs: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
+    """One summary row per technician and day of a range, days without jobs included; nothing is rounded."""
+    d0, d1 = resolve_range(start, end, 14)
+    metrics = views.technician_daily_metrics(reported_between(jobs, d0, d1).drop("metric_date"))
+    of = lambda status, c: F.max(F.when(F.col("status") == status, F.col(c)))
+    days = metrics.groupBy("technician_id", "metric_date").agg(
+        *[F.coalesce(of(s, "total_count"), F.lit(0)).alias(s.lower()) for s in STATUSES],
+        of("COMPLETED", "avg_completion_seconds").alias("avg_completion_seconds"), of("VALIDATED", "validation_ratio").alias("validation_ratio"),
+        F.max("last_refreshed_at").alias("last_refreshed_at"))
+    frame = technicians(users).select(F.col("id").alias("technician_id"), F.explode(
+        F.sequence(F.lit(d0), F.lit(d1), F.expr("INTERVAL 1 DAY"))).alias("metric_date"))
+    names = [s.lower() for s in STATUSES]
+    filled = frame.join(days, ["technician_id", "metric_date"], "left").fillna(0, names)
+    return filled.select("technician_id", "metric_date", *names, sum(map(F.col, names)).alias("total"),
+                         "avg_completion_seconds", "validation_ratio", "last_refreshed_at")
+
+
 def status_distribution(jobs: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
     """Each day's summary unpivoted into one row per lifecycle status."""
     summary = daily_summary(jobs, start, end, as_of)
@@ -422,3 +439,18 @@ SELECT technician_id, min(latitude) AS min_latitude, max(latitude) AS max_latitu
 FROM interventions WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND technician_id IS NOT NULL
 GROUP BY technician_id
 """
+
+TECHNICIAN_DAILY_SUMMARY_SQL = f"""
+WITH m AS ({views.TECHNICIAN_DAILY_METRICS_SQL}),
+f AS (SELECT id AS technician_id, CAST(d AS DATE) AS metric_date
+      FROM users CROSS JOIN range(DATE '2024-02-16', DATE '2024-03-01', INTERVAL 1 DAY) r(d) WHERE role = 'TECH')
+SELECT technician_id, metric_date,
+       CAST(coalesce(sum(total_count) FILTER (WHERE status = 'SCHEDULED'), 0) AS BIGINT) AS scheduled,
+       CAST(coalesce(sum(total_count) FILTER (WHERE status = 'IN_PROGRESS'), 0) AS BIGINT) AS in_progress,
+       CAST(coalesce(sum(total_count) FILTER (WHERE status = 'COMPLETED'), 0) AS BIGINT) AS completed,
+       CAST(coalesce(sum(total_count) FILTER (WHERE status = 'VALIDATED'), 0) AS BIGINT) AS validated,
+       CAST(coalesce(sum(total_count), 0) AS BIGINT) AS total,
+       max(avg_completion_seconds) FILTER (WHERE status = 'COMPLETED') AS avg_completion_seconds, max(validation_ratio) AS validation_ratio,
+       max(last_refreshed_at) AS last_refreshed_at
+FROM f LEFT JOIN m USING (technician_id, metric_date) GROUP BY ALL
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.exprs import JAVA_TRIM_CHARS, like_pattern
@@ -34,26 +35,27 @@ def _text_filter(columns: list[str], text: str | None):
     return cond
 
 
-def search_interventions(jobs: DataFrame, text: str | None = None, status: str | None = None,
-                         assignment_mode: str | None = None, technician_id: int | None = None,
-                         planned_from: datetime | str | None = None,
-                         planned_to: datetime | str | None = None) -> DataFrame:
-    """Jobs matching every given filter; text is a case-insensitive LIKE on reference or title."""
-    out = jobs
-    cond = _text_filter(["reference", "title"], text)
-    if cond is not None:
-        out = out.where(cond)
+def search_condition(text: str | None = None, status: str | None = None, assignment_mode: str | None = None,
+                     technician_id: int | None = None, planned_from: datetime | str | None = None,
+                     planned_to: datetime | str | None = None) -> Column:
+    """Whether a job passes every given filter; text is a case-insensitive LIKE on reference or title."""
+    conditions = [_text_filter(["reference", "title"], text)]
     if status is not None:
-        out = out.where(F.col("status") == F.lit(status))
+        conditions.append(F.col("status") == F.lit(status))
     if assignment_mode is not None:
-        out = out.where(F.col("assignment_mode") == F.lit(assignment_mode))
+        conditions.append(F.col("assignment_mode") == F.lit(assignment_mode))
     if technician_id is not None:
-        out = out.where(F.col("technician_id") == F.lit(int(technician_id)))
+        conditions.append(F.col("technician_id") == F.lit(int(technician_id)))
     if planned_from is not None:
-        out = out.where(F.col("planned_at") >= ts(to_instant(planned_from)))
+        conditions.append(F.col("planned_at") >= ts(to_instant(planned_from)))
     if planned_to is not None:
-        out = out.where(F.col("planned_at") <= ts(to_instant(planned_to)))
-    return out.select(*JOB_COLUMNS)
+        conditions.append(F.col("planned_at") <= ts(to_instant(planned_to)))
+    return reduce(lambda a, b: a & b, [c for c in conditions if c is not None], F.lit(True))
+
+
+def search_interventions(jobs: DataFrame, **filters) -> DataFrame:
+    """Jobs that pass every given filter of ``search_condition``."""
+    return jobs.where(search_condition(**filters)).select(*JOB_COLUMNS)
 
 
 def search_users(users: DataFrame, role: str | None = None, text: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.exprs import (
@@ -303,6 +303,59 @@ def technician_forecasts(jobs: DataFrame, users: DataFrame, end=None) -> DataFra
     )
 
 
+def forecast_backtest(jobs: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
+    """Errors of the seven-day forecasts made on every day of a range, per technician and over all jobs.
+
+    Each series' days become one array, as long as the range, and the overlapping windows of 21 days are slices
+    of it, so every job is read and counted once. The naive forecast repeats the last day.
+    """
+    d0, d1 = to_day(start, date(2024, 1, 21)), to_day(end, date(2024, 2, 22))
+    if d0 > d1:
+        raise ValueError(f"from {d0} is after to {d1}")
+    first, last = d0 - timedelta(days=WINDOW_DAYS - 1), d1 + timedelta(days=HORIZON)
+    own = reported_between(jobs, first, last).groupBy("technician_id", F.col("metric_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    whole = planned_day_totals(jobs, first, last).select(F.lit(None).cast("long").alias("technician_id"), F.col("metric_date").alias("day"),
+                                                        F.col("total_count").alias("n"))
+    roster = technicians(users).select(F.col("id").alias("technician_id")).unionByName(jobs.sparkSession.range(1).select(
+        F.lit(None).cast("long").alias("technician_id")))
+    counts = own.unionByName(whole).groupBy(F.col("technician_id").alias("series")).agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day"))
+    days = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
+    dense = roster.join(counts, F.col("technician_id").eqNullSafe(F.col("series")), "left").select(
+        "technician_id", F.transform(days, lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0))).alias("x"))
+    windows = dense.select("technician_id", "x", F.explode(F.sequence(F.lit(1), F.lit((d1 - d0).days + 1))).alias("at"))
+    e = _level_exprs(F.col("window"))
+    forecasts = windows.select("technician_id", F.slice("x", F.col("at"), WINDOW_DAYS).alias("window"),
+                               F.slice("x", F.col("at") + WINDOW_DAYS, HORIZON).alias("actual")).select(
+        "technician_id", "actual", e["level"].alias("level"), e["last_observed"].alias("last_observed"))
+    steps = forecasts.select("technician_id", "last_observed", F.posexplode(F.arrays_zip(
+        _forecast_steps(F.col("level"), F.col("last_observed")).alias("predicted"), "actual")).alias("k", "step"))
+    error, naive = F.col("step.predicted") - F.col("step.actual"), F.col("last_observed") - F.col("step.actual")
+    return steps.groupBy("technician_id", (F.col("k") + 1).alias("horizon")).agg(
+        F.count("*").alias("forecasts"), F.avg(F.abs(error)).alias("mean_absolute_error"), F.avg(error).alias("mean_error"),
+        F.avg(F.abs(naive)).alias("naive_absolute_error"))
+
+
+def validation_alerts(jobs: DataFrame, threshold: float = 80.0) -> DataFrame:
+    """Periods in which the validated share of finished jobs stays below a threshold, per technician and over all.
+
+    Jobs are counted per technician and day first, so the windows see one row for each day of a series. Days without
+    finished jobs interrupt nothing; a share equal to the threshold ends a period.
+    """
+    done = jobs.where(F.col("status").isin("COMPLETED", "VALIDATED")).groupBy("technician_id", F.to_date("planned_at").alias("day")).agg(
+        F.count_if(F.col("status") == "VALIDATED").alias("validated"), F.count("*").alias("finished"))
+    series = done.where("technician_id is not null").unionByName(
+        done.groupBy("day").agg(F.sum("validated").alias("validated"), F.sum("finished").alias("finished")).withColumn(
+            "technician_id", F.lit(None).cast("long")))
+    by_day = Window.partitionBy("technician_id").orderBy("day")
+    ratio = F.lit(100.0) * F.col("validated") / F.col("finished")
+    days = series.select("technician_id", "day", ratio.alias("ratio"), F.lead("day").over(by_day).isNull().alias("is_last"),
+                         F.count_if(ratio >= threshold).over(by_day).alias("good_days"))
+    return days.where(F.col("ratio") < threshold).groupBy("technician_id", "good_days").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("*").alias("days"), F.min("ratio").alias("lowest_ratio"),
+        F.bool_or("is_last").alias("ongoing")).drop("good_days")
+
+
 def technician_insights(jobs: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
     """Trend, validation and SLA insights for every TECH user and day of the range."""
     d0, d1 = resolve_range(start, end, 14)
@@ -475,6 +528,34 @@ FROM y
 """
 
 
+FORECAST_BACKTEST_SQL = """
+WITH s AS (SELECT NULL::BIGINT AS t UNION ALL SELECT id FROM users WHERE role = 'TECH'),
+n AS (SELECT NULL::BIGINT AS t, CAST(planned_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS c FROM interventions GROUP BY ALL
+      UNION ALL SELECT technician_id, CAST(coalesce(planned_at, started_at, created_at) AT TIME ZONE 'UTC' AS DATE), count(*)
+      FROM interventions WHERE technician_id IS NOT NULL GROUP BY ALL),
+x AS (SELECT s.t, CAST(d AS DATE) AS day, coalesce(n.c, 0) AS c
+      FROM s CROSS JOIN range(DATE '2024-01-01', DATE '2024-03-01', INTERVAL 1 DAY) r(d) LEFT JOIN n ON n.t IS NOT DISTINCT FROM s.t AND n.day = d),
+l AS (SELECT a.t, a.day, a.c AS last, sum(b.c * CASE WHEN a.day - b.day = 20 THEN 0.5 ** 20 ELSE 0.5 ** (a.day - b.day + 1) END) AS level
+      FROM x a JOIN x b ON b.t IS NOT DISTINCT FROM a.t AND a.day - b.day BETWEEN 0 AND 20
+      WHERE a.day BETWEEN DATE '2024-01-21' AND DATE '2024-02-22' GROUP BY ALL),
+e AS (SELECT l.t, x.day - l.day AS h, greatest(0, floor(0.5 * last + 0.5 * level + 0.5)) - x.c AS error, last - x.c AS naive
+      FROM l JOIN x ON x.t IS NOT DISTINCT FROM l.t AND x.day - l.day BETWEEN 1 AND 7)
+SELECT t AS technician_id, h AS horizon, count(*) AS forecasts, avg(abs(error)) AS mean_absolute_error, avg(error) AS mean_error,
+       avg(abs(naive)) AS naive_absolute_error
+FROM e GROUP BY t, h
+"""
+
+VALIDATION_ALERTS_SQL = """
+WITH j AS (SELECT technician_id AS t, CAST(planned_at AT TIME ZONE 'UTC' AS DATE) AS day, status = 'VALIDATED' AS v
+           FROM interventions WHERE status IN ('COMPLETED', 'VALIDATED')),
+r AS (SELECT NULL::BIGINT AS t, day, 100.0 * count(*) FILTER (WHERE v) / count(*) AS ratio FROM j GROUP BY day
+      UNION ALL SELECT t, day, 100.0 * count(*) FILTER (WHERE v) / count(*) FROM j WHERE t IS NOT NULL GROUP BY t, day),
+p AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY day) AS i, max(day) OVER (PARTITION BY t) AS final FROM r),
+b AS (SELECT *, i - row_number() OVER (PARTITION BY t ORDER BY day) AS run FROM p WHERE ratio < 80)
+SELECT t AS technician_id, min(day) AS first_date, max(day) AS last_date, count(*) AS days, min(ratio) AS lowest_ratio, max(day) = any_value(final) AS ongoing
+FROM b GROUP BY t, run
+"""
+
 def _with_refs():
     from fieldops.operators import views
     g = globals()

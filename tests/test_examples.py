@@ -221,10 +221,11 @@ def test_decode_messages_rules(spark):
         (flat, 0, 7, "{}", '{"id": "8"}', ts),
         (flat, 0, 8, "{}", '{"id": 9.5}', ts),
         (flat, 0, 9, "{}", '{"id": 10, "title": "trunc', ts),
+        (flat, 0, 10, "{}", '{"id": 11, "title": "first", "title": "last"}', ts),
     ]
     decoded, quarantine = decode_messages(spark.createDataFrame(msgs, CHANGE_MESSAGES))
     rows = {r.offset: r for r in decoded.collect()}
-    assert set(rows) == {1, 2, 3, 4}
+    assert set(rows) == {1, 2, 3, 4, 10} and rows[10].title == "last"
     assert rows[1].planned_at == rows[2].planned_at == datetime(2024, 2, 1, 10)
     assert rows[2].title is None and rows[2].latitude is None and rows[2].longitude == 1.5
     assert (rows[2].op, rows[2].source_ts_ms) == ("u", datetime(2024, 2, 1, 10))
