@@ -1,15 +1,18 @@
 """From buckets of similar items to classes of linked items, without writing out all pairs.
 
 Two items are candidates if a bucket holds both. Comparing all pairs of a bucket would grow with the
-square of a group of copies. First each item is therefore compared with the smallest and the largest
-one of its buckets; that joins nearly every group. The pairs come next that a bucket holds but that
-are in different classes still, without those that a few features of the items rule out.
+square of a group of copies, so the members of a bucket are compared with one hub at a time. The first hubs
+are its smallest and its largest item, which joins most groups. Variants of one text often resemble that
+text more than each other, so the next hub is the member nearest to what most of the members still apart have
+in common. The pairs come last that a bucket holds but that are in different classes still, without those
+that a few features rule out. A bucket's largest class is never paired with itself there.
 Every candidate pair is then compared or already connected, as if all had been compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from fieldops.llm.graph import connected_components
 
 # Rows of a key and a few numbers that a join sends to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+HUB_ROUNDS = 3
 
 
 def sent_if_small(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
@@ -26,62 +30,89 @@ def sent_if_small(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= most else stored
 
 
-def linked_classes(members: DataFrame, features: DataFrame | None, near: Callable[[str, str], Column] | None,
-                   verify: Callable[[DataFrame], DataFrame], path: str, inline: tuple[str, ...] = (),
-                   near_inline: Callable[[str, str], Column] | None = None,
-                   features_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, component) after further links, which join whole classes."""
+    named = links
+    for side in "ab":
+        own = classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
+        named = named.join(own, side, "left").withColumn(f"{side}_class", F.coalesce(f"{side}_class", side))
+    roots = connected_components(named.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
+    moved = roots.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    kept = classes.join(moved, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    return kept.unionByName(roots.join(classes, "node", "left_anti")).checkpoint()
+
+
+def _common_bits(column: str) -> tuple[list[Column], Column]:
+    """Counts of the 64 bits of a column, two to a number, and the bits that more than half of the rows have."""
+    counts = [F.sum(F.shiftright(column, j).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"{column}_{j}") for j in range(32)]
+
+    def bit(j: int, place: int) -> Column:
+        count = F.shiftrightunsigned(f"{column}_{j}", 32) if place else F.col(f"{column}_{j}").bitwiseAND(F.lit((1 << 32) - 1))
+        return F.when(count * 2 > F.col("rows"), F.shiftleft(F.lit(1).cast("long"), j + 32 * place)).otherwise(F.lit(0).cast("long"))
+
+    return counts, reduce(lambda a, b: a.bitwiseOR(b), [bit(j, place) for j in range(32) for place in (0, 1)])
+
+
+def _with_hubs(open_members: DataFrame) -> DataFrame:
+    """The members of each bucket, with the one nearest to the parities that most of those outside the largest class have."""
+    counts, common = zip(*[_common_bits(c) for c in ("p0", "p1")])
+    usual = open_members.where("not largest").groupBy("bucket").agg(F.count("*").alias("rows"), *counts[0], *counts[1]).select(
+        "bucket", common[0].alias("usual_0"), common[1].alias("usual_1"))
+    apart = F.bit_count(F.col("p0").bitwiseXOR(F.col("usual_0"))) + F.bit_count(F.col("p1").bitwiseXOR(F.col("usual_1")))
+    own = [c for c in open_members.columns if c not in ("bucket", "largest")]
+    hubs = open_members.join(usual, "bucket").groupBy("bucket").agg(F.min_by(F.struct(*own), F.struct(apart, "node")).alias("hub"))
+    return open_members.select("bucket", *[F.col(c).alias("a" if c == "node" else f"a_{c}") for c in own]).join(
+        hubs.select("bucket", *[F.col(f"hub.{c}").alias("b" if c == "node" else f"b_{c}") for c in own]), "bucket")
+
+
+def linked_classes(members: DataFrame, features_of: Callable[[DataFrame], DataFrame], near: Callable[[str, str], Column],
+                   verify: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
     """(node, component) of each node that a verified link joins to another.
 
-    ``members`` has a row (bucket, node) for each bucket of a node; ``features`` has one row for
-    each node, with columns that ``near(a, b)`` compares under the prefixes ``a`` and ``b`` to rule
-    out pairs cheaply, and ``near_inline`` does so by the few columns ``inline`` while pairs are made.
-    Where features of all nodes cost too much, ``features`` is None, and ``features_of`` takes the nodes
-    (node) that the second step is about and returns them with the columns ``inline``.
-    ``verify`` takes pairs (a, b) and returns those that link. Intermediate
-    tables go below ``path``.
+    ``members`` has a row (bucket, node) for each bucket of a node. ``features_of`` takes nodes (node) and returns
+    them with size and parities (size, p0, p1, ...), which ``near(a, b)`` compares under the prefixes ``a`` and ``b`` to
+    rule out pairs. ``verify`` takes pairs (a, b) and returns those that link. Intermediate tables go below ``path``.
     """
     spark = members.sparkSession
-    members = members.repartition("bucket")  # once for the minima and the join with them
-    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members.join(ends, "bucket").write.parquet(f"{path}/shared")
-    shared = spark.read.parquet(f"{path}/shared")
 
-    def with_features(pairs: DataFrame) -> DataFrame:
-        for side in "ab" if features is not None else "":
-            own = features.select(*[F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in features.columns])
-            pairs = pairs.join(own, side)
-        return pairs.where(near("a", "b")).select("a", "b") if features is not None else pairs
-
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs.write.parquet(f"{path}/{name}_pairs")
-        verify(spark.read.parquet(f"{path}/{name}_pairs")).select("a", "b").write.parquet(f"{path}/{name}_links")
-        return spark.read.parquet(f"{path}/{name}_links")
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
+    members = members.repartition("bucket")  # once for the minima and the join with them
+    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = stored(members.join(ends, "bucket"), "shared")
     to_ends = shared.select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
-    stars = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
-    links = verified(with_features(stars), "star")
-    classes = connected_components(links)
-
-    placed = shared.select("bucket", "node").distinct().join(classes, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
-                                         F.count("*").alias("size")).where("c1 != c2 and size > 2").select("bucket")
-    open_members = placed.join(mixed, "bucket")
-    if features is None:
-        open_members.select("node").distinct().write.parquet(f"{path}/open_nodes")
-        own = features_of(spark.read.parquet(f"{path}/open_nodes"))
-    else:
-        own = features.select("node", *inline)
-    open_members = open_members.join(own, "node")
-    open_members.write.parquet(f"{path}/open")
-    open_members = spark.read.parquet(f"{path}/open")
-    sides = [open_members.select("bucket", *[F.col(c).alias(side if c == "node" else f"{side}_{c}")
-                                             for c in open_members.columns if c != "bucket"]) for side in "ab"]
-    across = sides[0].join(sides[1], "bucket").where(
-        (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & near_inline("a", "b"))
-    # Pairs with an end of their bucket have been compared already.
-    rest = across.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = verified(with_features(rest), "rest")
-    if more.isEmpty():
-        return classes
-    return connected_components(links.unionByName(more))
+    pairs = stored(to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "end_pairs")
+    classes = connected_components(stored(verify(pairs).select("a", "b"), "end_links"))
+
+    def open_members(classes: DataFrame) -> DataFrame:
+        """Members of buckets that hold several classes and more than the two ends, and whether their class is the largest there."""
+        placed = shared.select("bucket", "node").distinct().join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        parts = placed.groupBy("bucket", "component").count()
+        mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"),
+                                            F.sum("count").alias("size")).where("parts > 1 and size > 2")
+        return placed.join(mixed.select("bucket", "main"), "bucket").select("bucket", "node", "component", (F.col("component") == F.col("main")).alias("largest"))
+
+    features, hubs, k = None, True, 0
+    while True:
+        left = stored(open_members(classes), f"open_{k}")
+        if features is None:
+            features = stored(features_of(stored(left.select("node").distinct(), "open_nodes")), "features")
+        left = left.join(features, "node")
+        if hubs:
+            found = _with_hubs(left)
+        else:
+            sides = [left.select("bucket", *[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in left.columns if c != "bucket"]) for side in "ab"]
+            found = sides[0].where("not a_largest").join(sides[1], "bucket").where("b_largest or a < b")
+        found = found.where((F.col("a_component") != F.col("b_component")) & near("a", "b")).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+        new_pairs = stored(found, f"pairs_{k}")
+        links = stored(verify(new_pairs).select("a", "b"), f"links_{k}")
+        pairs, k = pairs.unionByName(new_pairs), k + 1
+        merged = not links.isEmpty()
+        if merged:
+            classes = _merged(classes, links)
+        if not hubs:
+            return classes
+        hubs = merged and k < HUB_ROUNDS

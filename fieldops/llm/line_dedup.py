@@ -8,6 +8,8 @@ order of document and position stays. Everything runs as built-in Spark expressi
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from fieldops.session import new_run_dir
 
 SHINGLE_CHARS = 8
 SIMILARITY_PERCENT = 80
+# 64 parities each: lines of hundreds of characters need many to tell how much they differ.
+PARITY_WORDS = 16
 # 8 buckets of 3 values each: 99.7 % of the pairs at similarity 0.8 share one, and more above.
 BANDS = 8
 BAND_VALUES = 3
@@ -49,14 +53,6 @@ def _min_hashes(rows: DataFrame) -> DataFrame:
     return hashes.groupBy("key").agg(*[F.min(F.shiftright(half, 32).cast("int")).alias(name) for name, half in zip(VALUES, halves)])
 
 
-def _parities(rows: DataFrame) -> DataFrame:
-    """(key, size, p0 to p3): the number of distinct shingles of each line, and 256 parities of them."""
-    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
-    word = F.shiftright("h", 6).bitwiseAND(F.lit(3))
-    return _shingles(rows).distinct().groupBy("key").agg(
-        F.count("*").cast("int").alias("size"), *[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"p{i}") for i in range(4)])
-
-
 def _buckets(docs: DataFrame) -> DataFrame:
     """(bucket, node): each distinct line under a hash of every band of its MinHash values."""
     bands = [F.xxhash64(F.lit(b), *VALUES[b * BAND_VALUES:(b + 1) * BAND_VALUES]) for b in range(BANDS)]
@@ -73,9 +69,17 @@ def _shingle_set(line: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-32")), runs)))
 
 
+def _parities(rows: DataFrame) -> DataFrame:
+    """(key, size, p0, p1, ...): the number of distinct shingles of each line, and 1024 parities of them."""
+    hashes = rows.select("key", F.explode(_shingle_set(F.col("line"))).alias("h")).select(
+        "key", F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"), F.shiftright("h", 6).bitwiseAND(F.lit(PARITY_WORDS - 1)).alias("word"))
+    return hashes.groupBy("key").agg(F.count("*").cast("int").alias("size"), *[
+        F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(F.lit(0))).alias(f"p{k}") for k in range(PARITY_WORDS)])
+
+
 def similar_lines(docs: DataFrame, path: str) -> DataFrame:
     """(node, component) of the keys of lines that are linked to a different line."""
-    rounds = iter(range(2))
+    rounds = count()
 
     def texts_of(keys: DataFrame) -> DataFrame:
         return lines(docs).join(sent_if_small(keys), "key", "left_semi").select("key", "line").distinct()
@@ -84,17 +88,17 @@ def similar_lines(docs: DataFrame, path: str) -> DataFrame:
         return _parities(texts_of(nodes.withColumnRenamed("node", "key"))).withColumnRenamed("key", "node")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        stored = f"{path}/keys_{next(rounds)}"
-        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(stored)
-        texts = texts_of(docs.sparkSession.read.parquet(stored))
-        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a").join(
-            texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
-        sets = both.select("a", "b", _shingle_set(F.col("x")).alias("x"), _shingle_set(F.col("y")).alias("y"))
+        k, spark = next(rounds), docs.sparkSession
+        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(f"{path}/keys_{k}")
+        # Sets are stored, so that each is made once and not for every pair.
+        texts_of(spark.read.parquet(f"{path}/keys_{k}")).select("key", _shingle_set(F.col("line")).alias("hashes")).write.parquet(f"{path}/sets_{k}")
+        sets = spark.read.parquet(f"{path}/sets_{k}")
+        both = pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("x")), "a").join(
+            sets.select(F.col("key").alias("b"), F.col("hashes").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
-        return sets.where(common * (100 + SIMILARITY_PERCENT) >= (F.size("x") + F.size("y")) * SIMILARITY_PERCENT)
+        return both.where(common * (100 + SIMILARITY_PERCENT) >= (F.size("x") + F.size("y")) * SIMILARITY_PERCENT)
 
-    return linked_classes(_buckets(docs), None, None, verify, path, ("size", "p0", "p1", "p2", "p3"),
-                          lambda a, b: may_link(a, b, SIMILARITY_PERCENT), parities_of)
+    return linked_classes(_buckets(docs), parities_of, lambda a, b: may_link(a, b, SIMILARITY_PERCENT, PARITY_WORDS), verify, path)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -104,8 +108,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     lines the first one in order of doc_id stays, a null id before all others; then a hash of the text
     and the position decide. Rows equal in doc_id and text count as one document, so the same place
     in each of them stays. Blank lines stay, a null
-    text stays null, other columns are passed on, and an empty table gives no rows.
+    text stays null, other columns are passed on, and an empty table gives no rows. Columns that are named like
+    the two added ones are replaced.
     """
+    docs = docs.drop("n_lines", "n_removed")
     path = new_run_dir(docs.sparkSession, "line-dedup")
     classes = similar_lines(docs, path)
     # One number for (doc_id, 31 bits of the version, pos), whose least value is found without sorting.

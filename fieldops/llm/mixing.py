@@ -77,9 +77,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     count as one source. Rows equal in doc_id and text draw the same number, each for itself. An
     empty table gives no rows.
     """
-    rates = repetition_rates(docs, weights, temperature, most).select(F.col("source").alias("_source"), "rate")
+    rates = repetition_rates(docs, weights, temperature, most).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
     key = [F.col("doc_id"), F.xxhash64("text")]
-    drawn = poisson_copies(F.col("rate"), F.lit(seed), *key)
+    drawn = poisson_copies(F.col("_rate"), F.lit(seed), *key)
     copies = docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", drawn).where("_copies > 0")
     dealt = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).withColumn(
         "_place", F.xxhash64(F.lit(seed + 1), *key, F.col("_copy")))

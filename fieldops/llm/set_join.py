@@ -13,6 +13,7 @@ Equal sets are one node of the join, so groups of copies never meet each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,8 @@ SIMILARITY_PERCENT = 90
 # Elements in more first places than a share of all places are ordered last; the list is bounded.
 FREQUENT_AT_MOST = 200_000
 LEAST_FREQUENT = 32
-# Of two sets' least 16 elements a similarity of 0.8 leaves fewer than 5 in common once in 300,000
-# cases, and one of 0.9 once in a billion. Sets of fewer elements are told apart by parities alone.
-LEAST_ELEMENTS = 16
-LEAST_COMMON = 5
-LARGE_SET = 200
 
-NODE_SCHEMA = "doc_id long, node long, size int, p0 long, p1 long, p2 long, p3 long, least array<long>, first array<long>"
+NODE_SCHEMA = "doc_id long, node long, size int, p0 long, p1 long, p2 long, p3 long, first array<long>"
 
 
 def first_places(size: int, percent: int) -> int:
@@ -54,20 +50,14 @@ def parities(elements: np.ndarray) -> np.ndarray:
     return np.packbits(counts.astype("u1")).view("i8")
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
+def may_link(a: str, b: str, percent: int, words: int = 4) -> Column:
     """Whether sizes and parities allow the similarity; never false for sets that have it."""
     x, y = F.col(f"{a}_size").cast("long"), F.col(f"{b}_size").cast("long")
-    apart = sum((F.bit_count(F.col(f"{a}_p{i}").bitwiseXOR(F.col(f"{b}_p{i}"))) for i in range(1, 4)),
+    apart = sum((F.bit_count(F.col(f"{a}_p{i}").bitwiseXOR(F.col(f"{b}_p{i}"))) for i in range(1, words)),
                 F.bit_count(F.col(f"{a}_p0").bitwiseXOR(F.col(f"{b}_p0"))))
     return (F.least(x, y) * 100 >= F.greatest(x, y) * percent) & (apart * (100 + percent) <= (x + y) * (100 - percent))
 
 
-def least_agree(a: str, b: str) -> Column:
-    """Whether large sets have enough of their least elements in common."""
-    small = F.least(F.col(f"{a}_size"), F.col(f"{b}_size")) < LARGE_SET
-    return small | (F.size(F.array_intersect(f"{a}_least", f"{b}_least")) >= LEAST_COMMON)
-
-
 def boundary_size(sizes: list[tuple[int, int]], crowding: float, percent: int) -> int:
     """The largest size entered by pairs: where pairs cost less than lists of ``crowding`` members.
 
@@ -121,12 +111,12 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
 
     def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in range(9)]
+            columns: list[list] = [[] for _ in range(8)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 s = shingle_set(text.as_py(), words)
                 bits = parities(s).tolist()
                 first = s[:first_places(s.size, percent)].view("i8") if s.size else s.view("i8")
-                for column, value in zip(columns, (doc_id, set_node(s) if s.size else None, s.size, *bits, s[:LEAST_ELEMENTS].view("i8"), first)):
+                for column, value in zip(columns, (doc_id, set_node(s) if s.size else None, s.size, *bits, first)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, NODE_ARROW.types)], schema=NODE_ARROW)
 
@@ -157,10 +147,16 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(buckets).view("i8")), pa.array(np.concatenate(own))],
                                                  names=["bucket", "node"])
 
-    rounds = iter(range(2))
+    rounds = count()
 
     def verify(pairs: DataFrame) -> DataFrame:
-        stored = f"{path}/ids_{next(rounds)}"
+        k = next(rounds)
+        stored = f"{path}/ids_{k}"
+        if not k:  # later pairs have passed this test
+            for side in "ab":
+                pairs = pairs.join(features.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in features.columns]), side)
+            pairs.where(may_link("a", "b", percent)).select("a", "b").write.parquet(f"{path}/likely")
+            pairs = spark.read.parquet(f"{path}/likely")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         nodes.join(wanted, "node", "left_semi").groupBy("node").agg(
             F.min("doc_id").alias("_id")).select("_id").distinct().write.parquet(stored)
@@ -187,9 +183,9 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     members = texts.mapInArrow(members_of, "bucket long, node long").distinct()
-    features = nodes.where("node is not null").select("node", "size", "p0", "p1", "p2", "p3", "least").dropDuplicates(["node"])
-    classes = linked_classes(members, features, lambda a, b: may_link(a, b, percent) & least_agree(a, b), verify, path,
-                             ("size", "p0", "p1", "p2", "p3"), lambda a, b: may_link(a, b, percent))
+    features = nodes.where("node is not null").select("node", "size", "p0", "p1", "p2", "p3").dropDuplicates(["node"])
+    classes = linked_classes(members, lambda open_nodes: features.join(open_nodes, "node", "left_semi"),
+                             lambda a, b: may_link(a, b, percent), verify, path)
 
     rooted = nodes.select("doc_id", "node", "size").join(classes, "node", "left").withColumn("root", F.coalesce("component", "node"))
     least_ids = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -198,4 +194,4 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
 
 
 NODE_ARROW = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int32()),
-                        *[(f"p{i}", pa.int64()) for i in range(4)], ("least", pa.list_(pa.int64())), ("first", pa.list_(pa.int64()))])
+                        *[(f"p{i}", pa.int64()) for i in range(4)], ("first", pa.list_(pa.int64()))])

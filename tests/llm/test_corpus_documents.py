@@ -133,6 +133,13 @@ def test_small_sources_reach_their_weights(spark):
     assert all(abs(limited[s] - 800) < 150 for s in "ab")
 
 
+def test_columns_named_like_results_do_no_harm(spark):
+    docs = table(spark, ["a line\nb", "a line"], sources=["s", "s"]).selectExpr("*", "'own' as rate", "7 as n_lines", "8 as n_removed", "9 as score")
+    assert {r.rate for r in mixing.mix_sources(docs, seed=3).collect()} <= {"own"}
+    assert sorted((r.n_lines, r.n_removed) for r in line_dedup.dedup_lines(docs).collect()) == [(1, 1), (2, 0)]
+    assert corpus_pipeline.remove_repeated_lines(spark, docs, "").columns == docs.columns
+
+
 def test_poisson_quantile(spark):
     rows = spark.range(20_000).select(mixing.poisson_quantile(mixing.uniform("id"), spark_lit(2.5), 8.0).alias("k"))
     mean, variance = rows.selectExpr("avg(k)", "var_pop(k)").first()
