@@ -1,7 +1,7 @@
 """From buckets of similar items to classes of linked items, without writing out all pairs.
 
 Two items are candidates if a bucket holds both. Comparing all pairs of a bucket would grow with the
-square of a group of copies, so the members of a bucket are compared with one hub at a time. The first hubs
+square of a group of copies, so the members of a large bucket are compared with one hub at a time. The first hubs
 are its smallest and its largest item, which joins most groups. Variants of one text often resemble that
 text more than each other, so the next hub is the member nearest to what most of the members still apart have
 in common. The pairs come last that a bucket holds but that are in different classes still, without those
@@ -23,6 +23,8 @@ from fieldops.llm.graph import connected_components
 # Rows of a key and a few numbers that a join sends to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 HUB_ROUNDS = 3
+# In smaller buckets all pairs are few.
+HUB_FROM = 16
 
 
 def sent_if_small(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
@@ -92,17 +94,18 @@ def linked_classes(members: DataFrame, features_of: Callable[[DataFrame], DataFr
         parts = placed.groupBy("bucket", "component").count()
         mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"),
                                             F.sum("count").alias("size")).where("parts > 1 and size > 2")
-        return placed.join(mixed.select("bucket", "main"), "bucket").select("bucket", "node", "component", (F.col("component") == F.col("main")).alias("largest"))
+        return placed.join(mixed.select("bucket", "main", "size"), "bucket").select(
+            "bucket", "node", "component", (F.col("component") == F.col("main")).alias("largest"), "size")
 
     features, hubs, k = None, True, 0
     while True:
         left = stored(open_members(classes), f"open_{k}")
         if features is None:
             features = stored(features_of(stored(left.select("node").distinct(), "open_nodes")), "features")
-        left = left.join(features, "node")
         if hubs:
-            found = _with_hubs(left)
+            found = _with_hubs(left.where(F.col("size") > HUB_FROM).drop("size").join(features, "node"))
         else:
+            left = left.drop("size").join(features, "node")
             sides = [left.select("bucket", *[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in left.columns if c != "bucket"]) for side in "ab"]
             found = sides[0].where("not a_largest").join(sides[1], "bucket").where("b_largest or a < b")
         found = found.where((F.col("a_component") != F.col("b_component")) & near("a", "b")).select(

@@ -77,26 +77,31 @@ def _parities(rows: DataFrame) -> DataFrame:
         F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(F.lit(0))).alias(f"p{k}") for k in range(PARITY_WORDS)])
 
 
+def _similar(x: Column, y: Column) -> Column:
+    """Whether two lines are similar; each set is bound to a name, so that it is made once."""
+    sets = F.array(F.struct(_shingle_set(x).alias("x"), _shingle_set(y).alias("y")))
+    return F.exists(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) * (100 + SIMILARITY_PERCENT)
+                    >= (F.size(s["x"]) + F.size(s["y"])) * SIMILARITY_PERCENT)
+
+
 def similar_lines(docs: DataFrame, path: str) -> DataFrame:
     """(node, component) of the keys of lines that are linked to a different line."""
-    rounds = count()
-
-    def texts_of(keys: DataFrame) -> DataFrame:
-        return lines(docs).join(sent_if_small(keys), "key", "left_semi").select("key", "line").distinct()
+    spark, rounds = docs.sparkSession, count()
 
-    def parities_of(nodes: DataFrame) -> DataFrame:
-        return _parities(texts_of(nodes.withColumnRenamed("node", "key"))).withColumnRenamed("key", "node")
+    def texts() -> DataFrame:
+        return spark.read.parquet(f"{path}/texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        k, spark = next(rounds), docs.sparkSession
-        pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(f"{path}/keys_{k}")
-        # Sets are stored, so that each is made once and not for every pair.
-        texts_of(spark.read.parquet(f"{path}/keys_{k}")).select("key", _shingle_set(F.col("line")).alias("hashes")).write.parquet(f"{path}/sets_{k}")
-        sets = spark.read.parquet(f"{path}/sets_{k}")
-        both = pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("x")), "a").join(
-            sets.select(F.col("key").alias("b"), F.col("hashes").alias("y")), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        return both.where(common * (100 + SIMILARITY_PERCENT) >= (F.size("x") + F.size("y")) * SIMILARITY_PERCENT)
+        if not next(rounds):  # the first pairs name every line that shares a bucket with another
+            pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().write.parquet(f"{path}/keys")
+            keys = sent_if_small(spark.read.parquet(f"{path}/keys"))
+            lines(docs).join(keys, "key", "left_semi").select("key", "line").dropDuplicates(["key"]).write.parquet(f"{path}/texts")
+        both = pairs.join(texts().select(F.col("key").alias("a"), F.col("line").alias("x")), "a").join(
+            texts().select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
+        return both.where(_similar(F.col("x"), F.col("y")))
+
+    def parities_of(nodes: DataFrame) -> DataFrame:
+        return _parities(texts().join(nodes.withColumnRenamed("node", "key"), "key", "left_semi")).withColumnRenamed("key", "node")
 
     return linked_classes(_buckets(docs), parities_of, lambda a, b: may_link(a, b, SIMILARITY_PERCENT, PARITY_WORDS), verify, path)
 
