@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.llm.candidates import linked_classes, sent_if_small
-from fieldops.llm.set_join import may_link
+from fieldops.llm.set_join import PARITY_WORDS, may_link
 from fieldops.session import new_run_dir
 
 SHINGLE_CHARS = 8
 SIMILARITY_PERCENT = 80
-# 64 parities each: lines of hundreds of characters need many to tell how much they differ.
-PARITY_WORDS = 16
 # 8 buckets of 3 values each: 99.7 % of the pairs at similarity 0.8 share one, and more above.
 BANDS = 8
 BAND_VALUES = 3
@@ -103,7 +101,7 @@ def similar_lines(docs: DataFrame, path: str) -> DataFrame:
     def parities_of(nodes: DataFrame) -> DataFrame:
         return _parities(texts().join(nodes.withColumnRenamed("node", "key"), "key", "left_semi")).withColumnRenamed("key", "node")
 
-    return linked_classes(_buckets(docs), parities_of, lambda a, b: may_link(a, b, SIMILARITY_PERCENT, PARITY_WORDS), verify, path)
+    return linked_classes(_buckets(docs), parities_of, lambda a, b: may_link(a, b, SIMILARITY_PERCENT), verify, path)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

@@ -30,7 +30,11 @@ SIMILARITY_PERCENT = 90
 FREQUENT_AT_MOST = 200_000
 LEAST_FREQUENT = 32
 
-NODE_SCHEMA = "doc_id long, node long, size int, p0 long, p1 long, p2 long, p3 long, first array<long>"
+# 64 parities each; sets of thousands of elements need many to tell how much they differ.
+PARITY_WORDS = 16
+PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
+
+NODE_SCHEMA = f"doc_id long, node long, size int, {' long, '.join(PARITIES)} long, first array<long>"
 
 
 def first_places(size: int, percent: int) -> int:
@@ -44,16 +48,17 @@ def set_node(elements: np.ndarray) -> int:
 
 
 def parities(elements: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the elements it stands for: sets differ in no fewer elements
+    """1024 bits, each the parity of the elements it stands for: sets differ in no fewer elements
     than their parities differ in bits."""
-    counts = np.bincount((elements & np.uint64(255)).astype("i8"), minlength=256) & 1
+    bits = 64 * PARITY_WORDS
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype("i8"), minlength=bits) & 1
     return np.packbits(counts.astype("u1")).view("i8")
 
 
-def may_link(a: str, b: str, percent: int, words: int = 4) -> Column:
+def may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and parities allow the similarity; never false for sets that have it."""
     x, y = F.col(f"{a}_size").cast("long"), F.col(f"{b}_size").cast("long")
-    apart = sum((F.bit_count(F.col(f"{a}_p{i}").bitwiseXOR(F.col(f"{b}_p{i}"))) for i in range(1, words)),
+    apart = sum((F.bit_count(F.col(f"{a}_p{i}").bitwiseXOR(F.col(f"{b}_p{i}"))) for i in range(1, PARITY_WORDS)),
                 F.bit_count(F.col(f"{a}_p0").bitwiseXOR(F.col(f"{b}_p0"))))
     return (F.least(x, y) * 100 >= F.greatest(x, y) * percent) & (apart * (100 + percent) <= (x + y) * (100 - percent))
 
@@ -111,7 +116,7 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
 
     def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in range(8)]
+            columns: list[list] = [[] for _ in NODE_ARROW]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 s = shingle_set(text.as_py(), words)
                 bits = parities(s).tolist()
@@ -183,7 +188,7 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     members = texts.mapInArrow(members_of, "bucket long, node long").distinct()
-    features = nodes.where("node is not null").select("node", "size", "p0", "p1", "p2", "p3").dropDuplicates(["node"])
+    features = nodes.where("node is not null").select("node", "size", *PARITIES).dropDuplicates(["node"])
     classes = linked_classes(members, lambda open_nodes: features.join(open_nodes, "node", "left_semi"),
                              lambda a, b: may_link(a, b, percent), verify, path)
 
@@ -194,4 +199,4 @@ def join_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_
 
 
 NODE_ARROW = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int32()),
-                        *[(f"p{i}", pa.int64()) for i in range(4)], ("first", pa.list_(pa.int64()))])
+                        *[(p, pa.int64()) for p in PARITIES], ("first", pa.list_(pa.int64()))])
