@@ -179,7 +179,8 @@ def update_jobs(jobs, commands, users):
     out, applied = {}, {}
     for c in sorted((c for c in commands if c["action"] == "update"), key=lambda c: c["seq"]):
         a = actors.get((c["actor_email"] or "").lower())
-        tech = least if c["assignment_mode"] == "AUTO" else c["technician_id"]
+        # A command without a valid mode assigns nobody.
+        tech = {"AUTO": least, "MANUAL": c["technician_id"]}.get(c["assignment_mode"])
         if a is None or a["role"] not in ("ADMIN", "DISPATCHER"):
             out[c["seq"]] = ("forbidden", tech)
         elif _job_edit_invalid(c):
