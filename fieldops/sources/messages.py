@@ -63,18 +63,18 @@ def instant_of(v: Column) -> Column:
                       parse_instant(text_of(v)))
 
 
-def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(decoded change events, quarantined records) from raw broker records.
 
     Tombstones (null values) are dropped. Each readable record gives one row keyed by
     (topic, partition, offset); duplicated content at other offsets stays separate. Of a field that an
-    object names twice, the last value counts.
+    object names twice, the last value counts. Decoded events also carry the record columns ``keep``.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     live = messages.where(F.col("msg_value").isNotNull())
     v = F.try_parse_json("msg_value")
     envelope = F.col("topic") == ENVELOPE_TOPIC
-    parsed = live.select("topic", "partition", "offset", v.alias("_v"))
+    parsed = live.select("topic", "partition", "offset", *keep, v.alias("_v"))
     op_env = text_of(_field(F.col("_v"), "op"))
     row = F.when(envelope, F.when(op_env == "d", _field(F.col("_v"), "before"))
                  .otherwise(_field(F.col("_v"), "after"))).otherwise(F.col("_v"))
@@ -83,7 +83,7 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     source = F.when(envelope, _field(_field(F.col("_v"), "source"), "ts_ms")).otherwise(
         F.coalesce(_field(F.col("_v"), "source_ts_ms"), _field(F.col("_v"), "__source_ts_ms")))
     shaped = parsed.select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", *keep,
         _json_type(F.col("_v")).startswith("OBJECT").alias("_is_object"),
         row.alias("_row"), op.alias("op"), source.alias("_src"),
     )
@@ -102,7 +102,7 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), "not_a_json_object").when(F.col("id").isNull(), "missing_or_bad_id")
     judged = with_id.withColumn("reason", reason)
     decoded = judged.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", *keep,
         *[F.col("id") if c == "id" else typed(c).alias(c) for c in JOB_FIELD_ORDER],
         F.col("op"), instant_of(F.col("_src")).alias("source_ts_ms"),
     )

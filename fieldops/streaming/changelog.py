@@ -30,7 +30,7 @@ from fieldops.operators.views import status_counts_with_ratio
 from fieldops.schemas import CHANGE_EVENT, CHANGE_MESSAGES
 from fieldops.session import day_range, to_instant, ts, use_utc
 from fieldops.sources.messages import decode_messages
-from fieldops.streaming.incremental import DEFAULT_RANGE_SIZE, IncrementalViews
+from fieldops.streaming.incremental import ALL_VIEWS, IncrementalViews
 
 DEFAULT_TRIGGER = "5 seconds"
 WATERMARK = "5 seconds"
@@ -59,12 +59,20 @@ def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return file_stream(spark, path, CHANGE_EVENT, max_files_per_trigger)
 
 
-def newest_state_stream(events: DataFrame, as_of=None) -> DataFrame:
-    """Streaming keep-newest per id (deletes ignored), one updated image per changed id."""
+def message_events(records: DataFrame) -> DataFrame:
+    """The readable records of a stream of raw broker records, as change events with their broker position."""
+    return decode_messages(records, keep=("broker_ts",))[0]
+
+
+def newest_state_stream(events: DataFrame, as_of=None, ties: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Streaming keep-newest per id (deletes ignored), one updated image per changed id.
+
+    Of images equal in event and source time the greatest by the columns ``ties`` counts.
+    """
     rows = events.where(~is_delete()).withColumn("event_ts", event_time(as_of)) \
         .withWatermark("event_ts", WATERMARK)
-    payload = F.struct(*[F.col(c) for c in EVENT_COLUMNS + ["seq"]])
-    order = F.struct("event_ts", "source_ts_ms", "seq")
+    payload = F.struct(*[F.col(c) for c in [*EVENT_COLUMNS, *ties]])
+    order = F.struct("event_ts", "source_ts_ms", *ties)
     return rows.groupBy("id").agg(F.max_by(payload, order).alias("_e")).select(
         *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS])
 
@@ -137,23 +145,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None, ava
 
 
 def start_latest_state(spark: SparkSession, source: str, root: str, as_of=None, trigger: str | None = None,
-                       available_now: bool = False, max_files_per_trigger: int | None = None,
-                       range_size: int = DEFAULT_RANGE_SIZE) -> StreamingQuery:
-    """Keep the newest image of every job in ``{root}/current`` (partitioned by id range)."""
-    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, range_size, views=False)
-    stream = newest_state_stream(change_stream(spark, source, max_files_per_trigger), as_of)
-    return _start(stream, incremental_handler(state), f"{root}/checkpoint", trigger, available_now)
+                       available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the newest image of every job in the merged table ``{root}/current``."""
+    return start_analytics_views(spark, source, root, as_of, trigger, available_now, max_files_per_trigger, views=())
 
 
 def start_analytics_views(spark: SparkSession, source: str, root: str, as_of=None, trigger: str | None = None,
                           available_now: bool = False, max_files_per_trigger: int | None = None,
-                          range_size: int = DEFAULT_RANGE_SIZE, clock=None) -> StreamingQuery:
-    """Keep the current table and the three dashboard views below ``root``.
+                          clock=None, views: tuple[str, ...] = ALL_VIEWS) -> StreamingQuery:
+    """Keep the current table and the dashboard ``views`` below ``root``.
 
     ``as_of`` fixes "today" for completions; pass ``clock`` (e.g. a function returning the
     current time) for a long-running stream so that completions today follow the date.
     """
-    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, range_size, clock=clock)
+    state = IncrementalViews(spark, root, CURRENT_SCHEMA, as_of, views, clock)
     stream = newest_state_stream(change_stream(spark, source, max_files_per_trigger), as_of)
     return _start(stream, incremental_handler(state), f"{root}/checkpoint", trigger, available_now)
 
@@ -185,10 +190,30 @@ def start_message_ingest(spark: SparkSession, source: str | DataFrame, root: str
 
     ``source`` is the path of stored records or any stream of them, such as ``kafka_messages``.
     """
-    stream = file_stream(spark, source, CHANGE_MESSAGES, max_files_per_trigger) if isinstance(source, str) else source
+    stream = _message_stream(spark, source, max_files_per_trigger)
     return _start(stream, message_handler(root), f"{root}/checkpoint", trigger, available_now, mode="append")
 
 
+def _message_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    return file_stream(spark, source, CHANGE_MESSAGES, max_files_per_trigger) if isinstance(source, str) else source
+
+
+def start_message_views(spark: SparkSession, source: str | DataFrame, root: str, as_of=None, trigger: str | None = None,
+                        available_now: bool = False, max_files_per_trigger: int | None = None,
+                        clock=None) -> list[StreamingQuery]:
+    """Keep the dashboard views current straight from raw broker records.
+
+    Two queries read ``source``, each with a checkpoint of its own: one stores the decoded events
+    and the quarantined records below ``{root}/events``, the other keeps the views below
+    ``{root}/views``. Content delivered at two offsets gives the same image twice and counts once.
+    """
+    ingest = start_message_ingest(spark, source, f"{root}/events", trigger, available_now, max_files_per_trigger)
+    state = IncrementalViews(spark, f"{root}/views", CURRENT_SCHEMA, as_of, clock=clock)
+    events = message_events(_message_stream(spark, source, max_files_per_trigger))
+    stream = newest_state_stream(events, as_of, ties=("broker_ts", "offset", "topic", "partition"))
+    return [ingest, _start(stream, incremental_handler(state), f"{root}/views/checkpoint", trigger, available_now)]
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, however long it takes, surfacing its failure."""
     query.awaitTermination()
@@ -197,6 +222,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 __all__ = [
-    "start_latest_state", "start_analytics_views", "start_message_ingest", "run_to_end",
+    "start_latest_state", "start_analytics_views", "start_message_ingest", "start_message_views", "run_to_end",
     "daily_metrics_of", "technician_load_of", "geo_view_of", "CURRENT_SCHEMA",
 ]

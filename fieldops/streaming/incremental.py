@@ -4,9 +4,8 @@ Per micro-batch the work is proportional to the batch, not to the whole state:
 
 * The newest image per job lives in the streaming state store; each batch delivers only the
   jobs whose image changed.
-* The stored current table is partitioned by id range (``id div range_size``). Jobs that
-  change are mostly recent ones, so a batch rewrites a few ranges: their rows are merged with
-  the changed images, staged, then written back with dynamic partition overwrite.
+* The stored current table and the map points take only the changed rows, as new runs that are
+  merged on reading and compacted now and then (``sources.merge_table``).
 * Daily metrics and technician load are kept as exact running sums (counts, summed seconds,
   numbers of durations) updated by signed deltas: +1 for each new image, -1 for the image it
   replaces. The published views are projections of these small state tables.
@@ -15,8 +14,8 @@ Per micro-batch the work is proportional to the batch, not to the whole state:
   then is that group's maximum recomputed from the current table.
 
 Replays are idempotent: the old images of a batch are staged under the batch id before
-anything is applied, the state tables are versioned by batch id, and rewriting ranges with
-the same merged rows changes nothing.
+anything is applied, the state tables are versioned by batch id, and the merged tables leave out
+a batch that they already hold.
 """
 
 from __future__ import annotations
@@ -26,64 +25,36 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
-from pyspark.errors import AnalysisException
 
 from fieldops.functions.exprs import is_done, is_open, mean_seconds_2dp, ratio_2dp, whole_seconds_between
 from fieldops.operators.changelog import EVENT_COLUMNS
 from fieldops.schemas import GEO_VIEW
 from fieldops.session import day_range, to_instant, ts
+from fieldops.sources.merge_table import GONE, MergeTable
 from fieldops.sources.store import TableStore
 
-DEFAULT_RANGE_SIZE = 1_000_000
+ALL_VIEWS = ("daily_metrics", "technician_load", "map_points")
 
 _IMAGE_COLUMNS = ["id", "status", "technician_id", "planned_at", "started_at", "completed_at", "created_at",
                   "event_ts"]
 
 
-def with_range(df: DataFrame, range_size: int, id_col: str = "id") -> DataFrame:
-    return df.withColumn("id_range", F.floor(F.col(id_col) / F.lit(range_size)).cast("long"))
-
-
 class IncrementalViews:
-    """State and views under ``root``: ``current/`` and ``geo/`` (partitioned by id range),
-    ``stage/`` (per batch) and a versioned ``store/`` of the running sums."""
+    """State and views under ``root``: the merged tables ``current/`` and ``geo/``, ``stage/`` (per
+    batch) and a versioned ``store/`` of the running sums. ``views`` names those kept current."""
 
     def __init__(self, spark: SparkSession, root: str, current_schema: StructType, as_of=None,
-                 range_size: int = DEFAULT_RANGE_SIZE, views: bool = True, clock=None):
+                 views: tuple[str, ...] = ALL_VIEWS, clock=None):
         self.spark = spark
         self.views = views
         self.root = root.rstrip("/")
         self.as_of = to_instant(as_of)
         # ``clock`` (a callable returning the current time) moves "today" between batches.
         self.clock = clock
-        self.range_size = range_size
-        self.current_schema = StructType(list(current_schema.fields) + [StructField("id_range", LongType())])
-        self.geo_schema = StructType(list(GEO_VIEW.fields) + [StructField("id_range", LongType())])
+        self.current = MergeTable(spark, f"{self.root}/current", current_schema, "id")
+        self.geo = MergeTable(spark, f"{self.root}/geo", GEO_VIEW, "intervention_id")
         self.store = TableStore(spark, f"{self.root}/store")
 
-    # -- partitioned tables -------------------------------------------------------------------
-
-    def _read_ranges(self, path: str, schema: StructType, ranges: list[int] | None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        if ranges is not None:
-            df = df.where(F.col("id_range").isin(ranges))
-        return df
-
-    def current(self, ranges: list[int] | None = None) -> DataFrame:
-        """The newest image per job (restricted to the given id ranges)."""
-        return self._read_ranges(f"{self.root}/current", self.current_schema, ranges)
-
-    def geo(self, ranges: list[int] | None = None) -> DataFrame:
-        """Map points, without the placeholder rows that keep emptied ranges replaceable."""
-        return self._read_ranges(f"{self.root}/geo", self.geo_schema, ranges) \
-            .where(F.col("intervention_id").isNotNull())
-
-    def _overwrite_ranges(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(path)
-
     # -- per-image features ---------------------------------------------------------------------
 
     def _features(self, prefix: str) -> list[Column]:
@@ -113,54 +84,40 @@ class IncrementalViews:
             self.as_of = to_instant(self.clock())
         stage = TableStore(self.spark, f"{self.root}/stage/b{batch_id:09d}")
         if stage.latest_version("pairs") is None:
-            changed = with_range(changed.select(*EVENT_COLUMNS), self.range_size).persist()
-            if changed.isEmpty():
+            changed = changed.select(*EVENT_COLUMNS).persist()
+            low, high = changed.agg(F.min("id"), F.max("id")).first()
+            if low is None:
                 changed.unpersist()
                 return
-            ranges = [r.id_range for r in changed.select("id_range").distinct().collect()]
-            prev = self.current(ranges)
-            ids = changed.select("id")
-            old = prev.join(ids, "id", "left_semi").select(
+            old = self.current.read(low, high).select(
                 "id", *[F.col(c).alias("old_" + c) for c in _IMAGE_COLUMNS if c != "id"],
                 F.lit(True).alias("has_old"))
-            stage.write("merged", prev.join(ids, "id", "left_anti").unionByName(changed))
             stage.write("pairs", changed.join(old, "id", "left").withColumn(
                 "has_old", F.coalesce("has_old", F.lit(False))))
             changed.unpersist()
         pairs = stage.read("pairs")
-        self._overwrite_ranges(stage.read("merged", self.current_schema), f"{self.root}/current")
-        if not self.views:
-            return
+        self.current.append(pairs.select(*EVENT_COLUMNS, F.lit(False).alias(GONE)), batch_id)
         new, old = self._sides(pairs)
-        # Both sides are read by all three views: keep them for the batch.
+        # Both sides are read by several views: keep them for the batch.
         new, old = new.persist(), old.persist()
-        # The three views are independent: run their (small) jobs concurrently.
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            done = [pool.submit(self._apply_geo, pairs, stage),
-                    pool.submit(self._apply_daily, new, old, batch_id),
-                    pool.submit(self._apply_load, new, old, batch_id)]
-            for f in done:
-                f.result()
+        steps = {"map_points": lambda: self._apply_geo(pairs, batch_id),
+                 "daily_metrics": lambda: self._apply_daily(new, old, batch_id),
+                 "technician_load": lambda: self._apply_load(new, old, batch_id)}
+        # The views are independent: run their (small) jobs concurrently.
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for done in [pool.submit(steps[name]) for name in self.views]:
+                done.result()
         new.unpersist()
         old.unpersist()
 
-    def _apply_geo(self, pairs: DataFrame, stage: TableStore) -> None:
-        if stage.latest_version("geo") is None:
-            ranges = [r.id_range for r in pairs.select("id_range").distinct().collect()]
-            kept = self.geo(ranges).join(pairs.select(F.col("id").alias("intervention_id")),
-                                         "intervention_id", "left_anti")
-            located = pairs.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-                F.col("id").alias("intervention_id"),
-                F.round("latitude", 6).try_cast("decimal(9,6)").alias("latitude"),
-                F.round("longitude", 6).try_cast("decimal(9,6)").alias("longitude"),
-                "status", "technician_id", "planned_at",
-                F.coalesce("updated_at", "event_ts").alias("updated_at"), "id_range")
-            # One placeholder row per touched range, so a range that loses its last point is
-            # still rewritten by the dynamic overwrite.
-            placeholders = self.spark.createDataFrame([(r,) for r in ranges], "id_range long").select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in GEO_VIEW.fields], "id_range")
-            stage.write("geo", kept.unionByName(located).unionByName(placeholders))
-        self._overwrite_ranges(stage.read("geo", self.geo_schema), f"{self.root}/geo")
+    def _apply_geo(self, pairs: DataFrame, batch_id: int) -> None:
+        """Put in the changed jobs that are located and take out those that are not."""
+        self.geo.append(pairs.select(
+            F.col("id").alias("intervention_id"),
+            F.round("latitude", 6).try_cast("decimal(9,6)").alias("latitude"),
+            F.round("longitude", 6).try_cast("decimal(9,6)").alias("longitude"),
+            "status", "technician_id", "planned_at", F.coalesce("updated_at", "event_ts").alias("updated_at"),
+            (F.col("latitude").isNull() | F.col("longitude").isNull()).alias(GONE)), batch_id)
 
     def _previous(self, name: str, schema: StructType, batch_id: int) -> DataFrame:
         earlier = [v for v in self.store.versions(name) if v <= batch_id]
@@ -209,7 +166,7 @@ class IncrementalViews:
         merged = self._merge_sums(state, delta, ["metric_date", "status"], measures).persist()
 
         def recompute(days):
-            cur = self.current().select(*self._features("")).where(F.col("day").isin(days))
+            cur = self.current.read().select(*self._features("")).where(F.col("day").isin(days))
             return cur.groupBy(F.col("day").alias("metric_date")).agg(F.max("ets").alias("last_ts"))
 
         maxima = self._new_maxima(merged, "metric_date", new.withColumnRenamed("day", "metric_date"),
@@ -241,7 +198,7 @@ class IncrementalViews:
         merged = self._merge_sums(state.drop("for_day"), delta, ["technician_id"], measures).persist()
 
         def recompute(techs):
-            cur = self.current().where(F.col("technician_id").isin(techs))
+            cur = self.current.read().where(F.col("technician_id").isin(techs))
             return cur.groupBy("technician_id").agg(F.max("event_ts").alias("last_ts"))
 
         maxima = self._new_maxima(merged, "technician_id", new.withColumnRenamed("tech", "technician_id"),
@@ -252,7 +209,7 @@ class IncrementalViews:
         merged.unpersist()
 
     def _load_from_current(self) -> DataFrame:
-        rows = self.current().select(*self._features(""))
+        rows = self.current.read().select(*self._features(""))
         return rows.where(F.col("tech").isNotNull()).groupBy(F.col("tech").alias("technician_id")).agg(
             F.count(F.lit(1)).alias("jobs"), F.sum("open").alias("open_count"),
             F.sum("today").alias("completed_today"), F.sum("secs").alias("sum_secs"), F.sum("timed").alias("timed"),
@@ -281,11 +238,15 @@ class IncrementalViews:
             mean_seconds_2dp(F.col("sum_secs") * F.lit(1_000_000), F.col("timed")).alias("avg_completion_seconds"),
             F.col("last_ts").alias("last_refreshed_at"))
 
+    def status_trends(self) -> DataFrame:
+        """Current jobs per day and status, all days."""
+        return self.store.read("daily_state", DAILY_STATE).select("metric_date", "status", "total_count")
+
     def geo_view(self) -> DataFrame:
-        return self.geo().drop("id_range")
+        return self.geo.read()
 
     def current_table(self) -> DataFrame:
-        return self.current().drop("id_range")
+        return self.current.read()
 
 
 def _schema(*fields) -> StructType:

@@ -44,14 +44,12 @@ def test_stream_equals_batch_across_restart(spark, data_root, scale):
     # First half of the files, one per micro-batch, then stop.
     for p in staged[:3]:
         os.rename(p, os.path.join(src_dir, os.path.basename(p)))
-    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1,
-                                        range_size=100)
+    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1)
     streaming.run_to_end(q)
     # The rest arrives later; the same checkpoint resumes without double counting.
     for p in staged[3:]:
         os.rename(p, os.path.join(src_dir, os.path.basename(p)))
-    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1,
-                                        range_size=100)
+    q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, max_files_per_trigger=1)
     streaming.run_to_end(q)
 
     kept = streaming.views_at(spark, root)
@@ -60,6 +58,36 @@ def test_stream_equals_batch_across_restart(spark, data_root, scale):
     assert _rows(kept.daily_metrics()) == _rows(streaming.daily_metrics_of(current))
     assert _rows(kept.technician_load()) == _rows(streaming.technician_load_of(current))
     assert _rows(kept.geo_view()) == _rows(streaming.geo_view_of(current))
+    assert _rows(kept.status_trends()) == _rows(
+        streaming.daily_metrics_of(current).select("metric_date", "status", "total_count"))
+
+
+def test_views_from_messages_equal_the_newest_decoded_images(spark, data_root):
+    """Records arrive shuffled in three parts, with a restart after each."""
+    base = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="fieldops-messages-")
+    source, root = os.path.join(work, "records"), os.path.join(work, "run")
+    os.makedirs(source)
+    for path in _split(os.path.join(base, "change_messages.parquet"), work, 3, seed=5):
+        os.rename(path, os.path.join(source, os.path.basename(path)))
+        for query in streaming.start_message_views(spark, source, root, available_now=True):
+            streaming.run_to_end(query)
+    kept = streaming.views_at(spark, f"{root}/views")
+
+    events = streaming.message_events(Tables(spark, base).change_messages)
+    newest = {}
+    for r in changelog.cdc_live_events(events).collect():
+        lowest = r.source_ts_ms is not None, r.source_ts_ms
+        order = (r.event_ts, lowest, r.broker_ts, r.offset, r.topic, r.partition)
+        if r.id not in newest or order > newest[r.id][0]:
+            newest[r.id] = order, r
+    current = spark.createDataFrame([tuple(r[f] for f in streaming.CURRENT_SCHEMA.fieldNames())
+                                     for _, r in newest.values()], streaming.CURRENT_SCHEMA)
+    assert _rows(kept.daily_metrics()) == _rows(streaming.daily_metrics_of(current))
+    assert _rows(kept.technician_load()) == _rows(streaming.technician_load_of(current))
+    assert _rows(kept.geo_view()) == _rows(streaming.geo_view_of(current))
+    quarantine = decode_messages(Tables(spark, base).change_messages)[1]
+    assert _rows(spark.read.parquet(f"{root}/events/quarantine").drop("batch")) == _rows(quarantine)
 
 
 def test_message_ingest_stream_equals_batch_decode(spark, data_root):
@@ -88,7 +116,7 @@ def test_completions_today_follow_the_date(spark, data_root):
     day2 = datetime(2024, 2, 29, 23, 59, 59, tzinfo=timezone.utc)
     for when, path in zip((day1, day2), staged):
         os.rename(path, os.path.join(src_dir, os.path.basename(path)))
-        q = streaming.start_analytics_views(spark, src_dir, root, available_now=True, range_size=100,
+        q = streaming.start_analytics_views(spark, src_dir, root, available_now=True,
                                             clock=lambda when=when: when)
         streaming.run_to_end(q)
     kept = streaming.views_at(spark, root)
