@@ -1,14 +1,14 @@
 """Packing of documents into training sequences of a fixed length, in the table's order.
 
 Documents are encoded and laid end to end; a dynamic program then chooses where each sequence
-ends. A cut falls between documents, after a sentence or, where sentences are too long to fill a
-sequence well, within one. It minimises the padding of all sequences plus a penalty for what it
+ends. A cut falls between documents, after a sentence or, in stretches without an end of either,
+within a sentence. It minimises the padding of all sequences plus a penalty for what it
 cuts, with the best start of a window found by a monotone queue, so its work is linear in the
 number of places to cut.
 
 Each partition is packed by itself while it streams by, so nothing is shuffled and no task holds
-more than a buffer of ids. What is left at the end of a partition is cut at powers of two, which
-need no padding.
+more than a buffer of ids. The last sequence of a partition is cut at powers of two, which need no
+padding.
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ BUFFER_TOKENS = 250_000
 # What a cut costs in padded tokens: between documents nothing, after a sentence, within one.
 SENTENCE_PENALTY = 4
 INNER_PENALTY = 20
-# One sentence end in so many tokens is tried, and one place within sentences.
-SENTENCE_SPACING = 16
+# Places so far apart are tried within sentences of more tokens than that.
 INNER_SPACING = 32
 
 PIECE_SCHEMA = (
@@ -76,9 +75,12 @@ def cut_places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray,
                length: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
     """Where a window may end, from 0 to the last id, and what each place costs."""
     after = np.flatnonzero(ends_sentence[ids]) + 1
-    after = after[np.diff(after // SENTENCE_SPACING, prepend=-1) > 0]
+    natural = np.union1d(after, doc_ends)
     inner = np.arange(0, ids.size, min(INNER_SPACING, length))
-    places = np.union1d(np.union1d(inner, after), doc_ends)
+    behind = np.searchsorted(natural, inner)
+    before = np.concatenate([[0], natural])[behind]
+    inner = inner[(natural[behind] - before > min(INNER_SPACING, length)) | (inner == 0)]
+    places = np.union1d(inner, natural)
     penalties = np.full(places.size, INNER_PENALTY)
     penalties[np.searchsorted(places, after)] = SENTENCE_PENALTY
     penalties[np.searchsorted(places, doc_ends)] = 0
@@ -117,15 +119,11 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, with_ids: bool = Tru
             sizes = np.array([len(h[3]) // 4 for h in held])
             doc_ends = np.cumsum(sizes)
             ends = choose_cuts(*cut_places(np.frombuffer(data, "<u4"), doc_ends, ends_sentence))
-            # The last windows wait for what follows, or are cut without padding.
-            done = ends[-3] if len(ends) > 2 else 0
-            ends = ends[:-2]
+            # The last windows wait for what follows; at the very end the last one is cut without padding.
+            ends = ends[:-1] if last else ends[:-2]
+            done = ends[-1] if ends else 0
             if last:
-                while doc_ends[-1] - done > SEQUENCE_TOKENS:
-                    done += SEQUENCE_TOKENS
-                    ends.append(done)
                 ends += power_ends(done, int(doc_ends[-1]))
-                done = int(doc_ends[-1])
             rows, rest, k, begin = [], [], 0, 0
             for stop in ends:
                 at = begin

@@ -99,6 +99,23 @@ def test_packing_places_every_id_once(spark, vocabularies):
     assert packing.pack(table(spark, []), vocabularies[1], 0).count() == 0
 
 
+def test_every_sentence_and_document_end_is_a_place_to_cut():
+    r = random.Random(4)
+    for _ in range(100):
+        ids = np.array([r.random() < r.choice([0.02, 0.4]) for _ in range(r.randint(1, 300))], dtype="i8")
+        doc_ends = np.array(sorted({ids.size, *[r.randint(1, ids.size) for _ in range(3)]}))
+        places, penalties = packing.cut_places(ids, doc_ends, np.array([False, True]), 50)
+        cost = dict(zip(places.tolist(), penalties.tolist()))
+        sentences = {i + 1 for i, ends in enumerate(ids) if ends}
+        assert all(cost[p] == 0 for p in doc_ends)
+        assert all(cost[p] == packing.SENTENCE_PENALTY for p in sentences - set(doc_ends.tolist()))
+        assert places[0] == 0 and places[-1] == ids.size
+        assert np.diff(places).max(initial=0) <= 50
+        natural = sorted({0, *sentences, *doc_ends.tolist()})
+        for a, b in zip(natural, natural[1:]):  # none within a sentence that is short enough
+            assert b - a > packing.INNER_SPACING or not any(a < p < b for p in cost)
+
+
 def test_cuts_cost_least():
     r = random.Random(2)
     for _ in range(200):
