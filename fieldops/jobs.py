@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldops.operators import (
     changelog, commands, dashboard, dispatch, history, imports, job_list as lists, quality, search, timeseries, views,
 )
-from fieldops.plans import batches, command_log, refresh, snapshot
+from fieldops.plans import batches, command_log, refresh, repair, snapshot
 from fieldops.functions.exprs import unicode_strip
 from fieldops.schemas import CHANGE_EVENT, DECODED_EVENT
 from fieldops.session import new_run_dir
@@ -424,31 +424,52 @@ def _change_log_path(base_dir: str) -> str:
     return f"{base_dir.rstrip('/')}/intervention_changes.parquet"
 
 
-def _run_stream(spark: SparkSession, base_dir: str, name: str, analytics: bool):
+def _run_stream(spark: SparkSession, base_dir: str, name: str, views: tuple[str, ...]):
     root = new_run_dir(spark, name)
-    start = streaming.start_analytics_views if analytics else streaming.start_latest_state
-    streaming.run_to_end(start(spark, _change_log_path(base_dir), root, available_now=True))
+    streaming.run_to_end(streaming.start_analytics_views(spark, _change_log_path(base_dir), root, available_now=True,
+                                                         views=views))
     return streaming.views_at(spark, root)
 
 
 def stream_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest image per job kept by the change-log stream (deletes ignored)."""
-    return _run_stream(spark, base_dir, "stream-state", False).current_table()
+    return _run_stream(spark, base_dir, "stream-state", ()).current_table()
 
 
 def stream_analytics_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily metrics kept current by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-views", True).daily_metrics()
+    return _run_stream(spark, base_dir, "stream-views", streaming.ALL_VIEWS).daily_metrics()
 
 
 def stream_technician_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Technician load kept current by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-load", True).technician_load()
+    return _run_stream(spark, base_dir, "stream-load", streaming.ALL_VIEWS).technician_load()
 
 
 def stream_geo_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map points kept current by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-geo", True).geo_view()
+    return _run_stream(spark, base_dir, "stream-geo", streaming.ALL_VIEWS).geo_view()
+
+
+def stream_status_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current jobs per day and status, kept current by the change-log stream."""
+    return _run_stream(spark, base_dir, "stream-trends", ("daily_metrics",)).status_trends()
+
+
+def live_views_from_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily metrics kept current straight from raw broker records; unreadable ones go to quarantine."""
+    root = new_run_dir(spark, "message-views")
+    source = f"{base_dir.rstrip('/')}/change_messages.parquet"
+    for query in streaming.start_message_views(spark, source, root, available_now=True):
+        streaming.run_to_end(query)
+    return streaming.views_at(spark, f"{root}/views").daily_metrics()
+
+
+def repair_live_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows on which the streamed dashboard views disagree with the jobs table; the right views are stored."""
+    kept = _run_stream(spark, base_dir, "stream-repair", streaming.ALL_VIEWS)
+    return repair.repair_views(Tables(spark, base_dir).interventions, kept.daily_metrics(), kept.technician_load(),
+                               kept.geo_view(), _store(spark, "repaired-views"))
 
 
 def ingest_change_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -598,7 +619,7 @@ def check_manual_assignee(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily metrics over all current jobs, kept by the change-log stream."""
-    return _run_stream(spark, base_dir, "stream-daily", True).daily_metrics()
+    return _run_stream(spark, base_dir, "stream-daily", streaming.ALL_VIEWS).daily_metrics()
 
 
 def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:

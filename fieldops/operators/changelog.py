@@ -180,3 +180,9 @@ WHERE (NOT in_table AND in_log AND NOT deleted) OR (in_table AND in_log AND dele
 CDC_LIVE_EVENTS_SQL = f"""
 SELECT *, {_EVENT_TS} AS event_ts FROM intervention_changes WHERE coalesce(op, '') <> 'd'
 """
+
+STREAM_STATUS_TRENDS_SQL = f"""
+SELECT CAST(coalesce(planned_at, started_at, created_at, event_ts) AT TIME ZONE 'UTC' AS DATE) AS metric_date, status,
+       count(*) AS total_count
+FROM ({_NEWEST_LIVE}) WHERE rn = 1 GROUP BY ALL
+"""

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from fieldops.sources.store import remove_folder
+
 GONE = "_gone"
 _MARKER = "name string, first long, last long, rows long"
 
@@ -107,10 +109,8 @@ class MergeTable:
 
     def _remove(self, runs: list[Row]) -> None:
         """Remove replaced runs that this object wrote, each marker before its data."""
-        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
         for run in runs:
             if run.name in self._own:
                 for part in ("runs", "data"):
-                    folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}/{run.name}")
-                    folder.getFileSystem(conf).delete(folder, True)
+                    remove_folder(self.spark, f"{self.path}/{part}/{run.name}")
                 self._known.remove(run)

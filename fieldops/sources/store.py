@@ -19,6 +19,12 @@ from pyspark.errors import AnalysisException
 _COMMIT = StructType([StructField("version", LongType(), False)])
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder on any store; callers pass only folders that they wrote themselves."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 class TableStore:
     """A folder of named tables, each a sequence of committed versions ``name/vNNNNNNNNN``.
 
@@ -30,6 +36,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[str, set[int]] = {}
+        self._own: dict[str, list[int]] = {}
         self._lock = threading.Lock()
 
     def path(self, name: str, version: int) -> str:
@@ -82,8 +89,17 @@ class TableStore:
             self._marker(name, version))
         with self._lock:
             self._known.setdefault(name, set()).add(version)
+            self._own.setdefault(name, []).append(version)
         return version
 
+    def remove_old(self, name: str, keep: int) -> None:
+        """Remove the versions written through this store, but for the newest ``keep``."""
+        for version in self._own.get(name, [])[:-keep]:
+            remove_folder(self.spark, self._marker(name, version))
+            remove_folder(self.spark, self.path(name, version))
+            self._own[name].remove(version)
+            self._known[name].discard(version)
+
     def write_many(self, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Write independent tables concurrently (one Spark job each) and commit them all."""
         for name in tables:

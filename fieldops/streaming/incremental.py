@@ -31,8 +31,10 @@ from fieldops.operators.changelog import EVENT_COLUMNS
 from fieldops.schemas import GEO_VIEW
 from fieldops.session import day_range, to_instant, ts
 from fieldops.sources.merge_table import GONE, MergeTable
-from fieldops.sources.store import TableStore
+from fieldops.sources.store import TableStore, remove_folder
 
+# Versions of the running sums left for readers that have just looked one up.
+KEPT_VERSIONS = 3
 ALL_VIEWS = ("daily_metrics", "technician_load", "map_points")
 
 _IMAGE_COLUMNS = ["id", "status", "technician_id", "planned_at", "started_at", "completed_at", "created_at",
@@ -54,6 +56,7 @@ class IncrementalViews:
         self.current = MergeTable(spark, f"{self.root}/current", current_schema, "id")
         self.geo = MergeTable(spark, f"{self.root}/geo", GEO_VIEW, "intervention_id")
         self.store = TableStore(spark, f"{self.root}/store")
+        self._staged: str | None = None
 
     # -- per-image features ---------------------------------------------------------------------
 
@@ -83,6 +86,9 @@ class IncrementalViews:
         if self.clock is not None:
             self.as_of = to_instant(self.clock())
         stage = TableStore(self.spark, f"{self.root}/stage/b{batch_id:09d}")
+        if self._staged not in (None, stage.root):  # a new batch begins once the one before is committed
+            remove_folder(self.spark, self._staged)
+            self._staged = None
         if stage.latest_version("pairs") is None:
             changed = changed.select(*EVENT_COLUMNS).persist()
             low, high = changed.agg(F.min("id"), F.max("id")).first()
@@ -94,6 +100,7 @@ class IncrementalViews:
                 F.lit(True).alias("has_old"))
             stage.write("pairs", changed.join(old, "id", "left").withColumn(
                 "has_old", F.coalesce("has_old", F.lit(False))))
+            self._staged = stage.root
             changed.unpersist()
         pairs = stage.read("pairs")
         self.current.append(pairs.select(*EVENT_COLUMNS, F.lit(False).alias(GONE)), batch_id)
@@ -109,6 +116,8 @@ class IncrementalViews:
                 done.result()
         new.unpersist()
         old.unpersist()
+        for state in ("daily_state", "load_state"):
+            self.store.remove_old(state, KEPT_VERSIONS)
 
     def _apply_geo(self, pairs: DataFrame, batch_id: int) -> None:
         """Put in the changed jobs that are located and take out those that are not."""
