@@ -104,14 +104,32 @@ def similar_lines(docs: DataFrame, path: str) -> DataFrame:
     return linked_classes(_buckets(docs), parities_of, lambda a, b: may_link(a, b, SIMILARITY_PERCENT), verify, path)
 
 
+def _with_repeated_rows_marked(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``_again``: whether another row equal in doc_id and text stands for this one.
+
+    Only such rows are written down, with a number each, so that one of them can be told from the others.
+    """
+    spark = docs.sparkSession
+    docs.groupBy(F.col("doc_id").alias("_doc_id"), F.xxhash64("text").alias("_version")).count().where("count > 1").drop(
+        "count").write.parquet(f"{path}/repeated_rows")
+    repeated = sent_if_small(spark.read.parquet(f"{path}/repeated_rows"))
+    if repeated.isEmpty():
+        return docs.withColumn("_again", F.lit(False))
+    own = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
+    docs.join(repeated, own, "left_semi").withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/equal_rows")
+    equal = spark.read.parquet(f"{path}/equal_rows")
+    first = equal.groupBy("doc_id", F.xxhash64("text")).agg(F.min("_row").alias("_row")).select("_row", F.lit(False).alias("_again"))
+    marked = equal.join(first, "_row", "left").select(*docs.columns, F.coalesce("_again", F.lit(True)).alias("_again"))
+    return docs.join(repeated, own, "left_anti").withColumn("_again", F.lit(False)).unionByName(marked)
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated line left in one place only.
 
     Adds ``n_lines``, the lines that aren't blank, and ``n_removed`` of them. Of equal or similar
     lines the first one in order of doc_id stays, a null id before all others; then a hash of the text
-    and the position decide. Rows equal in doc_id and text count as one document, so the same place
-    in each of them stays. Blank lines stay, a null
-    text stays null, other columns are passed on, and an empty table gives no rows. Columns that are named like
+    and the position decide. Of rows equal in doc_id and text one keeps its lines and the others lose
+    all of theirs. Blank lines stay, a null text stays null, other columns are passed on, and an empty table gives no rows. Columns that are named like
     the two added ones are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
@@ -129,10 +147,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     repeats.write.parquet(f"{path}/repeats")
     repeats = sent_if_small(docs.sparkSession.read.parquet(f"{path}/repeats"))
     parts = F.split("text", "\n")
-    kept = F.array_join(F.filter(parts, lambda line, i: ~F.array_contains("_repeats", i)), "\n")
+    kept = F.array_join(F.filter(parts, lambda line, i: F.when(
+        F.col("_again"), F.trim(line) == "").otherwise(~F.coalesce(F.array_contains("_repeats", i), F.lit(False)))), "\n")
     full = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
     own = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
-    return docs.join(repeats, own, "left").select(
-        *[F.when(F.col("_repeats").isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else F.col(c) for c in docs.columns],
+    return _with_repeated_rows_marked(docs, path).join(repeats, own, "left").select(
+        *[F.when(F.col("_repeats").isNull() & ~F.col("_again"), F.col(c)).otherwise(kept).alias(c) if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce(F.when(F.col("text").isNull(), 0).otherwise(full), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_repeats"), F.lit(0)).alias("n_removed"))
+        F.when(F.col("text").isNull(), 0).when(F.col("_again"), full).otherwise(F.coalesce(F.size("_repeats"), F.lit(0))).alias("n_removed"))

@@ -180,6 +180,15 @@ def test_similar_lines_stay_once(spark):
     assert line_dedup.dedup_lines(table(spark, [])).count() == 0
 
 
+def test_one_of_equal_rows_keeps_its_lines(spark):
+    texts = ["own\n\nline", "own\n\nline", "own\n\nline", None, None, "other", "line\nnew", "null id", "null id"]
+    docs = table(spark, texts, ids=[4, 4, 4, 5, 5, 6, 7, None, None])
+    found = sorted((str(r.doc_id), r.text, r.n_lines, r.n_removed) for r in line_dedup.dedup_lines(docs).where("text is not null").collect())
+    assert found == [("4", "", 2, 2), ("4", "", 2, 2), ("4", "own\n\nline", 2, 0), ("6", "other", 1, 0), ("7", "new", 2, 1),
+                     ("None", "", 1, 1), ("None", "null id", 1, 0)]
+    assert line_dedup.dedup_lines(docs).where("text is null and n_lines = 0 and n_removed = 0").count() == 2
+
+
 def test_repeated_rows_and_null_ids_keep_the_same_lines(spark):
     docs = table(spark, ["same line", "same line", "same line"], ids=[4, 4, None])
     assert sorted((str(r.doc_id), r.text) for r in line_dedup.dedup_lines(docs).collect()) == [("4", ""), ("4", ""), ("None", "same line")]
