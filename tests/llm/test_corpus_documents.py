@@ -308,6 +308,16 @@ def test_similar_texts_join_as_by_brute_force(spark, words, percent):
     assert set_join.join_similar(table(spark, [])).count() == 0
 
 
+def test_sketches_tell_long_sets_apart_and_never_rule_out_similar_ones():
+    rng = np.random.default_rng(5)
+    for size in (1100, 6000):
+        x, other = (rng.integers(1 << 63, size=n, dtype="u8") for n in (size, size + size // 9))
+        for changed in (1, size // 20, size // 9):
+            y = np.concatenate((x[2 * changed:], rng.integers(1 << 63, size=changed, dtype="u8")))
+            assert set_join.bits_apart(set_join.sketch(x), set_join.sketch(y)) <= 3 * changed
+        assert set_join.bits_apart(set_join.sketch(x), set_join.sketch(other)) * 180 > (x.size + other.size) * 20
+
+
 def test_one_row_of_similar_documents_stays(spark):
     one, two, three = (prose(60, k) for k in (21, 22, 23))
     docs = table(spark, [one, one, two, three, three, two, two, "", ""], ids=[1, 2, 2, None, None, 5, 5, 6, 6])
