@@ -318,6 +318,20 @@ def test_sketches_tell_long_sets_apart_and_never_rule_out_similar_ones():
         assert set_join.bits_apart(set_join.sketch(x), set_join.sketch(other)) * 180 > (x.size + other.size) * 20
 
 
+def test_similar_long_texts_join_as_by_brute_force(spark):
+    r, texts = random.Random(8), []
+    for k, size in enumerate((500, 520, 1030, 2500, 2500)):
+        base = prose(size, 100 + k).split()
+        texts.append(" ".join(base))
+        for changed in (1, size // 80, size // 60, size // 55, size // 40):
+            other = list(base)
+            for at in r.sample(range(size), changed):
+                other[at] = r.choice(WORDS)
+            texts.append(" ".join(other[:size - r.randint(0, 30)]))
+    found = set_join.join_similar(table(spark, texts)).collect()
+    assert sorted((x.doc_id, x.n_shingles, x.component_id) for x in found) == jaccard_classes(texts, 3, 90)
+
+
 def test_one_row_of_similar_documents_stays(spark):
     one, two, three = (prose(60, k) for k in (21, 22, 23))
     docs = table(spark, [one, one, two, three, three, two, two, "", ""], ids=[1, 2, 2, None, None, 5, 5, 6, 6])
