@@ -4,7 +4,8 @@ Recommendation scores every TECH user for every request on distance (from the te
 last known job location), workload (open jobs) and skill (recent finished jobs mentioning the
 request's keywords), each normalised by the request's maximum over all technicians.
 
-One profile row is built per technician (open count, location, at most 20 history texts).
+One profile row is built per technician (open count, location, and which of at most 20 history
+jobs mention each asked keyword). No text is searched again for a candidate.
 Request x technician candidates are the specified output; they are produced on a grid of
 technician blocks and request salts, so each task pairs a bounded number of rows. Candidates are
 paired twice: once for each request's maxima, which the tasks aggregate before the shuffle, and
@@ -17,10 +18,15 @@ loads fill up like water levels, the k-th job takes the k-th free slot ordered b
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructType
 
 from fieldops.functions.exprs import half_up_div, haversine_km, is_done, jround, tenths_text
 from fieldops.functions.ranking import global_rank
@@ -95,58 +101,117 @@ def open_jobs_per_technician(jobs: DataFrame) -> DataFrame:
         .groupBy("technician_id").agg(F.count(F.lit(1)).alias("open_count"))
 
 
-def technician_profiles(users: DataFrame, jobs: DataFrame, load: DataFrame | None = None) -> DataFrame:
-    """One row per TECH user: name, email, open jobs, last location and history texts.
+def keyword_marks(history: DataFrame, asked: DataFrame) -> DataFrame:
+    """(technician_id, marked, marks): the asked keywords in a technician's history, each with its jobs.
+
+    ``marked`` holds hashes of keywords, ``marks`` a number for each whose bits stand for the jobs that
+    mention it. A keyword has only letters and digits, so it lies within one word of a text. Each distinct
+    word is cut into all pieces that are as long as some keyword, and these meet the keywords in a join.
+    """
+    words = history.select("technician_id", "rank", F.explode(F.array_distinct(F.split(job_text(), "[^a-z0-9]+"))).alias("word"))
+    keywords = asked.select(F.explode("keywords").alias("keyword")).distinct()
+    lengths = [r[0] for r in keywords.select(F.length("keyword")).distinct().collect()]  # at most one for each length of text
+    pieces = words.select("word").distinct().select("word", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length")) \
+        .where(F.length("word") >= F.col("length")).select("word", F.explode(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.length("word") - F.col("length") + 1),
+            lambda at: F.substring(F.col("word"), at, F.col("length"))))).alias("keyword"))
+    within = pieces.join(keywords, "keyword")
+    marks = words.join(within, "word").groupBy("technician_id", "keyword").agg(
+        F.bit_or(F.expr("shiftleft(1L, rank - 1)")).alias("jobs"))
+    both = marks.groupBy("technician_id").agg(F.collect_list(F.struct(F.xxhash64("keyword").alias("keyword"), "jobs")).alias("both"))
+    return both.select("technician_id", F.col("both.keyword").alias("marked"), F.col("both.jobs").alias("marks"))
+
+
+def technician_profiles(users: DataFrame, jobs: DataFrame, asked: DataFrame, load: DataFrame | None = None) -> DataFrame:
+    """One row per TECH user: name, open jobs, last location and the jobs that mention keywords of ``asked``.
 
     ``load`` (technician_id, open_count) defaults to the live open counts.
     """
-    roster = technicians(users).select(F.col("id").alias("technician_id"), "full_name", "email")
+    roster = technicians(users).select(F.col("id").alias("technician_id"), "full_name")
     if load is None:
         load = open_jobs_per_technician(jobs)
     loc = last_known_location(jobs).select(
         "technician_id", F.col("latitude").cast("double").alias("tech_lat"),
         F.col("longitude").cast("double").alias("tech_lon"),
     )
-    history = recent_history(jobs).groupBy("technician_id").agg(
-        F.collect_list(job_text()).alias("history_texts")
-    )
+    none = F.array().cast("array<bigint>")
     return (
         roster.join(load.select("technician_id", "open_count"), "technician_id", "left")
         .join(loc, "technician_id", "left")
-        .join(history, "technician_id", "left")
+        .join(keyword_marks(recent_history(jobs), asked), "technician_id", "left")
         .select(
-            "technician_id", "full_name", "email",
+            "technician_id", "full_name",
             F.coalesce("open_count", F.lit(0)).cast("long").alias("open_count"),
-            "tech_lat", "tech_lon",
-            F.coalesce("history_texts", F.array().cast("array<string>")).alias("history_texts"),
+            "tech_lat", "tech_lon", F.coalesce("marked", none).alias("marked"), F.coalesce("marks", none).alias("marks"),
         )
     )
 
 
-# Each cell of the request x technician grid pairs at most this many requests with this many
-# technicians, so one task never holds more than about a million candidate pairs.
-REQUESTS_PER_CELL = 1_000
-PROFILES_PER_CELL = 1_000
+# Each cell of the request x technician grid pairs at most about this many requests with this many
+# technicians. A technician's row is the larger one, so it is copied to fewer cells.
+REQUESTS_PER_CELL = 4_000
+PROFILES_PER_CELL = 250
+MOST_TASKS = 5_000
 
 
-def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None,
-                          request_count: int | None = None) -> DataFrame:
-    """All (request, technician) candidates, the product the recommender is defined on.
+def in_cells(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None,
+             request_count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``_cell``, in which each request meets each technician once.
 
-    Both sides are counted, technicians are hashed into B blocks and requests into S salts;
-    each request is replicated to the B blocks and each profile to the S salts, and the two
-    meet in an equi-join on (block, salt). Every grid cell holds at most about
-    ``REQUESTS_PER_CELL`` x ``PROFILES_PER_CELL`` pairs, spread over B x S tasks.
+    Technicians are hashed into B blocks and requests into S salts; each request is copied to the B
+    blocks and each profile to the S salts. The number of tasks follows the number of cells: by the few
+    bytes that come in, far too many pairs would be left to one task.
     """
     n_profiles = profiles.count() if profile_count is None else profile_count
     blocks = max(1, -(-n_profiles // PROFILES_PER_CELL))
     n_requests = requests.count() if request_count is None else request_count
     salts = max(1, -(-n_requests // REQUESTS_PER_CELL))
-    req = requests.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)).cast("int")) \
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    prof = profiles.withColumn("_block", F.pmod(F.xxhash64("technician_id"), F.lit(blocks)).cast("int")) \
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return req.join(prof, ["_block", "_salt"]).drop("_block", "_salt")
+    tasks = min(blocks * salts, MOST_TASKS)
+    block, salt = (F.pmod(F.xxhash64(c), F.lit(n)) for c, n in (("technician_id", blocks), ("request_id", salts)))
+    all_blocks, all_salts = (F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) for n in (blocks, salts))
+    return tuple(side.withColumn("_cell", F.col("_other") * n + own).drop("_other").repartition(tasks, "_cell") for side, n, own in (
+        (requests.withColumn("_other", all_blocks), salts, salt),
+        (profiles.withColumn("_other", all_salts), 1, block * salts)))
+
+
+def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None,
+                          request_count: int | None = None) -> DataFrame:
+    """All (request, technician) candidates, the product the recommender is defined on."""
+    req, prof = in_cells(requests, profiles, profile_count, request_count)
+    return req.join(prof, "_cell").drop("_cell")
+
+
+def _cell_pairs(schema: StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The pairs of a cell; one without requests or without technicians has none."""
+    empty = to_arrow_schema(schema).empty_table()
+    return lambda asked, profiles: _matched_pairs(asked, profiles) if asked.num_rows and profiles.num_rows else empty
+
+
+def _matched_pairs(asked: pa.Table, profiles: pa.Table) -> pa.Table:
+    """All pairs of a cell, with the number of a technician's jobs that mention any keyword of the request."""
+    def lists(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+        column = table[name].combine_chunks()
+        return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
+
+    (wanted, n_wanted), (marked, n_marked), (marks, _) = lists(asked, "wanted"), lists(profiles, "marked"), lists(profiles, "marks")
+    known, row = np.unique(wanted, return_inverse=True)
+    jobs = np.zeros((known.size, profiles.num_rows), "i8")  # of each keyword and technician
+    if known.size:
+        at = np.minimum(np.searchsorted(known, marked), known.size - 1)
+        found = known[at] == marked
+        jobs[at[found], np.repeat(np.arange(profiles.num_rows), n_marked)[found]] = marks[found]
+    ends = np.cumsum(n_wanted)
+    asked, profiles = (t.drop_columns([c for c in ("_cell", "wanted", "marked", "marks") if c in t.column_names]).combine_chunks()
+                       for t in (asked, profiles))
+    parts, step = [], max(1, 20_000 // max(1, profiles.num_rows))
+    for first in range(0, asked.num_rows, step):
+        some = np.arange(first, min(first + step, asked.num_rows))
+        matches = np.concatenate([np.bitwise_count(np.bitwise_or.reduce(jobs[row[ends[i] - n_wanted[i]:ends[i]]], axis=0)) for i in some])
+        left = asked.take(np.repeat(some, profiles.num_rows))
+        right = profiles.take(np.tile(np.arange(profiles.num_rows), some.size))
+        parts.append(pa.table([*left.columns, *right.columns, pa.array(matches.astype("i8"))],
+                              names=[*left.column_names, *right.column_names, "skill_matches"]))
+    return pa.concat_tables(parts)
 
 
 def candidate_pairs(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -176,15 +241,19 @@ def candidate_features(asked: DataFrame, profiles: DataFrame, profile_count: int
 
     ``asked`` has the columns of ``_request_features``; of any others it keeps ``passed_on``.
     """
-    pairs = pair_with_technicians(asked, profiles, profile_count, request_count)
+    asked = asked.select("request_id", "req_lat", "req_lon", "has_location", "has_tokens", *passed_on,
+                         F.transform("keywords", lambda k: F.xxhash64(k)).alias("wanted"))
+    schema = StructType([f for side in (asked, profiles) for f in side.schema if f.name not in ("wanted", "marked", "marks")]).add(
+        "skill_matches", LongType())
+    req, prof = in_cells(asked, profiles, profile_count, request_count)
+    pairs = req.groupBy("_cell").cogroup(prof.groupBy("_cell")).applyInArrow(_cell_pairs(schema), schema)
     km = F.when(
         F.col("has_location") & F.col("tech_lat").isNotNull() & F.col("tech_lon").isNotNull(),
         haversine_km(F.col("req_lat"), F.col("req_lon"), F.col("tech_lat"), F.col("tech_lon")),
     )
-    matches = F.size(F.filter("history_texts", lambda t: F.exists("keywords", lambda k: F.contains(t, k))))
     return pairs.select(
-        "request_id", "technician_id", "full_name", "email", "has_location", "has_tokens",
-        "open_count", km.alias("distance_km"), matches.cast("long").alias("skill_matches"), *passed_on,
+        "request_id", "technician_id", "full_name", "has_location", "has_tokens",
+        "open_count", km.alias("distance_km"), "skill_matches", *passed_on,
     )
 
 
@@ -203,15 +272,17 @@ def candidate_distances(requests: DataFrame, users: DataFrame, jobs: DataFrame)
 
 def skill_matches(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per request and TECH user, how many of the technician's recent finished jobs match."""
+    asked = _request_features(requests)
     return candidate_features(
-        _request_features(requests), technician_profiles(users, jobs), technicians(users).count(), requests.count(),
+        asked, technician_profiles(users, jobs, asked), technicians(users).count(), requests.count(),
     ).select("request_id", "technician_id", "skill_matches")
 
 
 def score_candidates(requests: DataFrame, users: DataFrame, jobs: DataFrame,
                      load: DataFrame | None = None) -> DataFrame:
     """Workload, distance and skill scores normalised by the request's maxima, and overall."""
-    asked, profiles = _request_features(requests), technician_profiles(users, jobs, load)
+    asked = _request_features(requests)
+    profiles = technician_profiles(users, jobs, asked, load)
     counts = technicians(users).count(), requests.count()
     maxima = candidate_features(asked, profiles, *counts).groupBy(F.col("request_id").alias("_request")).agg(
         F.max("open_count").alias("_max_open"),

@@ -68,3 +68,12 @@ def test_few_technicians_take_many_jobs(spark):
     got = slots.distinct().groupBy("technician_id").count().collect()
     assert slots.count() == 50_001
     assert {r.technician_id: r["count"] for r in got} == {1: 25_003, 2: 24_998}
+
+
+def test_keywords_inside_longer_words_count_once_for_each_job(spark):
+    history = spark.createDataFrame(
+        [(1, 1, "Thermostat", "pump pumps"), (1, 2, "thermos", None), (1, 20, "xpumpx-a", ""), (2, 1, "other", None)],
+        "technician_id long, rank int, title string, description string")
+    asked = spark.createDataFrame([(["pump", "thermos"],), (["pump", "absent"],), ([],)], "keywords array<string>")
+    found = {r.technician_id: sorted(r.marks) for r in dispatch.keyword_marks(history, asked).collect()}
+    assert found == {1: sorted([1 | 1 << 19, 1 | 1 << 1])}
