@@ -1,6 +1,7 @@
 """Recommendation and assignment against DuckDB SQL and a sequential greedy model."""
 
 import os
+import re
 
 import pytest
 
@@ -70,6 +71,12 @@ def test_few_technicians_take_many_jobs(spark):
     assert {r.technician_id: r["count"] for r in got} == {1: 25_003, 2: 24_998}
 
 
+@pytest.mark.parametrize("name", ["recommend_technicians", "recommendation_report"])
+def test_no_text_is_searched_for_each_candidate(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"(?<!array_)contains\(", plan.lower())
+
+
 def test_keywords_inside_longer_words_count_once_for_each_job(spark):
     history = spark.createDataFrame(
         [(1, 1, "Thermostat", "pump pumps"), (1, 2, "thermos", None), (1, 20, "xpumpx-a", ""), (2, 1, "other", None)],
