@@ -71,7 +71,7 @@ def test_few_technicians_take_many_jobs(spark):
     assert {r.technician_id: r["count"] for r in got} == {1: 25_003, 2: 24_998}
 
 
-@pytest.mark.parametrize("name", ["score_candidates", "recommend_technicians", "recommendation_report"])
+@pytest.mark.parametrize("name", ["skill_matches", "score_candidates", "recommend_technicians", "recommendation_report"])
 def test_no_text_is_searched_for_each_candidate(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"(?<!array_)contains\(", plan.lower())
