@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldops import jobs
 from fieldops.operators import dispatch
@@ -71,6 +72,14 @@ def test_few_technicians_take_many_jobs(spark):
     assert {r.technician_id: r["count"] for r in got} == {1: 25_003, 2: 24_998}
 
 
+@pytest.mark.parametrize("name", ["candidate_pairs"])
+def test_candidates_are_made_in_many_tasks(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(dispatch, "PROFILES_PER_CELL", 3)
+    monkeypatch.setattr(dispatch, "REQUESTS_PER_CELL", 4)
+    pairs = getattr(jobs, name)(spark, sf001)
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 8
+
+
 @pytest.mark.parametrize("name", ["skill_matches", "score_candidates", "recommend_technicians", "recommendation_report"])
 def test_no_text_is_searched_for_each_candidate(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
