@@ -72,7 +72,7 @@ def test_few_technicians_take_many_jobs(spark):
     assert {r.technician_id: r["count"] for r in got} == {1: 25_003, 2: 24_998}
 
 
-@pytest.mark.parametrize("name", ["candidate_pairs"])
+@pytest.mark.parametrize("name", ["candidate_pairs", "candidate_distances"])
 def test_candidates_are_made_in_many_tasks(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(dispatch, "PROFILES_PER_CELL", 3)
     monkeypatch.setattr(dispatch, "REQUESTS_PER_CELL", 4)
