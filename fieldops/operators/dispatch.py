@@ -169,9 +169,10 @@ def in_cells(requests: DataFrame, profiles: DataFrame, profile_count: int | None
     tasks = min(blocks * salts, MOST_TASKS)
     block, salt = (F.pmod(F.xxhash64(c), F.lit(n)) for c, n in (("technician_id", blocks), ("request_id", salts)))
     all_blocks, all_salts = (F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) for n in (blocks, salts))
-    return tuple(side.withColumn("_cell", F.col("_other") * n + own).drop("_other").repartition(tasks, "_cell") for side, n, own in (
+    placed = tuple(side.withColumn("_cell", F.col("_other") * n + own).drop("_other") for side, n, own in (
         (requests.withColumn("_other", all_blocks), salts, salt),
         (profiles.withColumn("_other", all_salts), 1, block * salts)))
+    return placed if tasks == 1 else tuple(side.repartition(tasks, "_cell") for side in placed)
 
 
 def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_count: int | None = None,
