@@ -8,8 +8,9 @@ One profile row is built per technician (open count, location, and which of at m
 jobs mention each asked keyword). No text is searched again for a candidate.
 Request x technician candidates are the specified output; they are produced on a grid of
 technician blocks and request salts, so each task pairs a bounded number of rows. Candidates are
-paired twice: once for each request's maxima, which the tasks aggregate before the shuffle, and
-once more to score them. That costs arithmetic, but no candidate is ever shuffled by request.
+compared twice: once for each request's maxima, of which a cell sends on one row per request, and
+once more to score them. That costs arithmetic, but no candidate is ever shuffled by request. For
+recommendations a cell sends on only the candidates that can be among a request's best.
 
 Auto-assignment replaces the one-job-at-a-time greedy loop by its closed form: technician
 loads fill up like water levels, the k-th job takes the k-th free slot ordered by
@@ -18,15 +19,16 @@ loads fill up like water levels, the k-th job takes the k-th free slot ordered b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from fieldops.functions.exprs import half_up_div, haversine_km, is_done, jround, tenths_text
 from fieldops.functions.ranking import global_rank
@@ -182,37 +184,114 @@ def pair_with_technicians(requests: DataFrame, profiles: DataFrame, profile_coun
     return req.join(prof, "_cell").drop("_cell")
 
 
-def _cell_pairs(schema: StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The pairs of a cell; one without requests or without technicians has none."""
-    empty = to_arrow_schema(schema).empty_table()
-    return lambda asked, profiles: _matched_pairs(asked, profiles) if asked.num_rows and profiles.num_rows else empty
+# So many candidates of a cell are compared at once, for arrays that fit the processor's cache.
+PAIRS_AT_ONCE = 20_000
 
 
-def _matched_pairs(asked: pa.Table, profiles: pa.Table) -> pa.Table:
-    """All pairs of a cell, with the number of a technician's jobs that mention any keyword of the request."""
+def in_each_cell(requests: DataFrame, profiles: DataFrame, profile_count: int, request_count: int,
+                 compare: Callable[[pa.Table, pa.Table], dict[str, pa.Array]], schema: StructType) -> DataFrame:
+    """What ``compare`` makes of the requests and technicians of each cell; a cell without either gives no rows."""
+    target = to_arrow_schema(schema)
+
+    def rows(asked: pa.Table, roster: pa.Table) -> pa.Table:
+        if not asked.num_rows or not roster.num_rows:
+            return target.empty_table()
+        return pa.table(compare(asked.combine_chunks(), roster.combine_chunks())).select(target.names).cast(target)
+
+    req, prof = in_cells(requests, profiles, profile_count, request_count)
+    return req.groupBy("_cell").cogroup(prof.groupBy("_cell")).applyInArrow(rows, schema)
+
+
+def matching_jobs(asked: pa.Table, profiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some requests at a time, by row, and how many jobs of each technician mention any keyword of each."""
     def lists(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
         column = table[name].combine_chunks()
         return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
 
     (wanted, n_wanted), (marked, n_marked), (marks, _) = lists(asked, "wanted"), lists(profiles, "marked"), lists(profiles, "marks")
     known, row = np.unique(wanted, return_inverse=True)
-    jobs = np.zeros((known.size, profiles.num_rows), "i8")  # of each keyword and technician
+    jobs = np.zeros((known.size, profiles.num_rows), "i4")  # of each keyword and technician, a bit for each job
     if known.size:
         at = np.minimum(np.searchsorted(known, marked), known.size - 1)
         found = known[at] == marked
         jobs[at[found], np.repeat(np.arange(profiles.num_rows), n_marked)[found]] = marks[found]
-    ends = np.cumsum(n_wanted)
-    asked, profiles = (t.drop_columns([c for c in ("_cell", "wanted", "marked", "marks") if c in t.column_names]).combine_chunks()
-                       for t in (asked, profiles))
-    parts, step = [], max(1, 20_000 // max(1, profiles.num_rows))
+    starts, most_first = np.cumsum(n_wanted) - n_wanted, np.argsort(-n_wanted, kind="stable")
+    step = max(1, PAIRS_AT_ONCE // profiles.num_rows)
     for first in range(0, asked.num_rows, step):
-        some = np.arange(first, min(first + step, asked.num_rows))
-        matches = np.concatenate([np.bitwise_count(np.bitwise_or.reduce(jobs[row[ends[i] - n_wanted[i]:ends[i]]], axis=0)) for i in some])
-        left = asked.take(np.repeat(some, profiles.num_rows))
-        right = profiles.take(np.tile(np.arange(profiles.num_rows), some.size))
-        parts.append(pa.table([*left.columns, *right.columns, pa.array(matches.astype("i8"))],
-                              names=[*left.column_names, *right.column_names, "skill_matches"]))
-    return pa.concat_tables(parts)
+        some = most_first[first:first + step]
+        either = np.zeros((some.size, profiles.num_rows), "i4")
+        for k in range(n_wanted[some[0]]):
+            with_more = some[:np.count_nonzero(n_wanted[some] > k)]
+            either[:with_more.size] |= jobs[row[starts[with_more] + k]]
+        yield some, np.bitwise_count(either)
+
+
+def _haversines(asked: pa.Table, profiles: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """For some requests, the haversine of the angle to each technician; NaN without both locations."""
+    lat1, lon1 = (asked[c].cast("double").to_numpy()[:, None] for c in ("req_lat", "req_lon"))
+    lat2, lon2 = (profiles[c].to_numpy() for c in ("tech_lat", "tech_lon"))
+    missing = asked["has_location"].to_numpy()[:, None] == 0, profiles["tech_lat"].is_null().to_numpy() | profiles["tech_lon"].is_null().to_numpy()
+    cos1, cos2 = np.cos(np.radians(lat1)), np.cos(np.radians(lat2))
+
+    def found(some: np.ndarray) -> np.ndarray:
+        s_lat, s_lon = np.sin(np.radians(lat2 - lat1[some]) / 2), np.sin(np.radians(lon2 - lon1[some]) / 2)
+        a = s_lat * s_lat + cos1[some] * cos2 * s_lon * s_lon
+        a[~(a <= 1)] = 0  # coordinates that are no numbers
+        a[missing[0][some, 0]] = np.nan
+        a[:, missing[1]] = np.nan
+        return a
+
+    return found
+
+
+def _km(a: np.ndarray) -> np.ndarray:
+    """The distance of ``haversine_km``, from the haversine of the angle."""
+    return np.floor(2 * 6371.0 * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a)) * 100.0 + 0.5) / 100.0
+
+
+def _maxima(asked: pa.Table, profiles: pa.Table) -> dict[str, pa.Array]:
+    """Each request's most open jobs, km and matching jobs among the technicians of a cell."""
+    angles, n = _haversines(asked, profiles), asked.num_rows
+    far, most = np.empty(n), np.empty(n, "i8")
+    for some, matches in matching_jobs(asked, profiles):
+        far[some], most[some] = np.fmax.reduce(angles(some), axis=1), matches.max(axis=1)
+    km = _km(far)
+    return {"request_id": asked["request_id"], "max_open": pa.array(np.full(n, pc.max(profiles["open_count"]).as_py())),
+            "max_km": pa.array(km, mask=~(km > 0)), "max_matches": pa.array(most)}
+
+
+def _scores(best: int | None) -> Callable[[pa.Table, pa.Table], dict[str, pa.Array]]:
+    """Scores of the candidates of a cell: of all, or of each request's ``best`` by score, then technician."""
+    def scored(asked: pa.Table, profiles: pa.Table) -> dict[str, pa.Array]:
+        profiles = profiles.take(pc.sort_indices(profiles, [("technician_id", "ascending")], null_placement="at_start"))
+        n, angles, opened = profiles.num_rows, _haversines(asked, profiles), profiles["open_count"].to_numpy()
+        located, tokens, max_open, max_km, max_matches = (
+            asked[c].to_numpy()[:, None] for c in ("has_location", "has_tokens", "max_open", "max_km", "max_matches"))
+        by_distance = np.where(located, DISTANCE_WEIGHT_LOCATED, DISTANCE_WEIGHT_UNLOCATED)
+        by_skill = np.where(tokens, SKILL_WEIGHT_TOKENS, SKILL_WEIGHT_NO_TOKENS)
+        by_load = 1.0 - by_distance - by_skill
+        parts = []
+        for some, matches in matching_jobs(asked, profiles):
+            km = _km(angles(some))
+            load = 1.0 - np.minimum(1.0, opened / np.maximum(max_open[some], 1))
+            near = np.where(np.isnan(max_km[some]), ALL_AT_ORIGIN_DISTANCE_SCORE, 1.0 - np.minimum(1.0, km / max_km[some]))
+            near[np.isnan(km)] = NEUTRAL_SCORE
+            skill = np.where(tokens[some] & (max_matches[some] > 0), np.minimum(1.0, matches / np.maximum(max_matches[some], 1)), NEUTRAL_SCORE)
+            overall = np.floor((near * by_distance[some] + load * by_load[some] + skill * by_skill[some]) * 1000.0 + 0.5)
+            if best is None or best >= n:
+                row, of = np.repeat(np.arange(some.size), n), np.tile(np.arange(n), some.size)
+            else:
+                of = np.argpartition(np.arange(n) - overall * n, best - 1, axis=1)[:, :best].ravel()
+                row = np.repeat(np.arange(some.size), best)
+            parts.append((some[row], of, overall[row, of] / 1000.0, *(np.floor(x[row, of] * 1000.0 + 0.5) / 1000.0 for x in (load, near, skill)),
+                          km[row, of], matches[row, of]))
+        row, of, overall, load, near, skill, km, matches = map(np.concatenate, zip(*parts))
+        return {c: asked[c].take(pa.array(row)) for c in ("request_id", "has_location", "has_tokens")} | {
+            c: profiles[c].take(pa.array(of)) for c in ("technician_id", "full_name", "open_count")} | {
+            "overall_score": pa.array(overall), "workload_score": pa.array(load), "distance_score": pa.array(near), "skill_score": pa.array(skill),
+            "distance_km": pa.array(km, from_pandas=True), "skill_matches": pa.array(matches)}
+
+    return scored
 
 
 def candidate_pairs(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -236,26 +315,10 @@ def _request_features(requests: DataFrame) -> DataFrame:
         .withColumn("has_tokens", F.size("keywords") > 0)
 
 
-def candidate_features(asked: DataFrame, profiles: DataFrame, profile_count: int, request_count: int,
-                       passed_on: tuple[str, ...] = ()) -> DataFrame:
-    """Per (request, technician): open count, distance in km and skill matches.
-
-    ``asked`` has the columns of ``_request_features``; of any others it keeps ``passed_on``.
-    """
-    asked = asked.select("request_id", "req_lat", "req_lon", "has_location", "has_tokens", *passed_on,
-                         F.transform("keywords", lambda k: F.xxhash64(k)).alias("wanted"))
-    schema = StructType([f for side in (asked, profiles) for f in side.schema if f.name not in ("wanted", "marked", "marks")]).add(
-        "skill_matches", LongType())
-    req, prof = in_cells(asked, profiles, profile_count, request_count)
-    pairs = req.groupBy("_cell").cogroup(prof.groupBy("_cell")).applyInArrow(_cell_pairs(schema), schema)
-    km = F.when(
-        F.col("has_location") & F.col("tech_lat").isNotNull() & F.col("tech_lon").isNotNull(),
-        haversine_km(F.col("req_lat"), F.col("req_lon"), F.col("tech_lat"), F.col("tech_lon")),
-    )
-    return pairs.select(
-        "request_id", "technician_id", "full_name", "has_location", "has_tokens",
-        "open_count", km.alias("distance_km"), "skill_matches", *passed_on,
-    )
+def _with_wanted(asked: DataFrame, *more: str) -> DataFrame:
+    """The columns of ``_request_features`` that are compared in a cell, with hashes of the keywords."""
+    return asked.select("request_id", "req_lat", "req_lon", "has_location", "has_tokens", *more,
+                        F.transform("keywords", lambda k: F.xxhash64(k)).alias("wanted"))
 
 
 def candidate_distances(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -271,63 +334,56 @@ def candidate_distances(requests: DataFrame, users: DataFrame, jobs: DataFrame)
     return pairs.select("request_id", "technician_id", km.alias("distance_km"))
 
 
+def _all_matches(asked: pa.Table, profiles: pa.Table) -> dict[str, pa.Array]:
+    """The number of matching jobs of each candidate of a cell."""
+    rows, matches = zip(*matching_jobs(asked, profiles))
+    n = profiles.num_rows
+    return {"request_id": asked["request_id"].take(pa.array(np.repeat(np.concatenate(rows), n))),
+            "technician_id": profiles["technician_id"].take(pa.array(np.tile(np.arange(n), asked.num_rows))),
+            "skill_matches": pa.array(np.concatenate(matches).ravel())}
+
+
 def skill_matches(requests: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per request and TECH user, how many of the technician's recent finished jobs match."""
     asked = _request_features(requests)
-    return candidate_features(
-        asked, technician_profiles(users, jobs, asked), technicians(users).count(), requests.count(),
-    ).select("request_id", "technician_id", "skill_matches")
+    profiles = technician_profiles(users, jobs, asked).select("technician_id", "marked", "marks")
+    schema = StructType([asked.schema["request_id"], profiles.schema["technician_id"], StructField("skill_matches", LongType())])
+    return in_each_cell(_with_wanted(asked).select("request_id", "wanted"), profiles, technicians(users).count(), requests.count(),
+                        _all_matches, schema)
 
 
 def score_candidates(requests: DataFrame, users: DataFrame, jobs: DataFrame,
-                     load: DataFrame | None = None) -> DataFrame:
-    """Workload, distance and skill scores normalised by the request's maxima, and overall."""
+                     load: DataFrame | None = None, best: int | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Workload, distance and skill scores normalised by the request's maxima, and overall.
+
+    Returns all columns, or only ``columns``: there are many candidates, and each column of each takes time.
+    With ``best``, candidates that can't be among the ``best`` of their request are left out once
+    they are scored: each cell of the grid returns its own best, by overall score, then technician.
+    """
     asked = _request_features(requests)
     profiles = technician_profiles(users, jobs, asked, load)
     counts = technicians(users).count(), requests.count()
-    maxima = candidate_features(asked, profiles, *counts).groupBy(F.col("request_id").alias("_request")).agg(
-        F.max("open_count").alias("_max_open"),
-        F.max(F.when(F.col("distance_km") > 0, F.col("distance_km"))).alias("_max_km"),
-        F.max("skill_matches").alias("_max_matches"))
+    request_id = asked.schema["request_id"]
+    number, score = (lambda name: StructField(name, LongType())), (lambda name: StructField(name, DoubleType()))
+    maxima = in_each_cell(_with_wanted(asked), profiles, *counts, _maxima, StructType(
+        [request_id, number("max_open"), score("max_km"), number("max_matches")]))
+    maxima = maxima.groupBy(F.col("request_id").alias("_request")).agg(*[F.max(c).alias(c) for c in ("max_open", "max_km", "max_matches")])
     normalised = asked.join(maxima, F.col("request_id").eqNullSafe(F.col("_request"))).drop("_request")
-    with_max = candidate_features(normalised, profiles, *counts, ("_max_open", "_max_km", "_max_matches"))
-    one = F.lit(1.0)
-    workload = F.when(F.col("_max_open") == 0, one).otherwise(
-        one - F.least(one, F.col("open_count") / F.col("_max_open")))
-    distance = (
-        F.when(~F.col("has_location") | F.col("distance_km").isNull(), F.lit(NEUTRAL_SCORE))
-        .when(F.col("_max_km").isNull(), F.lit(ALL_AT_ORIGIN_DISTANCE_SCORE))
-        .otherwise(one - F.least(one, F.col("distance_km") / F.col("_max_km")))
-    )
-    skill = F.when(~F.col("has_tokens") | (F.col("_max_matches") == 0), F.lit(NEUTRAL_SCORE)).otherwise(
-        F.least(one, F.col("skill_matches") / F.col("_max_matches")))
-    dw = F.when(F.col("has_location"), F.lit(DISTANCE_WEIGHT_LOCATED)).otherwise(F.lit(DISTANCE_WEIGHT_UNLOCATED))
-    sw = F.when(F.col("has_tokens"), F.lit(SKILL_WEIGHT_TOKENS)).otherwise(F.lit(SKILL_WEIGHT_NO_TOKENS))
-    ww = one - dw - sw
-    scored = with_max.select(
-        "*",
-        distance.alias("_d"), workload.alias("_w"), skill.alias("_s"), dw.alias("_dw"), sw.alias("_sw"),
-        ww.alias("_ww"),
-    )
-    overall = F.col("_d") * F.col("_dw") + F.col("_w") * F.col("_ww") + F.col("_s") * F.col("_sw")
-    return scored.select(
-        "request_id", "technician_id", "full_name", "has_location", "has_tokens",
-        jround(overall, 3).alias("overall_score"),
-        jround("_w", 3).alias("workload_score"),
-        jround("_d", 3).alias("distance_score"),
-        jround("_s", 3).alias("skill_score"),
-        "distance_km", "open_count", "skill_matches",
-    )
+    schema = StructType(
+        [request_id, profiles.schema["technician_id"], profiles.schema["full_name"], asked.schema["has_location"], asked.schema["has_tokens"],
+         *map(score, ("overall_score", "workload_score", "distance_score", "skill_score", "distance_km")),
+         number("open_count"), number("skill_matches")])
+    return in_each_cell(_with_wanted(normalised, "max_open", "max_km", "max_matches"), profiles, *counts, _scores(best),
+                        StructType([schema[c] for c in columns or schema.names]))
 
 
 def recommend_technicians(requests: DataFrame, users: DataFrame, jobs: DataFrame,
                           load: DataFrame | None = None, alternatives: int = ALTERNATIVES) -> DataFrame:
     """Best technician plus ``alternatives`` more per request, by rounded score then id.
 
-    The rank limit is applied before the shuffle too, so a task sends on at most
-    ``alternatives`` + 1 of a request's candidates.
+    Each cell of the grid sends on at most ``alternatives`` + 1 of a request's candidates to be ranked.
     """
-    scored = score_candidates(requests, users, jobs, load)
+    scored = score_candidates(requests, users, jobs, load, best=alternatives + 1)
     order = Window.partitionBy("request_id").orderBy(F.col("overall_score").desc(), F.col("technician_id").asc())
     return (
         scored.withColumn("rank", F.row_number().over(order))

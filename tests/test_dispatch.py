@@ -3,11 +3,15 @@
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldops import jobs
+from fieldops.functions.exprs import haversine_km
 from fieldops.operators import dispatch
+from fieldops.sources.tables import Tables
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -93,3 +97,49 @@ def test_keywords_inside_longer_words_count_once_for_each_job(spark):
     asked = spark.createDataFrame([(["pump", "thermos"],), (["pump", "absent"],), ([],)], "keywords array<string>")
     found = {r.technician_id: sorted(r.marks) for r in dispatch.keyword_marks(history, asked).collect()}
     assert found == {1: sorted([1 | 1 << 19, 1 | 1 << 1])}
+
+
+def test_a_cell_sends_on_only_the_best_candidates_of_each_request(spark, sf001):
+    t = Tables(spark, sf001)
+    tables = t.recommendation_requests, t.users, t.interventions
+    of_request = {}
+    for r in dispatch.score_candidates(*tables).collect():
+        of_request.setdefault(r.request_id, []).append((-r.overall_score, r.technician_id))
+    few = dispatch.score_candidates(*tables, best=2).collect()
+    assert sorted((r.request_id, -r.overall_score, r.technician_id) for r in few) == sorted(
+        (k, *pair) for k, pairs in of_request.items() for pair in sorted(pairs)[:2])
+
+
+def test_only_the_asked_columns_of_each_candidate_are_made(spark, sf001):
+    t = Tables(spark, sf001)
+    tables, some = (t.recommendation_requests, t.users, t.interventions), ["technician_id", "overall_score"]
+    assert sorted(dispatch.score_candidates(*tables, columns=some).collect()) == sorted(dispatch.score_candidates(*tables).select(some).collect())
+    leaves = jobs.score_candidates(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    assert leaves.output().size() == 6 and "FlatMapCoGroupsInArrow" in leaves.nodeName()
+
+
+def test_distances_of_odd_coordinates_equal_those_of_the_sql_functions(spark):
+    places = [(0.0, 0.0), (0.0, 180.0), (90.0, 10.0), (-90.0, 3.0), (48.8, 2.3), (48.8, 2.3001), (float("nan"), 1.0), (None, 1.0), (1.0, None)]
+    left, right = (spark.createDataFrame(places, f"lat{k} double, lon{k} double") for k in (1, 2))
+    km = haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("km")
+    want = {(str(r.lat1), str(r.lon1), str(r.lat2), str(r.lon2)): r.km for r in left.crossJoin(right).select("*", km).collect()}
+    lat, lon = (pa.array([p[k] for p in places], pa.float64()) for k in (0, 1))
+    asked = pa.table({"req_lat": lat, "req_lon": lon, "has_location": [None not in p for p in places]})
+    found = dispatch._km(dispatch._haversines(asked, pa.table({"tech_lat": lat, "tech_lon": lon}))(np.arange(len(places))))
+    for i, a in enumerate(places):
+        for k, b in enumerate(places):
+            km = want[tuple(map(str, a + b))]
+            assert np.isnan(found[i, k]) if km is None else found[i, k] == km
+
+
+def test_matching_jobs_equal_a_search_of_each_list(monkeypatch):
+    """Keyword lists of very different length, some empty, compared a few at a time."""
+    monkeypatch.setattr(dispatch, "PAIRS_AT_ONCE", 30)
+    rng = np.random.default_rng(5)
+    wanted = [list(map(int, rng.choice(40, n, replace=False))) for n in (0, 1, 30, 2, 0, 5, 3, 17, 1, 0)]
+    marked = [{int(k): int(rng.integers(1, 1 << 20)) for k in rng.choice(60, n, replace=False)} for n in (0, 9, 25, 1, 3, 0, 12)]
+    lists = pa.list_(pa.int64())
+    profiles = pa.table({"marked": pa.array([list(m) for m in marked], lists), "marks": pa.array([list(m.values()) for m in marked], lists)})
+    found = {int(i): list(map(int, n)) for some, counts in dispatch.matching_jobs(pa.table({"wanted": pa.array(wanted, lists)}), profiles)
+             for i, n in zip(some, counts)}
+    assert found == {i: [sum(any(m.get(k, 0) >> job & 1 for k in keys) for job in range(20)) for m in marked] for i, keys in enumerate(wanted)}
