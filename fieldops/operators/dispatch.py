@@ -279,12 +279,12 @@ def _scores(best: int | None) -> Callable[[pa.Table, pa.Table], dict[str, pa.Arr
             skill = np.where(tokens[some] & (max_matches[some] > 0), np.minimum(1.0, matches / np.maximum(max_matches[some], 1)), NEUTRAL_SCORE)
             overall = np.floor((near * by_distance[some] + load * by_load[some] + skill * by_skill[some]) * 1000.0 + 0.5)
             if best is None or best >= n:
-                row, of = np.repeat(np.arange(some.size), n), np.tile(np.arange(n), some.size)
+                of = np.broadcast_to(np.arange(n), matches.shape)
             else:
-                of = np.argpartition(np.arange(n) - overall * n, best - 1, axis=1)[:, :best].ravel()
-                row = np.repeat(np.arange(some.size), best)
-            parts.append((some[row], of, overall[row, of] / 1000.0, *(np.floor(x[row, of] * 1000.0 + 0.5) / 1000.0 for x in (load, near, skill)),
-                          km[row, of], matches[row, of]))
+                of = np.argpartition(np.arange(n) - overall * n, best - 1, axis=1)[:, :best]
+                overall, load, near, skill, km, matches = (np.take_along_axis(x, of, 1) for x in (overall, load, near, skill, km, matches))
+            parts.append((np.repeat(some, of.shape[1]), of.ravel(), overall.ravel() / 1000.0,
+                          *(np.floor(x.ravel() * 1000.0 + 0.5) / 1000.0 for x in (load, near, skill)), km.ravel(), matches.ravel()))
         row, of, overall, load, near, skill, km, matches = map(np.concatenate, zip(*parts))
         return {c: asked[c].take(pa.array(row)) for c in ("request_id", "has_location", "has_tokens")} | {
             c: profiles[c].take(pa.array(of)) for c in ("technician_id", "full_name", "open_count")} | {
