@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fieldops.llm import graph, line_dedup, mixing, packing, set_join, token_files
+from fieldops.llm import candidates, graph, line_dedup, mixing, packing, set_join, token_files
 from fieldops.llm.encoding import WordEncoder
 from fieldops.session import new_run_dir
 
@@ -274,6 +274,14 @@ def test_every_pair_of_a_bucket_is_compared(spark, monkeypatch):
     assert sorted(r.doc_id for r in found if r.n_removed) == [1, 3, 5, 7, 9, 11]
 
 
+def test_no_hubs_are_sought_for_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_buckets", lambda docs: line_dedup.lines(docs).selectExpr("1L as bucket", "key as node"))
+    monkeypatch.setattr(candidates, "_with_hubs", lambda members: pytest.fail("a round of hubs for a dozen lines"))
+    texts = [text for k in range(30, 36) for text in (prose(30, k), prose(30, k) + " end")]
+    found = line_dedup.dedup_lines(table(spark, texts)).collect()
+    assert sorted(r.doc_id for r in found if r.n_removed) == [1, 3, 5, 7, 9, 11]
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
