@@ -316,6 +316,25 @@ def test_similar_texts_join_as_by_brute_force(spark, words, percent):
     assert set_join.join_similar(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_bucket_and_others_seldom_do(percent):
+    rng = np.random.default_rng(6)
+    common = rng.integers(1 << 64, size=3000, dtype="u8")  # every set is drawn from these, so each element is frequent
+    met = 0
+    for _ in range(1500):
+        x = rng.choice(common, rng.integers(1, 400), replace=False)
+        gone = rng.integers(0, x.size * (100 - percent) // 100 + 1)
+        most = (x.size - gone) * 100 // percent - x.size
+        y = np.concatenate((x[gone:], rng.integers(1 << 64, size=max(most, 0), dtype="u8")))
+        assert 100 * (x.size - gone) >= percent * (x.size + max(most, 0)) or most < 0
+        x, y, other = (np.unique(v) for v in (x, y, rng.choice(common, x.size, replace=False)))
+        buckets = set(set_join.entries(x, percent).tolist())
+        if most >= 0 and not np.array_equal(x, y):
+            assert buckets & set(set_join.entries(y, percent).tolist())
+        met += x.size > 20 and bool(buckets & set(set_join.entries(other, percent).tolist()))
+    assert met < 150
+
+
 def test_sketches_tell_long_sets_apart_and_never_rule_out_similar_ones():
     rng = np.random.default_rng(5)
     for size in (1100, 6000):
