@@ -282,6 +282,21 @@ def test_no_hubs_are_sought_for_few_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in found if r.n_removed) == [1, 3, 5, 7, 9, 11]
 
 
+def test_variants_are_compared_with_the_text_they_come_from(spark):
+    """Only node 100 links with the others, and only it is in every bucket: each node is compared once."""
+    members = spark.createDataFrame([(b, n) for b in range(20) for n in range(200) if n == 100 or n % 20 != b], "bucket long, node long")
+    compared = []
+
+    def verify(pairs):
+        compared.append(pairs.count())
+        return pairs.where("a = 100 or b = 100")
+
+    found = candidates.linked_classes(members.repartition("bucket"), lambda nodes: nodes.selectExpr("node", "1 as size", "node as p0", "node as p1"),
+                                      lambda a, b: spark_lit(True), verify, new_run_dir(spark, "variants-test"))
+    assert {(r.node, r.component) for r in found.collect()} == {(n, 0) for n in range(200)}
+    assert sum(compared) == 199
+
+
 def jaccard_classes(texts, words, percent):
     sets, root = [], list(range(len(texts)))
     for t in texts:
